@@ -128,3 +128,7 @@ SELECT county, COUNT(*) FILTER (WHERE ds <= cutoff) AS train_rows,
 FROM sup, c
 GROUP BY county
 """
+
+VALIDATION_ROWS_SQL = SUPERVISED_ROWS_CTES + _CUTOFF_CTE + """
+SELECT sup.* EXCLUDE (target_ds) FROM sup, c WHERE ds > cutoff
+"""

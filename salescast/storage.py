@@ -27,10 +27,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = _join(warehouse, "salescast-checkpoints")
+        root = join_path(warehouse, "salescast-checkpoints")
         spark.conf.set(CHECKPOINT_CONF, root)
-    jsc = spark.sparkContext._jsc
-    if jsc.sc().getCheckpointDir().isEmpty():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -38,7 +37,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared root for one run of ``job``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return _join(shared_root(spark), "runs", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
+    return join_path(shared_root(spark), "runs", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _join(base: str, *parts: str) -> str:
+def join_path(base: str, *parts: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     if "://" in base:
