@@ -9,7 +9,8 @@ from salescast.schemas import CALENDAR_COLUMNS
 
 
 def _flag(cond: Column) -> Column:
-    return F.when(cond, 1).otherwise(0)
+    """1 or 0; NULL when the date is NULL."""
+    return F.when(cond, 1).when(~cond, 0)
 
 
 def calendar_columns(ds: Column) -> dict[str, Column]:

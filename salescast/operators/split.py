@@ -86,7 +86,7 @@ def forecast_grid(split: DataFrame) -> DataFrame:
     )
 
 
-_CUTOFF_CTE = """
+CUTOFF_CTE = """
 , c AS (
   SELECT DATE '1970-01-01' + CAST(floor(quantile_cont(ds - DATE '1970-01-01', 0.8)) AS INTEGER)
            AS cutoff,
@@ -95,21 +95,21 @@ _CUTOFF_CTE = """
 )
 """
 
-VALIDATION_CUTOFF_SQL = SUPERVISED_ROWS_CTES + _CUTOFF_CTE + "SELECT cutoff, rows FROM c"
+VALIDATION_CUTOFF_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + "SELECT cutoff, rows FROM c"
 
-TIME_SPLIT_SQL = SUPERVISED_ROWS_CTES + _CUTOFF_CTE + """
+TIME_SPLIT_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
 SELECT county, ds, CASE WHEN ds <= cutoff THEN 'train' ELSE 'validation' END AS split, target_y
 FROM sup, c
 """
 
-PURGED_TIME_SPLIT_SQL = SUPERVISED_ROWS_CTES + _CUTOFF_CTE + """
+PURGED_TIME_SPLIT_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
 SELECT county, ds, target_ds,
        CASE WHEN ds <= cutoff THEN 'train' ELSE 'validation' END AS split, target_y
 FROM sup, c
 WHERE ds > cutoff OR target_ds <= cutoff
 """
 
-SPLIT_SUMMARY_SQL = SUPERVISED_ROWS_CTES + _CUTOFF_CTE + """
+SPLIT_SUMMARY_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
 SELECT CASE WHEN ds <= cutoff THEN 'train' ELSE 'validation' END AS split,
        COUNT(*) AS rows, MIN(ds) AS first_ds, MAX(ds) AS last_ds,
        AVG(target_y) AS target_mean, STDDEV_SAMP(target_y) AS target_std
@@ -117,18 +117,18 @@ FROM sup, c
 GROUP BY 1
 """
 
-FORECAST_GRID_SQL = SUPERVISED_ROWS_CTES + _CUTOFF_CTE + """
+FORECAST_GRID_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
 SELECT DISTINCT county, ds FROM sup, c
 WHERE ds > cutoff AND county IN (SELECT county FROM sup, c WHERE ds <= cutoff)
 """
 
-SEASONAL_FIT_STATUS_SQL = SUPERVISED_ROWS_CTES + _CUTOFF_CTE + """
+SEASONAL_FIT_STATUS_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
 SELECT county, COUNT(*) FILTER (WHERE ds <= cutoff) AS train_rows,
        CASE WHEN COUNT(*) FILTER (WHERE ds <= cutoff) >= 2 THEN 'ok' ELSE 'failed' END AS status
 FROM sup, c
 GROUP BY county
 """
 
-VALIDATION_ROWS_SQL = SUPERVISED_ROWS_CTES + _CUTOFF_CTE + """
+VALIDATION_ROWS_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
 SELECT sup.* EXCLUDE (target_ds) FROM sup, c WHERE ds > cutoff
 """
