@@ -1,11 +1,107 @@
-"""Refresh queries: what changed in the landing folder, and rebuilding the marts."""
+"""Refresh queries: what changed in the landing folder, and rebuilding the marts.
+
+``MartRefresh`` is the scheduled refresh. Its decision:
+
+* any of the three marts missing -> ``build`` all three;
+* else any landing file new, changed or deleted since the last successful load -> ``rebuild``:
+  reload both base tables, then all three marts;
+* else ``none``.
+
+Base tables hold the input rows with exact repeats removed (sales over the 21 sales columns,
+population over its 19 columns). Every table is replaced through ``TableStore``, so readers see
+the old version until the new one is complete. The load manifest is appended only after every
+table was written, so a run that fails part-way is retried as a rebuild by the next run.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from salescast.operators import marts
+from salescast.operators.quality import require_columns
+from salescast.schemas import FILE_MANIFEST_SCHEMA, POPULATION_COLUMNS, SALES_COLUMNS
 from salescast.sources import manifest
+from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table
+from salescast.storage import new_run_folder
+
+MARTS = ("county_sales", "store_sales", "county_prices")
+DECISION_SCHEMA = T.StructType(
+    [
+        T.StructField("mart", T.StringType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("rows_written", T.LongType()),
+    ]
+)
+
+
+def build_marts(sales: DataFrame, population: DataFrame) -> dict[str, DataFrame]:
+    """The three marts over base rows."""
+    return {
+        "county_sales": marts.county_sales(sales, population),
+        "store_sales": marts.store_sales(sales),
+        "county_prices": marts.county_prices(sales),
+    }
+
+
+class MartRefresh:
+    """Scheduled refresh of the reporting marts in one ``TableStore``."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.spark = store.spark
+
+    def manifest(self, seed: DataFrame | None = None) -> DataFrame:
+        """The stored load manifest; the first run seeds it from ``seed`` when given."""
+        if not self.store.exists("manifest"):
+            rows = seed if seed is not None else self.spark.createDataFrame(
+                [], FILE_MANIFEST_SCHEMA)
+            self.store.publish("manifest", rows.select(*FILE_MANIFEST_SCHEMA.fieldNames()))
+        return self.store.read("manifest")
+
+    def decide(self, listing: DataFrame, seed_manifest: DataFrame | None = None) -> str:
+        versions = self.store.versions()
+        if any(m not in versions for m in MARTS):
+            return "build"
+        changes = manifest.changed_sources(listing, self.manifest(seed_manifest))
+        return "rebuild" if changes.where(F.col("status") != "unchanged").take(1) else "none"
+
+    def _load_base(self, sales: DataFrame, population: DataFrame) -> None:
+        require_columns(sales, SALES_COLUMNS, "sales")
+        require_columns(population, POPULATION_COLUMNS, "population estimates")
+        self.store.publish("sales", sales.select(*SALES_COLUMNS).distinct())
+        self.store.publish("population", population.select(*POPULATION_COLUMNS).distinct())
+
+    def _record_load(self, listing: DataFrame, rows: int) -> None:
+        loaded = listing.select(
+            "path", "modification_time", "length",
+            F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("loaded_at"),
+            F.lit(rows).cast("long").alias("rows_loaded"),
+        )
+        self.store.publish("manifest", self.store.read("manifest").unionByName(loaded))
+
+    def run(self, sales: DataFrame, population: DataFrame, listing: DataFrame,
+            seed_manifest: DataFrame | None = None) -> DataFrame:
+        """Refresh as decided and return ``(mart, action, rows_written)`` for the three marts."""
+        action = self.decide(listing, seed_manifest)
+        written = dict.fromkeys(MARTS, 0)
+        if action != "none":
+            if action == "rebuild" or not (self.store.exists("sales")
+                                           and self.store.exists("population")):
+                self._load_base(sales, population)
+            base_sales = self.store.read("sales")
+            base_pop = self.store.read("population")
+            for name, mart in build_marts(base_sales, base_pop).items():
+                written[name] = self.store.publish(name, mart)
+            self.manifest(seed_manifest)
+            self._record_load(listing, self.store.current_rows("sales"))
+        return self.spark.createDataFrame(
+            [(m, action, written[m]) for m in MARTS], DECISION_SCHEMA
+        )
 
 
 def changed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -13,3 +109,14 @@ def changed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return manifest.changed_sources(
         read_table(spark, base_dir, "file_listing"), read_table(spark, base_dir, "file_manifest")
     )
+
+
+def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One scheduled refresh into a new store: the marts are missing, so all are built."""
+    job = MartRefresh(TableStore(spark, new_run_folder(spark, "refresh_marts")))
+    return job.run(
+        read_table(spark, base_dir, "liquor_sales"),
+        read_table(spark, base_dir, "population_estimates"),
+        read_table(spark, base_dir, "file_listing"),
+        read_table(spark, base_dir, "file_manifest"),
+    )

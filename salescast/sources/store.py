@@ -66,6 +66,15 @@ class TableStore:
         rows = cat.groupBy("table_name").agg(F.max("version").alias("v")).collect()
         return {r["table_name"]: r["v"] for r in rows}
 
+    def current_rows(self, name: str) -> int:
+        """Row count of the current version, as recorded when it was written."""
+        cat = self._catalog()
+        version = self.current_version(name)
+        if cat is None or version is None:
+            return 0
+        row = cat.where((F.col("table_name") == name) & (F.col("version") == version)).first()
+        return int(row["rows"])
+
     def current_version(self, name: str) -> int | None:
         return self.versions().get(name)
 
