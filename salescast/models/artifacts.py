@@ -38,6 +38,25 @@ def save_model(spark: SparkSession, model: PipelineModel, registry: str, model_t
     name = f"{model_type}-{saved_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
     path = join_path(registry, name)
     model.write().overwrite().save(join_path(path, "model"))
+    _write_metadata(spark, path, model_type, saved_at, metrics, horizon, extra)
+    _point_latest(spark, registry, path, model_type, saved_at)
+    return path
+
+
+def save_table_model(spark: SparkSession, table: DataFrame, registry: str, model_type: str,
+                     metrics: dict | None = None, horizon: int | None = None,
+                     extra: dict | None = None) -> str:
+    """Save a model kept as a table (per-county seasonal fits) with metadata; make it latest."""
+    saved_at = datetime.now(timezone.utc)
+    name = f"{model_type}-{saved_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
+    path = join_path(registry, name)
+    table.write.mode("overwrite").parquet(join_path(path, "model"))
+    _write_metadata(spark, path, model_type, saved_at, metrics, horizon, extra)
+    _point_latest(spark, registry, path, model_type, saved_at)
+    return path
+
+
+def _write_metadata(spark, path, model_type, saved_at, metrics, horizon, extra) -> None:
     metadata = {
         "model_type": model_type,
         "task": TASK,
@@ -48,9 +67,11 @@ def save_model(spark: SparkSession, model: PipelineModel, registry: str, model_t
     }
     spark.createDataFrame([(json.dumps(metadata, default=float),)], "metadata string") \
         .coalesce(1).write.mode("overwrite").text(join_path(path, "metadata"))
+
+
+def _point_latest(spark, registry, path, model_type, saved_at) -> None:
     pointer = spark.createDataFrame([(path, model_type, saved_at)], POINTER_SCHEMA)
     pointer.coalesce(1).write.mode("append").parquet(join_path(registry, "_latest"))
-    return path
 
 
 def latest_model_path(spark: SparkSession, registry: str,

@@ -134,3 +134,30 @@ SELECT runs.run_id, r.r2_train, r.r2_validation, r.r2_train - r.r2_validation AS
        r.r2_train - r.r2_validation > 0.1 AS overfitting
 FROM (SELECT DISTINCT run_id FROM model_forecasts) runs LEFT JOIN r USING (run_id)
 """
+
+EVALUATE_FORECAST_RUNS_SQL = _ACTUALS_CTE + """
+, runs AS (
+  SELECT run_id, MIN(model_type) AS model_type, MIN(horizon) AS horizon
+  FROM model_forecasts GROUP BY run_id
+),
+r AS (
+  SELECT run_id,
+         MAX(CASE WHEN split = 'train' THEN r2 END) AS r2_train,
+         MAX(CASE WHEN split = 'validation' THEN r2 END) AS r2_validation
+  FROM m GROUP BY 1
+),
+long AS (
+  SELECT run_id, split, 'rmse' AS metric, rmse AS value FROM m
+  UNION ALL SELECT run_id, split, 'mae', mae FROM m
+  UNION ALL SELECT run_id, split, 'r2', r2 FROM m
+  UNION ALL SELECT run_id, split, 'mape', mape FROM m
+  UNION ALL SELECT run_id, split, 'smape', smape FROM m
+  UNION ALL SELECT run_id, split, 'explained_variance', 100 * r2 FROM m
+  UNION ALL
+  SELECT runs.run_id, 'both', 'overfitting_gap', r.r2_train - r.r2_validation
+  FROM runs LEFT JOIN r USING (run_id)
+)
+SELECT long.run_id, runs.model_type, runs.horizon, long.split, long.metric,
+       CAST(long.value AS DOUBLE) AS value
+FROM long JOIN runs USING (run_id)
+"""

@@ -10,6 +10,7 @@ from salescast.operators import evaluation as ev
 from salescast.operators import features, marts, predictions, quality, series, split
 from salescast.plans import evaluation, forecasting, refresh, reporting
 from salescast.sources import manifest
+from salescast.sources.tables import read_table
 
 CASES = {
     "county_sales_mart": (reporting.county_sales_mart, marts.COUNTY_SALES_MART_SQL),
@@ -61,3 +62,19 @@ def test_matches_reference_sql(spark, name, scale):
     query, sql = CASES[name]
     base = data_dir(scale)
     assert_same_rows(query(spark, base), duckdb_rows(sql, base))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_evaluation_report_matches_reference_sql_and_reruns_replace(spark, scale, scratch_dir):
+    from salescast.plans import reports
+
+    base = data_dir(scale)
+    expected = duckdb_rows(ev.EVALUATE_FORECAST_RUNS_SQL, base)
+    assert_same_rows(reports.evaluate_forecast_runs(spark, base), expected)
+    path = f"{scratch_dir}/report"
+    forecasts = read_table(spark, base, "model_forecasts")
+    actual = series.daily_series(read_table(spark, base, "liquor_sales"))
+    reports.write_report(reports.evaluation_report(forecasts, actual), path)
+    one_run = forecasts.where(forecasts.run_id == forecasts.first().run_id)
+    reports.write_report(reports.evaluation_report(one_run, actual), path)
+    assert_same_rows(reports.read_report(spark, path), expected)
