@@ -13,12 +13,16 @@ still spread over many tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.calendar import calendar_columns
 from salescast.operators.features import series_with_history
+from salescast.operators.sizing import broadcast_if_small
 from salescast.schemas import CALENDAR_COLUMNS, HISTORY_COLUMNS
+from salescast.storage import reliable_checkpoint
 
 INVALID_MONTH = "Invalid month value parsed."
 UNKNOWN_COUNTY = "unknown county"
@@ -57,13 +61,12 @@ def complete_history(series: DataFrame) -> DataFrame:
     return hist.where(complete).select("county", "ds", *HISTORY_COLUMNS)
 
 
-def history_by_day(series: DataFrame) -> DataFrame:
+def history_by_day(hist: DataFrame) -> DataFrame:
     """``(county, as_of, history_ds, history...)``: the latest complete row for every day.
 
-    Days run from a county's first complete day to its last; later dates are clamped to the
-    last complete day by ``attach_history``.
+    ``hist`` holds the complete history rows. Days run from a county's first complete day to
+    its last; later dates are clamped to the last complete day by ``attach_history``.
     """
-    hist = complete_history(series)
     w = Window.partitionBy("county").orderBy("ds")
     upto = F.coalesce(F.date_sub(F.lead("ds").over(w), 1), F.col("ds"))
     return hist.withColumn("_upto", upto).select(
@@ -74,20 +77,47 @@ def history_by_day(series: DataFrame) -> DataFrame:
     )
 
 
-def attach_history(requests: DataFrame, series: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class HistoryIndex:
+    """Lookup tables for request history, built once per series.
+
+    ``counties``: one row per series county with ``_known`` and its last complete day
+    ``_last_ds``; ``by_day``: the latest complete history row of every county and day.
+    Both are checkpointed, so their sizes can be counted without recomputing the sales
+    aggregate; each is broadcast only when that count is small, else joined by shuffle.
+    """
+
+    counties: DataFrame
+    by_day: DataFrame
+
+    @classmethod
+    def build(cls, series: DataFrame) -> "HistoryIndex":
+        hist = reliable_checkpoint(complete_history(series))
+        counties = reliable_checkpoint(
+            series.groupBy("county").agg(F.lit(True).alias("_known"))
+            .join(hist.groupBy("county").agg(F.max("ds").alias("_last_ds")), "county", "left")
+        )
+        return cls(broadcast_if_small(counties),
+                   broadcast_if_small(reliable_checkpoint(history_by_day(hist))))
+
+
+def attach_history(requests: DataFrame, index: HistoryIndex) -> DataFrame:
     """Requests with the history columns of the county's latest complete row on or before
     ``forecast_date`` (NULL when there is none) and ``_known`` (the county has a series)."""
-    hist = complete_history(series)
-    last_day = hist.groupBy("county").agg(F.max("ds").alias("_last_ds"))
-    counties = series.select("county").distinct().withColumn("_known", F.lit(True))
-    req = requests.join(counties, "county", "left").join(last_day, "county", "left")
+    req = requests.join(index.counties, "county", "left")
     req = req.withColumn("as_of", F.least(F.col("forecast_date"), F.col("_last_ds")))
-    return req.join(history_by_day(series), ["county", "as_of"], "left").drop("as_of", "_last_ds")
+    return req.join(index.by_day, ["county", "as_of"], "left").drop("as_of", "_last_ds")
+
 
+def request_features(requests: DataFrame, history: DataFrame | HistoryIndex,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """One feature row per distinct request, with an ``error`` when it cannot be scored.
 
-def request_features(requests: DataFrame, series: DataFrame) -> DataFrame:
-    """One feature row per distinct request, with an ``error`` when it cannot be scored."""
-    req = attach_history(distinct_requests(requests), series)
+    ``history`` is the daily series, or a ``HistoryIndex`` already built from it. ``keep``
+    names request columns to carry along after the feature columns.
+    """
+    index = history if isinstance(history, HistoryIndex) else HistoryIndex.build(history)
+    req = attach_history(distinct_requests(requests), index)
     error = (
         F.when(F.col("_known").isNull(), F.lit(UNKNOWN_COUNTY))
         .when(F.col("forecast_date").isNull(), F.lit(MISSING_DATE))
@@ -99,15 +129,20 @@ def request_features(requests: DataFrame, series: DataFrame) -> DataFrame:
     }
     return req.withColumns(
         {**calendar_columns(F.col("forecast_date")), **keep_history}
-    ).select(*REQUEST_FEATURE_COLUMNS)
+    ).select(*REQUEST_FEATURE_COLUMNS, *keep)
 
 
-def scoring_errors(feature_rows: DataFrame, validation: DataFrame) -> DataFrame:
-    """Feature rows with ``error``: the feature error first, then the month check."""
-    checks = validation.select("request_id", F.col("error").alias("_month_error"))
-    return feature_rows.join(checks, "request_id", "left").withColumn(
-        "error", F.coalesce(F.col("error"), F.col("_month_error"))
-    ).drop("_month_error")
+def scoring_rows(requests: DataFrame, history: DataFrame | HistoryIndex) -> DataFrame:
+    """Feature rows with ``error``: the feature error first, then the month check.
+
+    The month check reads the request's own ``month``, carried with the features, so no join
+    back to the requests is needed.
+    """
+    client = requests.withColumnRenamed("month", "client_month")
+    rows = request_features(client, history, keep=("client_month",))
+    return rows.withColumn(
+        "error", F.coalesce(F.col("error"), month_error(F.col("client_month")))
+    ).drop("client_month")
 
 
 REQUEST_VALIDATION_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A dimension with at most this many rows is shipped whole to every task. Population estimates
 # hold one row per place and year (a few thousand per state and decade), far below it.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

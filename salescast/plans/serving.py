@@ -26,15 +26,14 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def score_requests(requests: DataFrame, series: DataFrame, model: PipelineModel) -> DataFrame:
+def score_requests(requests: DataFrame, history: DataFrame | req.HistoryIndex,
+                   model: PipelineModel) -> DataFrame:
     """``(request_id, county, forecast_date, forecast, error)``, one row per distinct request.
 
     Requests without an error are scored by ``model``; the others keep a NULL forecast. The
     two groups are scored and passed through separately and unioned, with no join back.
     """
-    rows = req.scoring_errors(
-        req.request_features(requests, series), req.request_validation(requests)
-    )
+    rows = req.scoring_rows(requests, history)
     valid = rows.where(F.col("error").isNull())
     scored = model.transform(valid).select(
         "request_id", "county", "forecast_date", F.col("prediction").alias("forecast"), "error"

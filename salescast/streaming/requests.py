@@ -6,7 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.plans.serving import RESULT_COLUMNS, RESULT_SCHEMA, score_requests
-from salescast.storage import join_path, reliable_checkpoint
+from salescast.operators.requests import HistoryIndex
+from salescast.storage import join_path
 from salescast.streaming import sink
 from salescast.streaming.sources import request_stream
 
@@ -15,8 +16,8 @@ class StreamingRequestScoring:
     """Answers each request id once; a retry that arrives later adds nothing.
 
     A stateful deduplication on ``request_id`` passes only the first arrival of each request.
-    Each micro-batch is scored against the daily series (static for the run, materialized once)
-    and the model, and its answers are stored in the batch's own folder.
+    Each micro-batch is scored against history lookup tables built once per run from the daily
+    series (static for the run) and the model; its answers are stored in the batch's folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, series: DataFrame, model: PipelineModel):
@@ -27,11 +28,11 @@ class StreamingRequestScoring:
         self.model = model
 
     def run(self, request_folder: str):
-        series = reliable_checkpoint(self.series)
+        history = HistoryIndex.build(self.series)
         first = request_stream(self.spark, request_folder).dropDuplicates(["request_id"])
 
         def answer(batch: DataFrame, batch_id: int) -> None:
-            sink.write_batch(score_requests(batch, series, self.model), self.table, batch_id)
+            sink.write_batch(score_requests(batch, history, self.model), self.table, batch_id)
 
         return sink.run_available(first, self.checkpoint, answer)
 

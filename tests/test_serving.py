@@ -22,3 +22,15 @@ def test_request_validation_matches_reference_sql(spark, scale):
     base = data_dir(scale)
     assert_same_rows(serving.request_validation(spark, base),
                      duckdb_rows(req.REQUEST_VALIDATION_SQL, base))
+
+
+def test_scoring_rows_check_the_client_month_after_feature_errors(spark):
+    base = data_dir("odd")
+    rows = req.scoring_rows(serving._requests(spark, base), serving.sales_series(spark, base))
+    features = serving.request_features(spark, base).select("request_id", F.col("error").alias("f"))
+    months = serving.request_validation(spark, base).select("request_id", F.col("error").alias("m"))
+    joined = rows.join(features, "request_id").join(months, "request_id")
+    assert joined.count() == rows.count() == rows.select("request_id").distinct().count()
+    bad = joined.where(~F.col("error").eqNullSafe(F.coalesce("f", "m")))
+    assert bad.count() == 0
+    assert joined.where(F.col("f").isNull() & F.col("m").isNotNull()).count() > 0
