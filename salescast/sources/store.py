@@ -51,6 +51,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._versions: dict[str, tuple[int, int]] | None = None
 
     def path(self, name: str, *parts: str) -> str:
         return join_path(self.root, name, *parts)
@@ -58,22 +59,26 @@ class TableStore:
     def _catalog(self) -> DataFrame | None:
         return read_if_exists(self.spark, self.path("_catalog"), CATALOG_SCHEMA)
 
+    def _load_versions(self) -> dict[str, tuple[int, int]]:
+        """``{table: (version, rows)}`` of the newest commits, read once per store object.
+
+        The store's own commits keep it current afterwards (one writer per table).
+        """
+        if self._versions is None:
+            cat = self._catalog()
+            rows = [] if cat is None else cat.groupBy("table_name").agg(
+                F.max_by(F.struct("version", "rows"), "version").alias("v")
+            ).collect()
+            self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["rows"]) for r in rows}
+        return self._versions
+
     def versions(self) -> dict[str, int]:
-        """Newest committed version of every stored table (one small catalog read)."""
-        cat = self._catalog()
-        if cat is None:
-            return {}
-        rows = cat.groupBy("table_name").agg(F.max("version").alias("v")).collect()
-        return {r["table_name"]: r["v"] for r in rows}
+        """Newest committed version of every stored table."""
+        return {name: v for name, (v, _) in self._load_versions().items()}
 
     def current_rows(self, name: str) -> int:
         """Row count of the current version, as recorded when it was written."""
-        cat = self._catalog()
-        version = self.current_version(name)
-        if cat is None or version is None:
-            return 0
-        row = cat.where((F.col("table_name") == name) & (F.col("version") == version)).first()
-        return int(row["rows"])
+        return int(self._load_versions().get(name, (0, 0))[1])
 
     def current_version(self, name: str) -> int | None:
         return self.versions().get(name)
@@ -118,3 +123,4 @@ class TableStore:
             [(name, version, rows, datetime.now(timezone.utc))], CATALOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.path("_catalog"))
+        self._load_versions()[name] = (version, rows)
