@@ -49,7 +49,7 @@ def error_metrics(y: Column, p: Column, with_r2: bool = True) -> list[Column]:
 
 
 def metric_sql(y: str, p: str, with_r2: bool = True) -> str:
-    """The same metrics as SQL select items, for reference queries."""
+    """The same metrics as SQL select items, for cross-check queries."""
     e = f"({y} - {p})"
     items = [f"sqrt(avg({e} * {e})) AS rmse", f"avg(abs({e})) AS mae"]
     if with_r2:

@@ -81,13 +81,13 @@ enc AS (
 """
 
 
-def _reference_sql(select: str) -> str:
+def _crosscheck_sql(select: str) -> str:
     return SUPERVISED_ROWS_CTES + CUTOFF_CTE + _SPLIT_ROWS + select
 
 
-COUNTY_ONE_HOT_SQL = _reference_sql("SELECT county, ds, split, indicators FROM enc")
+COUNTY_ONE_HOT_SQL = _crosscheck_sql("SELECT county, ds, split, indicators FROM enc")
 
-DESIGN_MATRIX_SQL = _reference_sql(
+DESIGN_MATRIX_SQL = _crosscheck_sql(
     "SELECT r.county, r.ds, r.split, list_concat(["
     + ", ".join(f"CAST(r.{c} AS DOUBLE)" for c in DESIGN_FEATURES)
     + "], CAST(e.indicators AS DOUBLE[])) AS features, r.target_y AS label "

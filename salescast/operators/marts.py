@@ -156,7 +156,7 @@ def ordered_mart(mart: DataFrame, kind: str) -> DataFrame:
     return mart.orderBy(*orders[kind])
 
 
-# Reference SQL for the marts, over views named after the input tables.
+# Cross-check SQL for the marts, over views named after the input tables.
 COUNTY_SALES_MART_SQL = """
 SELECT s.county_name AS county, s.im_desc AS product, SUM(s.sales_dollars) AS total_sales,
        CAST(EXTRACT(YEAR FROM s.ordered_on) AS INTEGER) AS year, p.estimate AS county_population

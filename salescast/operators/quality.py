@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.schemas import SALES_COLUMNS
@@ -113,6 +113,38 @@ def late_sales_by_year(sales: DataFrame) -> DataFrame:
     )
 
 
+def store_name_changes(sales: DataFrame) -> DataFrame:
+    """Store numbers seen under more than one name, one row per number and name.
+
+    The store mart groups by name, so such a store's totals split across names; the first and
+    last order dates show when each name was in use.
+    """
+    names = sales.groupBy("store_no", "store_name").agg(
+        F.min("ordered_on").alias("first_ordered_on"),
+        F.max("ordered_on").alias("last_ordered_on"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    per_store = Window.partitionBy("store_no")
+    return names.withColumn("_names", F.count(F.lit(1)).over(per_store)).where(
+        F.col("_names") > 1
+    ).drop("_names")
+
+
+def county_name_variants(sales: DataFrame) -> DataFrame:
+    """County names that differ only in case or surrounding spaces, one row per spelling.
+
+    The daily series compares county text exactly, so each spelling is its own series.
+    """
+    key = F.upper(F.trim(F.col("county_name")))
+    spellings = sales.where(F.col("county_name").isNotNull()).groupBy(
+        key.alias("county_key"), "county_name"
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    per_key = Window.partitionBy("county_key")
+    return spellings.withColumn("_spellings", F.count(F.lit(1)).over(per_key)).where(
+        F.col("_spellings") > 1
+    ).drop("_spellings")
+
+
 DISTINCT_SALES_ROWS_SQL = """
 SELECT DISTINCT invoice_id, ordered_on, store_no, store_name, store_address, store_city,
        store_zip_code, county_fips_code, county_name, category_code, category_name,
@@ -161,3 +193,20 @@ SELECT CAST(year(ordered_on) AS INTEGER) AS year,
 FROM liquor_sales
 GROUP BY 1
 """
+
+STORE_NAME_CHANGES_SQL = """
+WITH n AS (
+  SELECT store_no, store_name, MIN(ordered_on) AS first_ordered_on,
+         MAX(ordered_on) AS last_ordered_on, COUNT(*) AS lines
+  FROM liquor_sales GROUP BY 1, 2
+)
+SELECT * FROM n WHERE store_no IN (SELECT store_no FROM n GROUP BY 1 HAVING COUNT(*) > 1)
+"""
+
+COUNTY_NAME_VARIANTS_SQL = """
+WITH v AS (
+  SELECT upper(trim(county_name)) AS county_key, county_name, COUNT(*) AS lines
+  FROM liquor_sales WHERE county_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM v WHERE county_key IN (SELECT county_key FROM v GROUP BY 1 HAVING COUNT(*) > 1)
+"""

@@ -94,3 +94,13 @@ def approx_distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_sales_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per order year, lines that arrived after the year had ended."""
     return quality.late_sales_by_year(_sales(spark, base_dir))
+
+
+def store_name_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store numbers seen under more than one name, with when each name was used."""
+    return quality.store_name_changes(_sales(spark, base_dir))
+
+
+def county_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County spellings that differ only in case or spaces, and their line counts."""
+    return quality.county_name_variants(_sales(spark, base_dir))

@@ -134,7 +134,7 @@ def quarantine(typed: DataFrame) -> DataFrame:
 
 
 def _violations_sql(lines: str) -> str:
-    """Reference SQL listing ``(source_file, line_no, column_name, rule)`` of table ``lines``."""
+    """Cross-check SQL listing ``(source_file, line_no, column_name, rule)`` of table ``lines``."""
     parts = [
         f"SELECT source_file, line_no, '{c}' AS column_name, 'missing' AS rule FROM {lines} "
         f"WHERE NULLIF({c}, '') IS NULL"

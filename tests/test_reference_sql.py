@@ -24,6 +24,8 @@ CASES = {
     "duplicate_row_count": (reporting.duplicate_row_count, quality.DUPLICATE_ROW_COUNT_SQL),
     "sales_profile": (reporting.sales_profile, quality.SALES_PROFILE_SQL),
     "late_sales_by_year": (reporting.late_sales_by_year, quality.LATE_SALES_BY_YEAR_SQL),
+    "store_name_changes": (reporting.store_name_changes, quality.STORE_NAME_CHANGES_SQL),
+    "county_name_variants": (reporting.county_name_variants, quality.COUNTY_NAME_VARIANTS_SQL),
     "daily_county_series": (forecasting.daily_county_series, series.DAILY_COUNTY_SERIES_SQL),
     "warehouse_daily_series": (
         forecasting.warehouse_daily_series, series.WAREHOUSE_DAILY_SERIES_SQL),
