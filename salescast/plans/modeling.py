@@ -22,15 +22,17 @@ from salescast.storage import join_path, new_run_folder, shared_root
 
 
 def inputs_fingerprint(spark: SparkSession, base_dir: str, table: str = "liquor_sales") -> str:
-    """A key of the input table's files (path, size, modification time), from file metadata."""
-    files = (
-        spark.read.format("binaryFile").load(table_path(base_dir, table))
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
-    )
-    text = "|".join(f"{r.path}:{r.length}:{r.modificationTime}" for r in files)
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    """A key of the input table's files (path, size, modification time).
+
+    Only file metadata is read (``binaryFile`` without its content column), and the per-file
+    hashes are combined by one aggregate, so the key costs one small job at any file count.
+    """
+    files = spark.read.format("binaryFile").load(table_path(base_dir, table))
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+    ).first()
+    return hashlib.sha1(f"{base_dir}|{row['n']}|{row['h']}".encode()).hexdigest()[:16]
 
 
 def model_registry(spark: SparkSession, base_dir: str) -> str:
