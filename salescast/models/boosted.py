@@ -10,6 +10,7 @@ so ``stepSize = 0.05`` moves predictions as far per tree as a rate of 0.1 on pla
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.models.encoding import assembler, county_encoder_stages
-from salescast.storage import shared_root
+from salescast.storage import reliable_checkpoint
 
 
 @dataclass(frozen=True)
@@ -55,15 +56,23 @@ def boosted_pipeline(label_col: str = "target_y",
     )
 
 
+# Training rows per task of the boosting rounds. Every round runs several small jobs over the
+# training rows, so tasks much smaller than this spend their time on scheduling, not work.
+ROWS_PER_TRAINING_TASK = 50_000
+
+
 def fit_boosted(split_rows: DataFrame, label_col: str = "target_y",
                 settings: BoostedSettings = BoostedSettings()) -> PipelineModel:
     """Fit on the ``train`` rows only.
 
-    The training rows are persisted because every boosting round scans them; the shared
-    checkpoint folder lets MLlib cut the lineage of its per-round node assignments.
+    The training rows are checkpointed (their lineage is the whole feature pipeline) and
+    packed into about one task per ``ROWS_PER_TRAINING_TASK`` rows, without a shuffle; they are
+    persisted because every boosting round scans them. The shared checkpoint folder also lets
+    Spark ML cut the lineage of its per-round node assignments.
     """
-    shared_root(split_rows.sparkSession)
-    train = split_rows.where(F.col("split") == "train").persist()
+    train = reliable_checkpoint(split_rows.where(F.col("split") == "train"))
+    tasks = max(1, math.ceil(train.count() / ROWS_PER_TRAINING_TASK))
+    train = train.coalesce(tasks).persist()
     try:
         return boosted_pipeline(label_col, settings).fit(train)
     finally:
