@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from salescast.operators import marts
 from salescast.operators.quality import require_columns
 from salescast.schemas import FILE_MANIFEST_SCHEMA, POPULATION_COLUMNS, SALES_COLUMNS
-from salescast.sources import manifest
+from salescast.sources import csv_files, landing, manifest
 from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table
 from salescast.storage import new_run_folder
@@ -104,6 +104,20 @@ class MartRefresh:
         )
 
 
+def refresh_from_landing(spark: SparkSession, store_root: str, landing_folder: str,
+                         population: DataFrame) -> DataFrame:
+    """The scheduled refresh over a folder of sales CSV files.
+
+    The listing comes from file metadata only; the files are read (by header name, typed and
+    validated, bad lines left out) only when the decision is to build or rebuild.
+    """
+    listing = manifest.list_files(spark, landing_folder)
+    lines = csv_files.read_sales_csv_by_header(spark, landing_folder)
+    typed = landing.type_lines(landing.dedup_lines(lines))
+    job = MartRefresh(TableStore(spark, store_root))
+    return job.run(landing.good_lines(typed), population, listing)
+
+
 def changed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landing path classified as new, changed, deleted or unchanged."""
     return manifest.changed_sources(

@@ -57,3 +57,46 @@ def test_failed_run_keeps_tables_and_is_retried_as_rebuild(spark, scratch_dir):
     assert {m: job.store.current_version(m) for m in before} == before
     retry = _actions(job.run(sales, pop, listing.unionByName(new_file), manifest))
     assert {a for a, _ in retry.values()} == {"rebuild"}
+
+
+def _write_csv(path, rows):
+    # Made-up sales file in landing format, one row per invoice line.
+    header = ",".join(SALES_COLUMNS)
+    with open(path, "w") as f:
+        f.write(header + "\n")
+        for inv, day, county, dollars in rows:
+            values = dict.fromkeys(SALES_COLUMNS, "")
+            values.update(invoice_id=inv, ordered_on=day, store_no="0001", store_name="S1",
+                          county_fips_code="91001", county_name=county, im_desc="P1",
+                          sales_dollars=dollars, sales_liters="1.0", category_name="RUM")
+            f.write(",".join(values[c] for c in SALES_COLUMNS) + "\n")
+
+
+def test_refresh_from_landing_files(spark, scratch_dir):
+    import os
+    import time
+
+    from salescast.plans.refresh import refresh_from_landing
+
+    landing_dir = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing_dir)
+    _write_csv(os.path.join(landing_dir, "a.csv"), [("I1", "2024-01-05", "POLK", "10.0"),
+                                                  ("I2", "2024-01-06", "POLK", "5.5")])
+    _write_csv(os.path.join(landing_dir, "b.csv"), [("I3", "01/07/2024", "POLK", "2.0"),
+                                                  ("I4", "2024-02-30", "POLK", "9.0")])
+    pop = read_table(spark, data_dir("sf0.001"), "population_estimates")
+    store_root = os.path.join(scratch_dir, "store")
+    first = _actions(refresh_from_landing(spark, store_root, landing_dir, pop))
+    assert {a for a, _ in first.values()} == {"build"}
+    assert first["store_sales"] == ("build", 1)  # January 2024 only: I4 has no real date
+    again = _actions(refresh_from_landing(spark, store_root, landing_dir, pop))
+    assert {a for a, _ in again.values()} == {"none"}
+    time.sleep(1.1)
+    _write_csv(os.path.join(landing_dir, "b.csv"), [("I3", "01/07/2024", "POLK", "2.0"),
+                                                  ("I5", "2024-03-01", "POLK", "4.0")])
+    changed = _actions(refresh_from_landing(spark, store_root, landing_dir, pop))
+    assert {a for a, _ in changed.values()} == {"rebuild"}
+    assert changed["store_sales"] == ("rebuild", 2)
+    store = TableStore(spark, store_root)
+    totals = {(r.year, r.month): r.total_sales for r in store.read("store_sales").collect()}
+    assert totals == {(2024, 1): 17.5, (2024, 3): 4.0}
