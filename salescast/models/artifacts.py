@@ -37,7 +37,7 @@ def save_model(spark: SparkSession, model: PipelineModel, registry: str, model_t
     saved_at = datetime.now(timezone.utc)
     name = f"{model_type}-{saved_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
     path = join_path(registry, name)
-    model.write().overwrite().save(join_path(path, "model"))
+    model.write().save(join_path(path, "model"))
     _write_metadata(spark, path, model_type, saved_at, metrics, horizon, extra)
     _point_latest(spark, registry, path, model_type, saved_at)
     return path
@@ -50,7 +50,7 @@ def save_table_model(spark: SparkSession, table: DataFrame, registry: str, model
     saved_at = datetime.now(timezone.utc)
     name = f"{model_type}-{saved_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
     path = join_path(registry, name)
-    table.write.mode("overwrite").parquet(join_path(path, "model"))
+    table.write.parquet(join_path(path, "model"))
     _write_metadata(spark, path, model_type, saved_at, metrics, horizon, extra)
     _point_latest(spark, registry, path, model_type, saved_at)
     return path
@@ -66,7 +66,7 @@ def _write_metadata(spark, path, model_type, saved_at, metrics, horizon, extra)
         **(extra or {}),
     }
     spark.createDataFrame([(json.dumps(metadata, default=float),)], "metadata string") \
-        .coalesce(1).write.mode("overwrite").text(join_path(path, "metadata"))
+        .coalesce(1).write.text(join_path(path, "metadata"))
 
 
 def _point_latest(spark, registry, path, model_type, saved_at) -> None:

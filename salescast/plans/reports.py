@@ -1,19 +1,26 @@
 """The evaluation report job: stored forecast runs against actual sales, kept per run.
 
-The report table is partitioned by ``run_id`` and written with dynamic partition overwrite, so
-evaluating a run again replaces that run's rows and leaves other runs untouched.
+Each evaluation appends its rows into a new folder and commits one log row per run it covers.
+Readers keep, for every run, only the rows of its newest committed evaluation, so evaluating a
+run again replaces that run's rows (and never duplicates them) while other runs stay as they
+were. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.operators import evaluation as ev
 from salescast.operators import series
+from salescast.operators.sizing import broadcast_if_small
+from salescast.sources.commits import CommitLog, new_attempt
 from salescast.sources.tables import read_table
-from salescast.storage import join_path, new_run_folder
+from salescast.storage import join_path, new_run_folder, reliable_checkpoint
 
 REPORT_COLUMNS = ["run_id", "model_type", "horizon", "split", "metric", "value"]
+REPORT_SCHEMA = "run_id bigint, model_type string, horizon int, split string, metric string, " \
+                "value double"
 
 
 def evaluation_report(forecasts: DataFrame, actual_series: DataFrame) -> DataFrame:
@@ -24,17 +31,26 @@ def evaluation_report(forecasts: DataFrame, actual_series: DataFrame) -> DataFra
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Store report rows, replacing the rows of the runs they cover."""
-    (
-        report.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    """Append report rows; they replace earlier rows of the same runs for every reader."""
+    log = CommitLog(report.sparkSession, path)
+    attempt = new_attempt()
+    folder = log.attempt_folder("evaluation", attempt)
+    stored = reliable_checkpoint(report.withColumn("evaluation", F.lit(attempt)))
+    stored.write.parquet(folder)
+    runs = [str(r["run_id"]) for r in stored.select("run_id").distinct().collect()]
+    log.commit(runs, folder, attempt)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    """Rows of the newest committed evaluation of every run."""
+    latest = CommitLog(spark, path).latest()
+    folders = [r["folder"] for r in latest.select("folder").distinct().collect()]
+    if not folders:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    keep = broadcast_if_small(latest.select(
+        F.col("key").cast("long").alias("run_id"), F.col("attempt").alias("evaluation")))
+    rows = spark.read.parquet(*folders)
+    return rows.join(keep, ["run_id", "evaluation"], "left_semi").select(*REPORT_COLUMNS)
 
 
 def evaluate_forecast_runs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Appending rows to a stored table with row ids, load times and replay protection.
 
 Rows come in batches named by a batch column: for sales lines the delivered file, for scored
-predictions the scoring batch. A load appends every file not yet recorded in the table's
-ledger, in one Spark job, into its own folder ``<table>/load=<n>``; then it appends one ledger
-row per file (rows written, id range, time). The ledger is the commit record:
+predictions the scoring batch. A load appends every batch not yet recorded in the table's
+ledger, in one Spark job, into a new folder ``<table>/load=<n>-<attempt>``; then it appends one
+ledger row per batch (rows written, id range, folder, time). The ledger is the commit record:
 
-* a rerun skips files already in the ledger, so nothing is appended twice;
-* a load that stopped before its ledger rows were written reuses the same load number and
-  overwrites its folder, so partial output never survives;
-* readers only see load folders that the ledger names.
+* a rerun skips batches already in the ledger, so nothing is appended twice;
+* a load that stopped before its ledger rows were written is redone into a new folder under the
+  same load number; the stopped attempt's folder is never read (nor deleted);
+* readers only see folders that the ledger names.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("first_id", T.LongType()),
         T.StructField("last_id", T.LongType()),
+        T.StructField("folder", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
@@ -80,8 +83,8 @@ class AuditedTable:
             *self.columns,
             F.current_timestamp().alias("created_at"),
         )
-        folder = join_path(self.data_path, f"load={load}")
-        rows.write.mode("overwrite").parquet(folder)
+        folder = join_path(self.data_path, f"load={load}-{uuid.uuid4().hex[:12]}")
+        rows.write.parquet(folder)
         written = (
             self.spark.read.parquet(folder)
             .groupBy(F.col(self.batch_col).cast("string").alias("batch"))
@@ -91,19 +94,19 @@ class AuditedTable:
                 F.max("id").alias("last_id"),
             )
             .select("batch", F.lit(load).cast("long").alias("load"), "rows",
-                    "first_id", "last_id", F.current_timestamp().alias("committed_at"))
+                    "first_id", "last_id", F.lit(folder).alias("folder"),
+                    F.current_timestamp().alias("committed_at"))
         )
         written.write.mode("append").parquet(self.ledger_path)
         return self.ledger().where(F.col("load") == load)
 
     def read(self) -> DataFrame:
-        """The stored rows of committed loads only."""
-        loads = self.ledger().select("load").distinct()
-        stored = read_if_exists(self.spark, self.data_path) if loads.take(1) else None
-        if stored is None:
-            schema = T.StructType(
-                [T.StructField("id", T.LongType()), *self.schema.fields,
-                 T.StructField("created_at", T.TimestampType())]
-            )
+        """The stored rows of committed loads only (one folder per load)."""
+        folders = [r["folder"] for r in self.ledger().select("folder").distinct().collect()]
+        schema = T.StructType(
+            [T.StructField("id", T.LongType()), *self.schema.fields,
+             T.StructField("created_at", T.TimestampType())]
+        )
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return stored.join(loads, "load", "left_semi").select("id", *self.columns, "created_at")
+        return self.spark.read.schema(schema).parquet(*folders)

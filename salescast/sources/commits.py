@@ -1,0 +1,66 @@
+"""Write-once output folders and the append-only log that says which ones count.
+
+Jobs never overwrite or delete what they wrote before. Every attempt to write a piece of output
+goes to a new folder with a unique name; only after the write has finished is a row naming that
+folder appended to a commit log. Readers look at the log and take, for each key, the newest
+committed folder. A failed attempt leaves a folder that no log row names, so no reader ever sees
+it; a retried attempt simply commits a newer folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salescast.sources.store import read_if_exists
+from salescast.storage import join_path
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+class CommitLog:
+    """The commit log of one output table, kept at ``<table>/_commits``."""
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self.spark = spark
+        self.table_path = table_path
+        self.path = join_path(table_path, "_commits")
+
+    def attempt_folder(self, label: str, attempt: str) -> str:
+        """A folder no earlier attempt can have used."""
+        return join_path(self.table_path, f"{label}-{attempt}")
+
+    def commit(self, keys: list[str], folder: str, attempt: str) -> None:
+        now = datetime.now(timezone.utc)
+        rows = [(k, folder, attempt, now) for k in keys]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(self.path)
+
+    def entries(self) -> DataFrame:
+        log = read_if_exists(self.spark, self.path, COMMIT_SCHEMA)
+        return log if log is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def latest(self) -> DataFrame:
+        """``(key, folder, attempt)`` of the newest commit of every key."""
+        return self.entries().groupBy("key").agg(
+            F.max_by(F.struct("folder", "attempt"), "committed_at").alias("c")
+        ).select("key", "c.folder", "c.attempt")
+
+    def latest_folders(self) -> dict[str, str]:
+        """``{key: folder}`` of the newest commits (one small row per key)."""
+        return {r["key"]: r["folder"] for r in self.latest().collect()}

@@ -63,14 +63,14 @@ def read_sales_csv_by_header(spark: SparkSession, paths: list[str] | str,
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header line.
+    """Write ``df`` as CSV with a header line into ``path``, which must not exist yet.
 
     Text holding the delimiter, a quote or a newline is quoted, with inner quotes doubled.
     Each task writes its own part file with its own header. ``single_file`` gathers all rows
     into one task and file; use it only for outputs of known small size.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

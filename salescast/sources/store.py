@@ -1,16 +1,18 @@
 """A folder of stored tables that readers never see half-written or empty.
 
-Every write of a table goes to a new version folder ``<root>/<table>/v=<n>``. Only after the
-write has committed is ``(table, version, rows)`` appended to a small catalog table
-``<root>/_catalog``; readers take the newest catalogued version. A job that fails part-way leaves
-an uncatalogued folder that no reader sees, and the previous version stays current. Old versions
-are kept, so a reader that started before a replace finishes on the version it began with.
+Every write of a table goes to a new folder ``<root>/<table>/v=<n>-<attempt>`` that no earlier
+write used. Only after the write has committed is ``(table, version, rows, path)`` appended to a
+small catalog table ``<root>/_catalog``; readers take the newest catalogued version. A job that
+fails part-way leaves an uncatalogued folder that no reader sees, and the previous version stays
+current. Nothing is overwritten or deleted: old versions are kept, so a reader that started
+before a replace finishes on the version it began with.
 
 One writer per table at a time is assumed, as with a scheduled job.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -26,6 +28,7 @@ CATALOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("path", T.StringType()),
     ]
 )
 
@@ -51,7 +54,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._versions: dict[str, tuple[int, int]] | None = None
+        self._versions: dict[str, tuple[int, int, str]] | None = None
 
     def path(self, name: str, *parts: str) -> str:
         return join_path(self.root, name, *parts)
@@ -59,26 +62,28 @@ class TableStore:
     def _catalog(self) -> DataFrame | None:
         return read_if_exists(self.spark, self.path("_catalog"), CATALOG_SCHEMA)
 
-    def _load_versions(self) -> dict[str, tuple[int, int]]:
-        """``{table: (version, rows)}`` of the newest commits, read once per store object.
+    def _load_versions(self) -> dict[str, tuple[int, int, str]]:
+        """``{table: (version, rows, path)}`` of the newest commits, read once per store object.
 
         The store's own commits keep it current afterwards (one writer per table).
         """
         if self._versions is None:
             cat = self._catalog()
             rows = [] if cat is None else cat.groupBy("table_name").agg(
-                F.max_by(F.struct("version", "rows"), "version").alias("v")
+                F.max_by(F.struct("version", "rows", "path"), "version").alias("v")
             ).collect()
-            self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["rows"]) for r in rows}
+            self._versions = {
+                r["table_name"]: (r["v"]["version"], r["v"]["rows"], r["v"]["path"]) for r in rows
+            }
         return self._versions
 
     def versions(self) -> dict[str, int]:
         """Newest committed version of every stored table."""
-        return {name: v for name, (v, _) in self._load_versions().items()}
+        return {name: v[0] for name, v in self._load_versions().items()}
 
     def current_rows(self, name: str) -> int:
         """Row count of the current version, as recorded when it was written."""
-        return int(self._load_versions().get(name, (0, 0))[1])
+        return int(self._load_versions().get(name, (0, 0, ""))[1])
 
     def current_version(self, name: str) -> int | None:
         return self.versions().get(name)
@@ -87,28 +92,27 @@ class TableStore:
         return self.current_version(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
+        current = self._load_versions().get(name)
+        if current is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(name, f"v={version}"))
-
-    def read_version(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, f"v={version}"))
+        return self.spark.read.parquet(current[2])
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version of ``name`` and make it current; return its rows.
 
         The row count is observed during the write itself, not by a second pass. A rerun after
-        a failure writes the same next version again, replacing the uncommitted folder.
+        a failure writes the same next version into a new folder; the failed one stays unread.
         """
         version = (self.current_version(name) or 0) + 1
-        obs = Observation(f"rows_{name}_{version}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        attempt = uuid.uuid4().hex[:12]
+        obs = Observation(f"rows_{name}_{version}_{attempt}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, f"v={version}"))
+        path = self.path(name, f"v={version}-{attempt}")
+        writer.parquet(path)
         rows = int(obs.get["rows"])
-        self._commit(name, version, rows)
+        self._commit(name, version, rows, path)
         return rows
 
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:
@@ -118,9 +122,9 @@ class TableStore:
         self.publish(name, self.spark.createDataFrame([], schema))
         return True
 
-    def _commit(self, name: str, version: int, rows: int) -> None:
+    def _commit(self, name: str, version: int, rows: int, path: str) -> None:
         entry = self.spark.createDataFrame(
-            [(name, version, rows, datetime.now(timezone.utc))], CATALOG_SCHEMA
+            [(name, version, rows, datetime.now(timezone.utc), path)], CATALOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.path("_catalog"))
-        self._load_versions()[name] = (version, rows)
+        self._load_versions()[name] = (version, rows, path)

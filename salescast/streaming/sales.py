@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescast.operators import marts
 from salescast.schemas import DAILY_SERIES_COLUMNS, LIQUOR_SALES_SCHEMA, SALES_COLUMNS
-from salescast.sources.store import read_if_exists
+from salescast.sources.commits import CommitLog, new_attempt
 from salescast.storage import join_path
 from salescast.streaming import sink
 from salescast.streaming.sources import sales_stream
@@ -50,11 +51,7 @@ class StreamingDailySeries:
         )
 
     def read(self) -> DataFrame:
-        rows = read_if_exists(self.spark, self.table)
-        if rows is None:
-            return self.spark.createDataFrame(
-                [], "ds date, county string, y double, bottles double, liters double, "
-                    "transactions bigint")
+        rows = sink.read_batches(self.spark, self.table, DAILY_TOTALS_SCHEMA)
         latest = rows.groupBy("ds", "county").agg(
             F.max_by(F.struct("y", "bottles", "liters", "transactions"), "batch").alias("t")
         )
@@ -93,9 +90,7 @@ class StreamingSalesDedup:
         )
 
     def read(self) -> DataFrame:
-        rows = read_if_exists(self.spark, self.table)
-        if rows is None:
-            return self.spark.createDataFrame([], LIQUOR_SALES_SCHEMA)
+        rows = sink.read_batches(self.spark, self.table, FIRST_ARRIVAL_SCHEMA)
         return (
             rows.groupBy(*SALES_COLUMNS)
             .agg(F.min("first").alias("first"))
@@ -103,6 +98,27 @@ class StreamingSalesDedup:
         )
 
 
+DAILY_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("ds", T.DateType()),
+        T.StructField("county", T.StringType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("bottles", T.DoubleType()),
+        T.StructField("liters", T.DoubleType()),
+        T.StructField("transactions", T.LongType()),
+    ]
+)
+FIRST_ARRIVAL_SCHEMA = T.StructType(
+    [f for f in LIQUOR_SALES_SCHEMA.fields if f.name in SALES_COLUMNS]
+    + [T.StructField("first", T.StructType([
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("source_file", T.StringType()),
+    ]))]
+)
+STORED_SALES_SCHEMA = T.StructType(
+    [f for f in LIQUOR_SALES_SCHEMA.fields] + [T.StructField("year", T.IntegerType())]
+)
+
 MART_NAMES = ["county_sales", "store_sales", "county_prices"]
 UNIFIED_COLUMNS = [
     "mart", "county", "store", "product", "category", "year", "month", "county_population",
@@ -114,11 +130,11 @@ class MartsOnArrival:
     """The three reporting marts, recomputed for the order years that arriving lines touch.
 
     Each micro-batch: (1) exact repeats of earlier lines are dropped by a stateful
-    deduplication over the 21 sales columns; (2) the batch's new distinct lines are stored in
-    their own folder, partitioned by order year, replacing that folder on a replay; (3) the
-    marts are recomputed from all stored lines of the touched years only (partition pruning)
-    and those year partitions of the marts are overwritten. A line that arrives a year late
-    recomputes its own year.
+    deduplication over the 21 sales columns; (2) the batch's new distinct lines are stored in a
+    new folder, sorted by order year, and committed; (3) the marts are recomputed from all
+    committed lines of the touched years only (partition pruning), written to a new folder per
+    mart and committed as the newest version of those years. A line that arrives a year late
+    recomputes its own year. Readers take, per mart and year, the newest committed version.
     """
 
     def __init__(self, spark: SparkSession, root: str, population: DataFrame):
@@ -131,35 +147,51 @@ class MartsOnArrival:
     def mart_path(self, name: str) -> str:
         return join_path(self.root, "marts", name)
 
+    def _stored_sales(self, years: list[int]) -> DataFrame:
+        """Committed lines of the given order years; the year filter is pushed to the scan."""
+        folders = sink.committed_folders(self.spark, self.sales)
+        stored = self.spark.read.schema(
+            T.StructType([*STORED_SALES_SCHEMA.fields, T.StructField("batch", T.LongType())])
+        ).parquet(*folders)
+        return stored.where(F.col("year").isin(years)).select(*LIQUOR_SALES_SCHEMA.fieldNames())
+
     def _recompute(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("year", F.year("ordered_on"))
-        batch.write.mode("overwrite").partitionBy("year").parquet(
-            join_path(self.sales, f"batch={batch_id}")
-        )
+        # Sorted by year within each file, so a read of some years skips the other row groups.
+        sink.write_batch(batch.sortWithinPartitions("year"), self.sales, batch_id)
         years = [r["year"] for r in batch.select("year").distinct().collect()]
         if not years:
             return
-        stored = self.spark.read.parquet(self.sales).where(F.col("year").isin(years))
-        stored = stored.drop("batch", "year")
+        stored = self._stored_sales(years)
         built = {
             "county_sales": marts.county_sales(stored, self.population),
             "store_sales": marts.store_sales(stored),
             "county_prices": marts.county_prices(stored),
         }
         for name, mart in built.items():
-            (
-                mart.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year")
-                .parquet(self.mart_path(name))
-            )
+            log = CommitLog(self.spark, self.mart_path(name))
+            attempt = new_attempt()
+            folder = log.attempt_folder(f"batch-{batch_id}", attempt)
+            mart.write.partitionBy("year").parquet(folder)
+            log.commit([str(y) for y in years], folder, attempt)
 
     def run(self, landing_folder: str):
         lines = sales_stream(self.spark, landing_folder).dropDuplicates(SALES_COLUMNS)
         return sink.run_available(lines, self.checkpoint, self._recompute)
 
     def read_mart(self, name: str) -> DataFrame | None:
-        return read_if_exists(self.spark, self.mart_path(name))
+        """The newest committed version of every year of mart ``name``."""
+        latest = CommitLog(self.spark, self.mart_path(name)).latest_folders()
+        if not latest:
+            return None
+        parts = [
+            self.spark.read.option("basePath", folder).parquet(join_path(folder, f"year={year}"))
+            for year, folder in sorted(latest.items())
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read(self) -> DataFrame:
         """All three marts in one long table (``mart`` names the source; unused keys NULL)."""

@@ -1,8 +1,10 @@
-"""An idempotent micro-batch sink and the helpers to run a stream to completion.
+"""An idempotent micro-batch sink and the helper to run a stream over what has arrived.
 
-Each micro-batch is written to its own folder ``<table>/batch=<id>`` in overwrite mode. When a
-query restarts, Structured Streaming replays the last uncommitted batch with the same id and
-the same input, so the replay replaces that folder instead of adding rows twice.
+Each micro-batch is written once into a new folder ``<table>/batch-<id>-<attempt>`` with its
+batch id as a column, and the folder is then committed to the table's commit log. When a query
+restarts, Structured Streaming replays the last unfinished batch with the same id and input; the
+replay commits a newer folder for that id, and readers take only the newest folder of each id,
+so a replayed batch never counts twice. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -10,23 +12,39 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from salescast.sources.store import read_if_exists
-from salescast.storage import join_path
+from salescast.sources.commits import CommitLog, new_attempt
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(join_path(table_path, f"batch={batch_id}"))
+def write_batch(df: DataFrame, table_path: str, batch_id: int,
+                partition_by: list[str] | None = None) -> str:
+    """Write one micro-batch and commit it; returns the folder written."""
+    log = CommitLog(df.sparkSession, table_path)
+    attempt = new_attempt()
+    folder = log.attempt_folder(f"batch-{batch_id}", attempt)
+    writer = df.withColumn("batch", F.lit(batch_id).cast("long")).write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    log.commit([str(batch_id)], folder, attempt)
+    return folder
+
+
+def committed_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """The newest committed folder of every batch id."""
+    return sorted(CommitLog(spark, table_path).latest_folders().values())
 
 
 def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    """All written batches with their ``batch`` number; empty when none was written."""
-    df = read_if_exists(spark, table_path)
-    if df is None:
-        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch", LongType())]))
-    return df
+    """All committed batches, with their ``batch`` number; empty when none was committed."""
+    full = StructType([*schema.fields, StructField("batch", LongType())])
+    folders = committed_folders(spark, table_path)
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*folders)
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
