@@ -1,0 +1 @@
+"""Column expressions: calendar parts, error metrics and feature transforms."""

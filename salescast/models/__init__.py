@@ -1,0 +1 @@
+"""County encoding, boosted-tree and seasonal forecasters, and model artifacts."""
