@@ -103,6 +103,17 @@ def seasonal_fit_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return seasonal.fit_status(split_rows(spark, base_dir))
 
 
+def seasonal_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted seasonal model of every county with supervised rows, or its failure."""
+    rows = split_rows(spark, base_dir)
+    counties = rows.select("county").distinct()
+    train = rows.where(F.col("split") == "train").select("county", "ds", "y")
+    fitted = seasonal.fit_coefficients(train)
+    never_trained = counties.join(fitted, "county", "left_anti").select(
+        "county", F.lit("failed").alias("status"), F.lit(0).cast("long").alias("train_rows"))
+    return fitted.unionByName(never_trained, allowMissingColumns=True)
+
+
 def seasonal_county_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-county seasonal forecasts of each county's validation dates."""
     rows = split_rows(spark, base_dir)

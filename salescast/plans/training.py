@@ -56,14 +56,15 @@ class TrainingJob:
                            F.col("prediction").alias("predicted")), model
 
     def _seasonal_pairs(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Pairs of actual ``y`` and the fitted mean on train dates and forecast dates."""
         train = rows.where(F.col("split") == "train")
+        coefficients = reliable_checkpoint(seasonal.fit_coefficients(train))
         grid = train.select("county", "ds").unionByName(split.forecast_grid(rows))
-        fits = seasonal.seasonal_forecasts(train.select("county", "ds", "y"), grid)
-        ok = fits.where(F.col("status") == "ok").select("county", "ds", "prediction")
-        pairs = rows.join(ok, ["county", "ds"]).select(
+        fitted = seasonal.predict_from_coefficients(coefficients, grid)
+        pairs = rows.join(fitted, ["county", "ds"]).select(
             "split", F.col("y").alias("actual"), F.col("prediction").alias("predicted")
         )
-        return pairs, fits
+        return pairs, coefficients
 
     def run(self, warehouse_path: str, s: TrainingSettings = TrainingSettings()) -> DataFrame:
         table = self.supervised(warehouse_path, s)

@@ -1,4 +1,4 @@
-"""Loads, audited appends and exports against reference SQL and their restart rules."""
+"""Loads, audited appends and exports against cross-check SQL and their restart rules."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_crosscheck_sql(spark, name, scale):
     query, sql = CASES[name]
     base = data_dir(scale)
     assert_same_rows(query(spark, base), duckdb_rows(sql, base))

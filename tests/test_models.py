@@ -1,4 +1,4 @@
-"""Forecasters on a planted signal, model round trips, and encoding against reference SQL."""
+"""Forecasters on a planted signal, model round trips, and encoding against cross-check SQL."""
 
 from __future__ import annotations
 
@@ -90,7 +90,7 @@ def test_one_hot_encodes_unseen_county_as_zeros(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_encoding_matches_reference_sql(spark, scale):
+def test_encoding_matches_crosscheck_sql(spark, scale):
     base = data_dir(scale)
     assert_same_rows(modeling.county_one_hot(spark, base),
                      duckdb_rows(encoding.COUNTY_ONE_HOT_SQL, base))
@@ -99,7 +99,22 @@ def test_encoding_matches_reference_sql(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001"])
-def test_seasonal_fit_status_matches_reference_sql(spark, scale):
+def test_seasonal_fit_status_matches_crosscheck_sql(spark, scale):
     base = data_dir(scale)
     assert_same_rows(modeling.seasonal_fit_status(spark, base),
                      duckdb_rows(split.SEASONAL_FIT_STATUS_SQL, base))
+
+
+def test_seasonal_coefficients_forecast_like_the_single_machine_fit(spark):
+    series = planted_series(spark)
+    cutoff = date(2023, 6, 30)
+    train = series.where(F.col("ds") <= F.lit(cutoff)).select("county", "ds", "y")
+    grid = series.where(F.col("ds") > F.lit(cutoff)).select("county", "ds")
+    coefficients = seasonal.fit_coefficients(train).cache()
+    status = {r.county: (r.status, r.train_rows) for r in coefficients.collect()}
+    assert status["TINY"] == ("failed", 1) and status["NORTH"][0] == "ok"
+    got = seasonal.predict_from_coefficients(coefficients, grid).where(
+        F.col("county") == "NORTH").orderBy("ds").toPandas()
+    north = train.where(F.col("county") == "NORTH").toPandas()
+    expected = seasonal.fit_and_forecast(north, got["ds"])
+    assert abs(got["prediction"].to_numpy() - expected).max() < 1e-6

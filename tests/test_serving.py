@@ -1,4 +1,4 @@
-"""Request features and checks against reference SQL; scoring answers every request once."""
+"""Request features and checks against cross-check SQL; scoring answers every request once."""
 
 from __future__ import annotations
 
@@ -11,14 +11,14 @@ from salescast.plans import serving
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_request_features_match_reference_sql(spark, scale):
+def test_request_features_match_crosscheck_sql(spark, scale):
     base = data_dir(scale)
     assert_same_rows(serving.request_features(spark, base),
                      duckdb_rows(req.REQUEST_FEATURES_SQL, base))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_request_validation_matches_reference_sql(spark, scale):
+def test_request_validation_matches_crosscheck_sql(spark, scale):
     base = data_dir(scale)
     assert_same_rows(serving.request_validation(spark, base),
                      duckdb_rows(req.REQUEST_VALIDATION_SQL, base))

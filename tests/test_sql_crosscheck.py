@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each query against its cross-check SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -60,14 +60,14 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_crosscheck_sql(spark, name, scale):
     query, sql = CASES[name]
     base = data_dir(scale)
     assert_same_rows(query(spark, base), duckdb_rows(sql, base))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_evaluation_report_matches_reference_sql_and_reruns_replace(spark, scale, scratch_dir):
+def test_evaluation_report_matches_crosscheck_sql_and_reruns_replace(spark, scale, scratch_dir):
     from salescast.plans import reports
 
     base = data_dir(scale)
