@@ -73,8 +73,10 @@ class MartRefresh:
     def _load_base(self, sales: DataFrame, population: DataFrame) -> None:
         require_columns(sales, SALES_COLUMNS, "sales")
         require_columns(population, POPULATION_COLUMNS, "population estimates")
-        self.store.publish("sales", sales.select(*SALES_COLUMNS).distinct())
-        self.store.publish("population", population.select(*POPULATION_COLUMNS).distinct())
+        self.store.publish_all({
+            "sales": sales.select(*SALES_COLUMNS).distinct(),
+            "population": population.select(*POPULATION_COLUMNS).distinct(),
+        })
 
     def _record_load(self, listing: DataFrame, rows: int) -> None:
         loaded = listing.select(
@@ -95,8 +97,7 @@ class MartRefresh:
                 self._load_base(sales, population)
             base_sales = self.store.read("sales")
             base_pop = self.store.read("population")
-            for name, mart in build_marts(base_sales, base_pop).items():
-                written[name] = self.store.publish(name, mart)
+            written.update(self.store.publish_all(build_marts(base_sales, base_pop)))
             self.manifest(seed_manifest)
             self._record_load(listing, self.store.current_rows("sales"))
         return self.spark.createDataFrame(

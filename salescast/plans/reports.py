@@ -16,7 +16,7 @@ from salescast.operators import series
 from salescast.operators.sizing import broadcast_if_small
 from salescast.sources.commits import CommitLog, new_attempt
 from salescast.sources.tables import read_table
-from salescast.storage import join_path, new_run_folder, reliable_checkpoint
+from salescast.storage import join_path, new_run_folder
 
 REPORT_COLUMNS = ["run_id", "model_type", "horizon", "split", "metric", "value"]
 REPORT_SCHEMA = "run_id bigint, model_type string, horizon int, split string, metric string, " \
@@ -35,9 +35,9 @@ def write_report(report: DataFrame, path: str) -> None:
     log = CommitLog(report.sparkSession, path)
     attempt = new_attempt()
     folder = log.attempt_folder("evaluation", attempt)
-    stored = reliable_checkpoint(report.withColumn("evaluation", F.lit(attempt)))
-    stored.write.parquet(folder)
-    runs = [str(r["run_id"]) for r in stored.select("run_id").distinct().collect()]
+    report.withColumn("evaluation", F.lit(attempt)).write.parquet(folder)
+    written = report.sparkSession.read.parquet(folder)
+    runs = [str(r["run_id"]) for r in written.select("run_id").distinct().collect()]
     log.commit(runs, folder, attempt)
 
 

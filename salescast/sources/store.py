@@ -97,12 +97,19 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(current[2])
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version of ``name`` and make it current; return its rows.
+    def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write several tables and make them current together, with one catalog entry.
 
-        The row count is observed during the write itself, not by a second pass. A rerun after
-        a failure writes the same next version into a new folder; the failed one stays unread.
+        Readers switch to all new versions at once (a consistent set of marts, say); if any
+        write fails, none of the new versions becomes current.
         """
+        written = {name: self._write(name, df) for name, df in tables.items()}
+        self._commit_many([(name, *info) for name, info in written.items()])
+        return {name: info[1] for name, info in written.items()}
+
+    def _write(self, name: str, df: DataFrame,
+               partition_by: list[str] | None = None) -> tuple[int, int, str]:
+        """Write the next version of ``name`` into a new folder: ``(version, rows, path)``."""
         version = (self.current_version(name) or 0) + 1
         attempt = uuid.uuid4().hex[:12]
         obs = Observation(f"rows_{name}_{version}_{attempt}")
@@ -111,8 +118,16 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         path = self.path(name, f"v={version}-{attempt}")
         writer.parquet(path)
-        rows = int(obs.get["rows"])
-        self._commit(name, version, rows, path)
+        return version, int(obs.get["rows"]), path
+
+    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next version of ``name`` and make it current; return its rows.
+
+        The row count is observed during the write itself, not by a second pass. A rerun after
+        a failure writes the same next version into a new folder; the failed one stays unread.
+        """
+        version, rows, path = self._write(name, df, partition_by)
+        self._commit_many([(name, version, rows, path)])
         return rows
 
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:
@@ -122,9 +137,11 @@ class TableStore:
         self.publish(name, self.spark.createDataFrame([], schema))
         return True
 
-    def _commit(self, name: str, version: int, rows: int, path: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(name, version, rows, datetime.now(timezone.utc), path)], CATALOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.path("_catalog"))
-        self._load_versions()[name] = (version, rows, path)
+    def _commit_many(self, entries: list[tuple[str, int, int, str]]) -> None:
+        now = datetime.now(timezone.utc)
+        rows = [(name, version, count, now, path) for name, version, count, path in entries]
+        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(self.path("_catalog"))
+        versions = self._load_versions()
+        for name, version, count, path in entries:
+            versions[name] = (version, count, path)
