@@ -71,12 +71,15 @@ _SPLIT_ROWS = """
 , split_rows AS (
   SELECT sup.*, CASE WHEN ds <= cutoff THEN 'train' ELSE 'validation' END AS split FROM sup, c
 ),
-vocab AS (SELECT DISTINCT county AS v FROM split_rows WHERE split = 'train'),
+vocab AS (
+  SELECT list(DISTINCT county ORDER BY county) AS names
+  FROM split_rows WHERE split = 'train'
+),
 enc AS (
   SELECT r.county, r.ds, r.split,
-         list(CAST(r.county = vocab.v AS INTEGER) ORDER BY vocab.v) AS indicators
-  FROM split_rows r CROSS JOIN vocab
-  GROUP BY r.county, r.ds, r.split
+         list_transform((SELECT names FROM vocab),
+                        lambda v: CAST(r.county = v AS INTEGER)) AS indicators
+  FROM split_rows r
 )
 """
 

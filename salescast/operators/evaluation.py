@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.metrics import error_metrics, metric_sql, present
+from salescast.operators.sizing import broadcast_if_small
 
 OVERFITTING_THRESHOLD = 0.1
 REPORT_METRICS = ["rmse", "mae", "r2", "mape", "smape", "explained_variance"]
@@ -83,7 +84,7 @@ def evaluation_report(metrics: DataFrame, gaps: DataFrame, runs: DataFrame) -> D
     )
     return (
         long.unionByName(gap_rows)
-        .join(F.broadcast(runs), "run_id")
+        .join(broadcast_if_small(runs), "run_id")
         .select("run_id", "model_type", "horizon", "split", "metric",
                 F.col("value").cast("double"))
     )

@@ -47,11 +47,13 @@ def approx_validation_cutoff(
 def time_split(table: DataFrame, cutoff: DataFrame) -> DataFrame:
     """Label each row ``train`` (ds <= cutoff) or ``validation`` (ds > cutoff).
 
-    ``cutoff`` has exactly one row, so broadcasting it is safe at any scale.
+    ``cutoff`` is the one-row result of ``validation_cutoff``; it is used as a scalar subquery,
+    computed once and compared with every row, with no join.
     """
-    return table.crossJoin(F.broadcast(cutoff.select("cutoff"))).withColumn(
-        "split", F.when(F.col("ds") <= F.col("cutoff"), "train").otherwise("validation")
-    ).drop("cutoff")
+    cut = cutoff.select("cutoff").scalar()
+    return table.withColumn(
+        "split", F.when(F.col("ds") <= cut, "train").otherwise("validation")
+    )
 
 
 def purged_time_split(table: DataFrame, cutoff: DataFrame) -> DataFrame:
@@ -59,9 +61,9 @@ def purged_time_split(table: DataFrame, cutoff: DataFrame) -> DataFrame:
 
     ``table`` needs ``target_ds``. Training then never sees validation-period values.
     """
-    split = time_split(table, cutoff).crossJoin(F.broadcast(cutoff.select("cutoff")))
-    keep = (F.col("split") == "validation") | (F.col("target_ds") <= F.col("cutoff"))
-    return split.where(keep).drop("cutoff")
+    cut = cutoff.select("cutoff").scalar()
+    split = time_split(table, cutoff)
+    return split.where((F.col("split") == "validation") | (F.col("target_ds") <= cut))
 
 
 def split_summary(split: DataFrame) -> DataFrame:
