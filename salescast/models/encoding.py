@@ -69,7 +69,7 @@ def assembler(feature_cols: list[str] = DESIGN_FEATURES) -> VectorAssembler:
 
 _SPLIT_ROWS = """
 , split_rows AS (
-  SELECT sup.*, CASE WHEN ds <= cutoff THEN 'train' ELSE 'validation' END AS split FROM sup, c
+  SELECT sup.*, CASE WHEN ds <= (SELECT cutoff FROM c) THEN 'train' ELSE 'validation' END AS split FROM sup
 ),
 vocab AS (
   SELECT list(DISTINCT county ORDER BY county) AS names

@@ -45,7 +45,7 @@ def approx_validation_cutoff(
 
 
 def time_split(table: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Label each row ``train`` (ds <= cutoff) or ``validation`` (ds > cutoff).
+    """Label each row ``train`` (ds <= (SELECT cutoff FROM c)) or ``validation`` (ds > (SELECT cutoff FROM c)).
 
     ``cutoff`` is the one-row result of ``validation_cutoff``; it is used as a scalar subquery,
     computed once and compared with every row, with no join.
@@ -100,37 +100,37 @@ CUTOFF_CTE = """
 VALIDATION_CUTOFF_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + "SELECT cutoff, rows FROM c"
 
 TIME_SPLIT_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
-SELECT county, ds, CASE WHEN ds <= cutoff THEN 'train' ELSE 'validation' END AS split, target_y
-FROM sup, c
+SELECT county, ds, CASE WHEN ds <= (SELECT cutoff FROM c) THEN 'train' ELSE 'validation' END AS split, target_y
+FROM sup
 """
 
 PURGED_TIME_SPLIT_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
 SELECT county, ds, target_ds,
-       CASE WHEN ds <= cutoff THEN 'train' ELSE 'validation' END AS split, target_y
-FROM sup, c
-WHERE ds > cutoff OR target_ds <= cutoff
+       CASE WHEN ds <= (SELECT cutoff FROM c) THEN 'train' ELSE 'validation' END AS split, target_y
+FROM sup
+WHERE ds > (SELECT cutoff FROM c) OR target_ds <= (SELECT cutoff FROM c)
 """
 
 SPLIT_SUMMARY_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
-SELECT CASE WHEN ds <= cutoff THEN 'train' ELSE 'validation' END AS split,
+SELECT CASE WHEN ds <= (SELECT cutoff FROM c) THEN 'train' ELSE 'validation' END AS split,
        COUNT(*) AS rows, MIN(ds) AS first_ds, MAX(ds) AS last_ds,
        AVG(target_y) AS target_mean, STDDEV_SAMP(target_y) AS target_std
-FROM sup, c
+FROM sup
 GROUP BY 1
 """
 
 FORECAST_GRID_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
-SELECT DISTINCT county, ds FROM sup, c
-WHERE ds > cutoff AND county IN (SELECT county FROM sup, c WHERE ds <= cutoff)
+SELECT DISTINCT county, ds FROM sup
+WHERE ds > (SELECT cutoff FROM c) AND county IN (SELECT county FROM sup WHERE ds <= (SELECT cutoff FROM c))
 """
 
 SEASONAL_FIT_STATUS_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
-SELECT county, COUNT(*) FILTER (WHERE ds <= cutoff) AS train_rows,
-       CASE WHEN COUNT(*) FILTER (WHERE ds <= cutoff) >= 2 THEN 'ok' ELSE 'failed' END AS status
-FROM sup, c
+SELECT county, COUNT(*) FILTER (WHERE ds <= (SELECT cutoff FROM c)) AS train_rows,
+       CASE WHEN COUNT(*) FILTER (WHERE ds <= (SELECT cutoff FROM c)) >= 2 THEN 'ok' ELSE 'failed' END AS status
+FROM sup
 GROUP BY county
 """
 
 VALIDATION_ROWS_SQL = SUPERVISED_ROWS_CTES + CUTOFF_CTE + """
-SELECT sup.* EXCLUDE (target_ds) FROM sup, c WHERE ds > cutoff
+SELECT sup.* EXCLUDE (target_ds) FROM sup WHERE ds > (SELECT cutoff FROM c)
 """
