@@ -115,11 +115,13 @@ FIRST_ARRIVAL_SCHEMA = T.StructType(
         T.StructField("source_file", T.StringType()),
     ]))]
 )
-STORED_SALES_SCHEMA = T.StructType(
-    [f for f in LIQUOR_SALES_SCHEMA.fields] + [T.StructField("year", T.IntegerType())]
-)
 
 MART_NAMES = ["county_sales", "store_sales", "county_prices"]
+
+
+def _year_dir(year: str) -> str:
+    """Folder of one ``partitionBy("year")`` value; a NULL year has Spark's default name."""
+    return "year=__HIVE_DEFAULT_PARTITION__" if year == "None" else f"year={year}"
 UNIFIED_COLUMNS = [
     "mart", "county", "store", "product", "category", "year", "month", "county_population",
     "value",
@@ -131,7 +133,7 @@ class MartsOnArrival:
 
     Each micro-batch: (1) exact repeats of earlier lines are dropped by a stateful
     deduplication over the 21 sales columns; (2) the batch's new distinct lines are stored in a
-    new folder, sorted by order year, and committed; (3) the marts are recomputed from all
+    new folder, split by order year, with one commit row per year; (3) the marts are recomputed from all
     committed lines of the touched years only (partition pruning), written to a new folder per
     mart and committed as the newest version of those years. A line that arrives a year late
     recomputes its own year. Readers take, per mart and year, the newest committed version.
@@ -147,19 +149,34 @@ class MartsOnArrival:
     def mart_path(self, name: str) -> str:
         return join_path(self.root, "marts", name)
 
-    def _stored_sales(self, years: list[int]) -> DataFrame:
-        """Committed lines of the given order years; the year filter is pushed to the scan."""
-        folders = sink.committed_folders(self.spark, self.sales)
-        stored = self.spark.read.schema(
-            T.StructType([*STORED_SALES_SCHEMA.fields, T.StructField("batch", T.LongType())])
-        ).parquet(*folders)
-        return stored.where(F.col("year").isin(years)).select(*LIQUOR_SALES_SCHEMA.fieldNames())
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> list:
+        """Store a batch's new lines by order year; commit one log row per (batch, year)."""
+        batch = batch.withColumn("year", F.year("ordered_on")).persist()
+        years = [r["year"] for r in batch.select("year").distinct().collect()]
+        log = CommitLog(self.spark, self.sales)
+        attempt = new_attempt()
+        folder = log.attempt_folder(f"batch-{batch_id}", attempt)
+        batch.write.partitionBy("year").parquet(folder)
+        log.commit([f"{batch_id}:{y}" for y in years], folder, attempt)
+        batch.unpersist()
+        return years
+
+    def _stored_sales(self, years: list) -> DataFrame:
+        """Committed lines of the given order years.
+
+        The commit log says which batch folders hold which years, so only the year folders
+        asked for are read, however many batches have been stored.
+        """
+        wanted = {str(y) for y in years}
+        paths = [
+            join_path(folder, _year_dir(key.split(":", 1)[1]))
+            for key, folder in CommitLog(self.spark, self.sales).latest_folders().items()
+            if key.split(":", 1)[1] in wanted
+        ]
+        return self.spark.read.schema(LIQUOR_SALES_SCHEMA).parquet(*paths)
 
     def _recompute(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("year", F.year("ordered_on"))
-        # Sorted by year within each file, so a read of some years skips the other row groups.
-        sink.write_batch(batch.sortWithinPartitions("year"), self.sales, batch_id)
-        years = [r["year"] for r in batch.select("year").distinct().collect()]
+        years = self._store_batch(batch, batch_id)
         if not years:
             return
         stored = self._stored_sales(years)
@@ -185,7 +202,8 @@ class MartsOnArrival:
         if not latest:
             return None
         parts = [
-            self.spark.read.option("basePath", folder).parquet(join_path(folder, f"year={year}"))
+            self.spark.read.parquet(join_path(folder, _year_dir(year)))
+            .withColumn("year", F.lit(None if year == "None" else int(year)).cast("int"))
             for year, folder in sorted(latest.items())
         ]
         out = parts[0]
