@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from salescast.functions.calendar import calendar_columns
 from salescast.schemas import (
-    DAILY_SERIES_COLUMNS,
     DEFAULT_HORIZON,
     LAGS,
     ROLLING_WINDOWS,
