@@ -50,6 +50,17 @@ class StreamingDailySeries:
             output_mode="update",
         )
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The newest totals of every county-day, with the batch that wrote them."""
+        cols = ["y", "bottles", "liters", "transactions", "batch"]
+        return rows.groupBy("ds", "county").agg(
+            F.max_by(F.struct(*cols), "batch").alias("t")
+        ).select("ds", "county", *[F.col(f"t.{c}").alias(c) for c in cols])
+
+    def compact(self):
+        """Snapshot the newest totals so later reads skip the batches before it."""
+        return sink.compact(self.spark, self.table, DAILY_TOTALS_SCHEMA, self._latest)
+
     def read(self) -> DataFrame:
         rows = sink.read_batches(self.spark, self.table, DAILY_TOTALS_SCHEMA)
         latest = rows.groupBy("ds", "county").agg(
@@ -89,6 +100,13 @@ class StreamingSalesDedup:
             output_mode="update",
         )
 
+    def compact(self):
+        """Snapshot the earliest arrival of every line so later reads skip older batches."""
+        def earliest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*SALES_COLUMNS).agg(
+                F.min("first").alias("first"), F.max("batch").alias("batch"))
+        return sink.compact(self.spark, self.table, FIRST_ARRIVAL_SCHEMA, earliest)
+
     def read(self) -> DataFrame:
         rows = sink.read_batches(self.spark, self.table, FIRST_ARRIVAL_SCHEMA)
         return (

@@ -33,9 +33,19 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int,
     return folder
 
 
+SNAPSHOT = "snapshot:"
+
+
 def committed_folders(spark: SparkSession, table_path: str) -> list[str]:
-    """The newest committed folder of every batch id."""
-    return sorted(CommitLog(spark, table_path).latest_folders().values())
+    """Folders that make up the table: the newest snapshot, then every later batch.
+
+    Without a snapshot, the newest committed folder of every batch id.
+    """
+    latest = CommitLog(spark, table_path).latest_folders()
+    snapshots = {int(k[len(SNAPSHOT):]): f for k, f in latest.items() if k.startswith(SNAPSHOT)}
+    through = max(snapshots) if snapshots else -1
+    batches = [f for k, f in latest.items() if not k.startswith(SNAPSHOT) and int(k) > through]
+    return ([snapshots[through]] if snapshots else []) + sorted(batches)
 
 
 def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
@@ -47,6 +57,27 @@ def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> Da
     return spark.read.schema(full).parquet(*folders)
 
 
+def compact(spark: SparkSession, table_path: str, schema: StructType,
+            reduce: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
+    """Write the table as read now into one snapshot folder and commit it.
+
+    ``reduce`` may shrink the rows first (keep the newest row of each key, say) and must keep
+    the ``batch`` column. Later readers read the snapshot and only the batches after it, so
+    the cost of a read stops growing with the number of micro-batches. Run it between runs of
+    the stream. Returns the last batch id the snapshot covers, or None when there is nothing.
+    """
+    rows = read_batches(spark, table_path, schema)
+    through = rows.agg(F.max("batch")).first()[0]
+    if through is None:
+        return None
+    log = CommitLog(spark, table_path)
+    attempt = new_attempt()
+    folder = log.attempt_folder(f"snapshot-{through}", attempt)
+    (reduce(rows) if reduce else rows).write.parquet(folder)
+    log.commit([f"{SNAPSHOT}{through}"], folder, attempt)
+    return through
+
+
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
                   output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     """Process everything available now through ``handle(batch, id)`` and stop.

@@ -44,3 +44,22 @@ def test_daily_series_survives_a_stop_inside_a_batch(spark, scratch_dir, monkeyp
     assert_same_rows(job.read(), duckdb_rows(series.DAILY_COUNTY_SERIES_SQL, base))
     written = [d for d in os.listdir(job.table) if d.startswith("batch-")]
     assert len(written) == 3  # first batch, the stopped attempt, the replay
+
+
+def test_compaction_keeps_results_and_reads_fewer_folders(spark, scratch_dir):
+    base = data_dir("odd")
+    sales = read_table(spark, base, "liquor_sales")
+    landing = os.path.join(scratch_dir, "landing")
+    bounds = sales.agg(F.percentile_approx("received_at", [0.3, 0.6])).first()[0]
+    job = StreamingDailySeries(spark, os.path.join(scratch_dir, "state"))
+    slices = [F.col("received_at") < F.lit(bounds[0]),
+              (F.col("received_at") >= F.lit(bounds[0])) & (F.col("received_at") < F.lit(bounds[1])),
+              F.col("received_at") >= F.lit(bounds[1])]
+    for i, cond in enumerate(slices):
+        sales.where(cond).write.mode("append").parquet(landing)
+        job.run(landing)
+        if i == 1:
+            assert job.compact() is not None
+            assert len(sink.committed_folders(spark, job.table)) == 1
+    assert len(sink.committed_folders(spark, job.table)) == 2  # the snapshot and one batch
+    assert_same_rows(job.read(), duckdb_rows(series.DAILY_COUNTY_SERIES_SQL, base))
