@@ -141,6 +141,33 @@ def population_fanout(population: DataFrame) -> DataFrame:
     )
 
 
+def county_sales_per_capita(sales: DataFrame, population: DataFrame) -> DataFrame:
+    """Sales dollars per resident for every county FIPS code and order year.
+
+    Dollars are summed by FIPS code (county names vary in spelling) and year before the join,
+    so the join sees one row per county-year. Only current annual estimates count, exact repeats
+    once; a county-year with several distinct current estimates gets one row for each, and one
+    without an estimate keeps NULL population and per-capita values.
+    """
+    totals = (
+        sales.where(F.col("county_fips_code").isNotNull())
+        .groupBy("county_fips_code", F.year("ordered_on").alias("year"))
+        .agg(F.sum("sales_dollars").alias("total_sales"))
+    )
+    pop = broadcast_if_small(county_population_rows(population, current_only=True))
+    joined = totals.join(
+        pop,
+        (totals["county_fips_code"] == pop["county_fips_code"])
+        & (totals["year"] == pop["estimate_year"]),
+        "left",
+    )
+    return joined.select(
+        totals["county_fips_code"], "year", "total_sales",
+        F.col("estimate").alias("population"),
+        F.try_divide(F.col("total_sales"), F.col("estimate")).alias("sales_per_capita"),
+    )
+
+
 def ordered_mart(mart: DataFrame, kind: str) -> DataFrame:
     """Sort a mart for presentation, NULLs placed as a relational database places them.
 
@@ -220,3 +247,18 @@ WHERE geography_type = 'County'
 GROUP BY 1, 2
 HAVING COUNT(*) > 1
 """
+
+COUNTY_SALES_PER_CAPITA_SQL = """
+WITH t AS (
+  SELECT county_fips_code, CAST(year(ordered_on) AS INTEGER) AS year,
+         SUM(sales_dollars) AS total_sales
+  FROM liquor_sales WHERE county_fips_code IS NOT NULL GROUP BY 1, 2
+),
+p AS (
+  SELECT DISTINCT * FROM population_estimates
+  WHERE geography_type = 'County' AND is_current_annual_est
+)
+SELECT t.county_fips_code, t.year, t.total_sales, p.estimate AS population,
+       CASE WHEN p.estimate <> 0 THEN t.total_sales / p.estimate END AS sales_per_capita
+FROM t LEFT JOIN p ON t.county_fips_code = p.county_fips_code AND t.year = p.estimate_year
+"""

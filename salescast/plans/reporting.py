@@ -104,3 +104,8 @@ def store_name_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def county_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """County spellings that differ only in case or spaces, and their line counts."""
     return quality.county_name_variants(_sales(spark, base_dir))
+
+
+def county_sales_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales dollars per resident by county FIPS code and year, from current estimates."""
+    return marts.county_sales_per_capita(_sales(spark, base_dir), _population(spark, base_dir))

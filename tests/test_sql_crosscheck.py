@@ -26,6 +26,8 @@ CASES = {
     "late_sales_by_year": (reporting.late_sales_by_year, quality.LATE_SALES_BY_YEAR_SQL),
     "store_name_changes": (reporting.store_name_changes, quality.STORE_NAME_CHANGES_SQL),
     "county_name_variants": (reporting.county_name_variants, quality.COUNTY_NAME_VARIANTS_SQL),
+    "county_sales_per_capita": (
+        reporting.county_sales_per_capita, marts.COUNTY_SALES_PER_CAPITA_SQL),
     "daily_county_series": (forecasting.daily_county_series, series.DAILY_COUNTY_SERIES_SQL),
     "warehouse_daily_series": (
         forecasting.warehouse_daily_series, series.WAREHOUSE_DAILY_SERIES_SQL),
