@@ -13,6 +13,7 @@ One writer per table at a time is assumed, as with a scheduled job.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -101,9 +102,13 @@ class TableStore:
         """Write several tables and make them current together, with one catalog entry.
 
         Readers switch to all new versions at once (a consistent set of marts, say); if any
-        write fails, none of the new versions becomes current.
+        write fails, none of the new versions becomes current. The writes are independent
+        Spark jobs into separate folders, so they are submitted together and share the cluster.
         """
-        written = {name: self._write(name, df) for name, df in tables.items()}
+        self._load_versions()
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self._write, name, df) for name, df in tables.items()}
+            written = {name: f.result() for name, f in futures.items()}
         self._commit_many([(name, *info) for name, info in written.items()])
         return {name: info[1] for name, info in written.items()}
 
