@@ -35,3 +35,19 @@ def test_table_store_keeps_old_versions_and_reads_the_newest(spark, scratch_dir)
     assert fresh.current_version("t") == 3 and fresh.current_rows("t") == 1
     assert [r.x for r in fresh.read("t").collect()] == [3]
     assert len([d for d in os.listdir(os.path.join(scratch_dir, "t")) if d.startswith("v=")]) == 3
+
+
+def test_a_failed_group_publish_switches_no_table(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.publish_all({"a": spark.createDataFrame([(1,)], "x int"),
+                       "b": spark.createDataFrame([(1,)], "x int")})
+    # A made-up failure: every row of table b raises an error while it is written.
+    bad = spark.createDataFrame([(1,)], "x int").selectExpr(
+        "CAST(raise_error('made-up failure') AS INT) AS x")
+    try:
+        store.publish_all({"a": spark.createDataFrame([(2,)], "x int"), "b": bad})
+    except Exception:
+        pass
+    fresh = TableStore(spark, scratch_dir)
+    assert fresh.versions() == {"a": 1, "b": 1}
+    assert [r.x for r in fresh.read("a").collect()] == [1]
