@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     ArrayType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from salescast.llm.rows import read, with_results
+from salescast.llm.rows import merged_spans, read, with_results
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -92,17 +92,6 @@ def searches_for(items: list[tuple[str | None, str | None]], window: int) -> lis
     return [PatternSearch(length, patterns) for length, patterns in by_length.items()]
 
 
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Spans sorted, with those that overlap or touch joined."""
-    out: list[list[int]] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], end)
-        else:
-            out.append([start, end])
-    return [tuple(x) for x in out]
-
-
 def item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
     """Benchmark items in blocks of bounded size, read one partition at a time."""
     block, size = [], 0
@@ -146,7 +135,7 @@ def find_benchmark_text(
                     words = words_of(text)
                     found = [hit for s in searches for hit in s.occurrences(words)]
                     counts.append(len(words))
-                    spans.append(merged([(a, b) for a, b, _ in found]))
+                    spans.append(merged_spans([(a, b) for a, b, _ in found]))
                     items.append(sorted(set().union(*(names for _, _, names in found))))
                 return [counts, spans, items]
 

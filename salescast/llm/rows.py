@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from salescast.sources.tables import table_path
+from salescast.storage import new_run_folder
 
 # Executors need not have this package installed: functions of these modules travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -97,3 +98,25 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table in the shared folder, and read back.
+
+    Like a checkpoint it cuts the lineage, so later stages survive lost executors without
+    computing it again; as Parquet it takes a fraction of the space.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def merged_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans sorted, with those that overlap or touch joined."""
+    out: list[list[int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return [tuple(x) for x in out]
