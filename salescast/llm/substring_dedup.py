@@ -45,8 +45,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEPTH = 100
 ANCHOR = 24
-# Different texts around one anchor from which on they are compared window by window.
-CROWDED = 2000
+# Different texts around one anchor from which on they are compared window by window. One task
+# holds the texts of an anchor up to there: about 10 MB.
+CROWDED = 50_000
 LAST_ID = (1 << 63) - 1
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
