@@ -25,6 +25,15 @@ class SparseRows(NamedTuple):
         return squash(sums[self.starts[1:]] - sums[self.starts[:-1]] + bias)
 
 
+def joined(parts: list[SparseRows]) -> SparseRows:
+    """The rows of all parts, one part after another."""
+    shifts = np.cumsum([0, *(part.starts[-1] for part in parts)])
+    starts = [part.starts[:-1] + shift for part, shift in zip(parts, shifts)]
+    return SparseRows(
+        np.concatenate([*starts, shifts[-1:]]), np.concatenate([part.features for part in parts]),
+        np.concatenate([part.values for part in parts]))
+
+
 def squash(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

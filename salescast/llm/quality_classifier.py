@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.classifying import Classifier, in_fold, score_texts, train_on_labels
-from salescast.llm.linear_model import SparseRows, train
-from salescast.llm.rows import joined_bytes, read
+from salescast.llm.linear_model import SparseRows, joined, train
+from salescast.llm.rows import block_ends, joined_bytes, read
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -88,7 +88,11 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[bytes], labels: np.ndarray) -> Classifier:
-    rows = word_features(pa.array(texts, pa.binary()))
+    array, parts, start = pa.array(texts, pa.binary()), [], 0
+    for end in block_ends(array):
+        parts.append(word_features(array.slice(start, end - start)))
+        start = end
+    rows = joined(parts)
     return Classifier(*train(rows, labels, (1 << FEATURE_BITS) + 2, rate=1.0, l1=0.01, l2=0.1))
 
 
