@@ -8,11 +8,12 @@ the sales side is never shuffled for the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.operators.sizing import broadcast_if_small
 from salescast.schemas import LIQUOR_SALES_COLUMNS, POPULATION_COLUMNS
+from salescast.storage import reliable_checkpoint
 
 
 def county_population_rows(population: DataFrame, current_only: bool = False) -> DataFrame:
@@ -183,6 +184,23 @@ def ordered_mart(mart: DataFrame, kind: str) -> DataFrame:
     return mart.orderBy(*orders[kind])
 
 
+def numbered(ordered: DataFrame) -> DataFrame:
+    """Add ``position``, from 1, to a sorted DataFrame.
+
+    Each sorted partition numbers its own rows; only the partitions' row counts are summed in one
+    place, so no task sees all rows.
+    """
+    row, part = F.monotonically_increasing_id(), F.spark_partition_id()
+    placed = reliable_checkpoint(ordered.select("*", row.alias("_row"), part.alias("_part")))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    offsets = parts.select(
+        "_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return placed.join(offsets, "_part").select(
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("position"),
+        *ordered.columns)
+
+
 # Cross-check SQL for the marts, over views named after the input tables.
 COUNTY_SALES_MART_SQL = """
 SELECT s.county_name AS county, s.im_desc AS product, SUM(s.sales_dollars) AS total_sales,

@@ -5,10 +5,11 @@ columns come from the county's latest complete daily-series row on or before tha
 
 The "latest row on or before" lookup is an as-of join. It is made an exact equi-join on
 ``(county, day)``: each complete history row is expanded to the calendar days it is the latest
-row for, up to the county's last complete day, and each request date is clamped to that last
-day. The expanded table has at most one row per county and calendar day, and because requests
-are partitioned by county *and* day, a county that receives a large share of all requests is
-still spread over many tasks.
+row for, up to the county's last complete day. The expanded table has at most one row per county
+and calendar day, and because requests are partitioned by county *and* day, a county that receives
+a large share of all requests is still spread over many tasks. Requests for that last day or later,
+which live traffic nearly always makes, all need one row per county; it lies in the small table of
+counties, and they skip the join by day.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def history_by_day(hist: DataFrame) -> DataFrame:
     """``(county, as_of, history_ds, history...)``: the latest complete row for every day.
 
     ``hist`` holds the complete history rows. Days run from a county's first complete day to
-    its last; later dates are clamped to the last complete day by ``attach_history``.
+    its last; ``attach_history`` serves later dates from the table of counties.
     """
     w = Window.partitionBy("county").orderBy("ds")
     upto = F.coalesce(F.date_sub(F.lead("ds").over(w), 1), F.col("ds"))
@@ -81,10 +82,10 @@ def history_by_day(hist: DataFrame) -> DataFrame:
 class HistoryIndex:
     """Lookup tables for request history, built once per series.
 
-    ``counties``: one row per series county with ``_known`` and its last complete day
-    ``_last_ds``; ``by_day``: the latest complete history row of every county and day.
-    Both are checkpointed, so their sizes can be counted without recomputing the sales
-    aggregate; each is broadcast only when that count is small, else joined by shuffle.
+    ``counties``: one row per series county with ``_known`` and its last complete history row
+    ``_last``; ``by_day``: the latest complete history row of every county and day. Both are
+    checkpointed, so their sizes can be counted without recomputing the sales aggregate; each is
+    broadcast only when that count is small, else joined by shuffle.
     """
 
     counties: DataFrame
@@ -92,10 +93,12 @@ class HistoryIndex:
 
     @classmethod
     def build(cls, series: DataFrame) -> "HistoryIndex":
+        series = reliable_checkpoint(series)
         hist = reliable_checkpoint(complete_history(series))
+        last = F.max(F.struct(F.col("ds").alias("history_ds"), *HISTORY_COLUMNS)).alias("_last")
         counties = reliable_checkpoint(
             series.groupBy("county").agg(F.lit(True).alias("_known"))
-            .join(hist.groupBy("county").agg(F.max("ds").alias("_last_ds")), "county", "left")
+            .join(hist.groupBy("county").agg(last), "county", "left")
         )
         return cls(broadcast_if_small(counties),
                    broadcast_if_small(reliable_checkpoint(history_by_day(hist))))
@@ -105,8 +108,14 @@ def attach_history(requests: DataFrame, index: HistoryIndex) -> DataFrame:
     """Requests with the history columns of the county's latest complete row on or before
     ``forecast_date`` (NULL when there is none) and ``_known`` (the county has a series)."""
     req = requests.join(index.counties, "county", "left")
-    req = req.withColumn("as_of", F.least(F.col("forecast_date"), F.col("_last_ds")))
-    return req.join(index.by_day, ["county", "as_of"], "left").drop("as_of", "_last_ds")
+    earlier = F.coalesce(F.col("forecast_date") < F.col("_last.history_ds"), F.lit(False))
+    dated = F.col("forecast_date").isNotNull()
+    recent = req.where(~earlier).select(
+        *requests.columns, "_known",
+        *[F.when(dated, F.col(f"_last.{c}")).alias(c) for c in ("history_ds", *HISTORY_COLUMNS)])
+    by_day = index.by_day.withColumnRenamed("as_of", "forecast_date")
+    past = req.where(earlier).join(by_day, ["county", "forecast_date"], "left")
+    return recent.unionByName(past.drop("_last"))
 
 
 def request_features(requests: DataFrame, history: DataFrame | HistoryIndex,

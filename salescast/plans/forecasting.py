@@ -9,6 +9,7 @@ from salescast.functions import calendar, transforms
 from salescast.operators import features, series, split
 from salescast.schemas import DEFAULT_HORIZON, LAG_COLUMNS
 from salescast.sources.tables import read_table
+from salescast.storage import reliable_checkpoint
 
 
 def sales_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,9 +22,19 @@ def supervised_rows(
     return features.supervised_table(sales_series(spark, base_dir), horizon, keep_target_ds)
 
 
+def stored_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily series, computed once.
+
+    It has one row per county and day, far fewer than the sales lines. Queries that use it more
+    than once start from this copy, so that they read the sales table a single time.
+    """
+    return reliable_checkpoint(sales_series(spark, base_dir))
+
+
 def split_rows(spark: SparkSession, base_dir: str, keep_target_ds=False) -> DataFrame:
     """Supervised rows of the sales table labelled train or validation."""
-    table = supervised_rows(spark, base_dir, keep_target_ds=keep_target_ds)
+    table = features.supervised_table(
+        stored_series(spark, base_dir), keep_target_ds=keep_target_ds)
     return split.time_split(table, split.validation_cutoff(table))
 
 
@@ -98,7 +109,7 @@ def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purged_time_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time split without train rows whose target lies after the cutoff."""
-    table = supervised_rows(spark, base_dir, keep_target_ds=True)
+    table = features.supervised_table(stored_series(spark, base_dir), keep_target_ds=True)
     cutoff = split.validation_cutoff(table)
     return split.purged_time_split(table, cutoff).select(
         "county", "ds", "target_ds", "split", "target_y"

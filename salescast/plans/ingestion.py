@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from salescast.operators import predictions, split
 from salescast.plans.forecasting import supervised_rows
 from salescast.schemas import LINE_PREDICTIONS_SCHEMA, SUPERVISED_COLUMNS
-from salescast.sources import csv_files, ingest, landing, warehouse
+from salescast.sources import csv_files, csv_text, ingest, landing, warehouse
 from salescast.sources.audit import AuditedTable
 from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table, table_path
@@ -43,6 +43,37 @@ def ingest_population_estimates(spark: SparkSession, base_dir: str) -> DataFrame
     return ingest.stored_population(store)
 
 
+def sales_csv_by_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw lines of the current landing files, their columns matched by header name.
+
+    Files without all sales columns are stored as rejected, with the columns they lack.
+    """
+    store = TableStore(spark, new_run_folder(spark, "sales_csv_by_header"))
+    files = csv_text.current_files(read_table(spark, base_dir, "landing_files"))
+    lines, rejected = csv_text.sales_lines(files)
+    store.publish_all({"sales_lines": lines, "rejected_files": rejected})
+    return store.read("sales_lines")
+
+
+def sales_csv_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First load of the sales base table from the current landing files, bound by position."""
+    files = csv_text.current_files(read_table(spark, base_dir, "landing_files"))
+    return _first_load(spark, "sales", *csv_text.typed_sales(files))
+
+
+def population_csv_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First load of the population base table from CSV files, bound by position."""
+    files = read_table(spark, base_dir, "population_files")
+    return _first_load(spark, "population", *csv_text.typed_population(files))
+
+
+def _first_load(spark: SparkSession, name: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Store the rows of whole files with id and load time, and the rejected files with reasons."""
+    store = TableStore(spark, new_run_folder(spark, f"{name}_csv_by_position"))
+    store.publish_all({name: ingest.with_audit_columns(rows), "rejected_files": rejected})
+    return store.read(name).select(*rows.columns)
+
+
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every constraint each raw sales line breaks."""
     return landing.constraint_violations(read_table(spark, base_dir, "sales_landing"))

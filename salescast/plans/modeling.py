@@ -1,8 +1,8 @@
 """Model queries: county encoding, design matrix, boosted and seasonal forecasts, artifacts.
 
-Fitted boosted models are kept in a model registry under the session's shared storage, keyed
-by the input tables they were fitted on. Queries that need "the latest saved forecaster" load
-it from there, and fit and save one only when none exists for those inputs.
+The forecasting queries fit their boosted model anew and save it in a model registry under the
+session's shared storage, keyed by the input tables. Queries that serve "the latest saved
+forecaster" load it from there, and have one fitted only when none exists for those inputs.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from salescast.models import artifacts, boosted, encoding, seasonal
 from salescast.operators import evaluation, features, split
-from salescast.plans.forecasting import sales_series, split_rows
+from salescast.plans.forecasting import split_rows, stored_series
 from salescast.schemas import DEFAULT_HORIZON
 from salescast.sources.tables import table_path
-from salescast.storage import join_path, new_run_folder, shared_root
+from salescast.storage import join_path, new_run_folder, reliable_checkpoint, shared_root
 
 
 def inputs_fingerprint(spark: SparkSession, base_dir: str, table: str = "liquor_sales") -> str:
@@ -41,7 +41,7 @@ def model_registry(spark: SparkSession, base_dir: str) -> str:
 
 def same_day_split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Same-day supervised rows split by a cutoff computed on these rows."""
-    table = features.same_day_table(sales_series(spark, base_dir))
+    table = features.same_day_table(stored_series(spark, base_dir))
     return split.time_split(table, split.validation_cutoff(table))
 
 
@@ -51,27 +51,26 @@ def _metrics(predicted: DataFrame, label: str) -> DataFrame:
     return evaluation.metrics_by(pairs, ["split"])
 
 
-def fitted_model(spark: SparkSession, base_dir: str, variant: str = "boosted") -> PipelineModel:
-    """The latest saved model of ``variant`` for these inputs; fitted and saved if absent.
+def fit_and_save(spark: SparkSession, base_dir: str, rows: DataFrame, variant: str) -> PipelineModel:
+    """Fit ``variant`` on split rows, and make it the latest saved model of these inputs.
 
     ``boosted`` predicts ``target_y`` 30 observations ahead; ``boosted_same_day`` predicts the
     same day's ``y`` from earlier days only.
     """
-    registry = model_registry(spark, base_dir)
-    model = artifacts.load_latest(spark, registry, variant)
-    if model is not None:
-        return model
-    if variant == "boosted":
-        rows, label = split_rows(spark, base_dir), "target_y"
-    else:
-        rows, label = same_day_split_rows(spark, base_dir), "y"
+    label, horizon = ("target_y", DEFAULT_HORIZON) if variant == "boosted" else ("y", 0)
     model = boosted.fit_boosted(rows, label)
     metrics = artifacts.metrics_dict(_metrics(boosted.predict(model, rows), label))
-    artifacts.save_model(spark, model, registry, variant, metrics,
-                         DEFAULT_HORIZON if variant == "boosted" else 0)
+    artifacts.save_model(
+        spark, model, model_registry(spark, base_dir), variant, metrics, horizon)
     return model
 
 
+def latest_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """The latest saved 30-day forecaster for these inputs; fitted and saved if there is none."""
+    model = artifacts.load_latest(spark, model_registry(spark, base_dir), "boosted")
+    return model or fit_and_save(spark, base_dir, split_rows(spark, base_dir), "boosted")
+
+
 def county_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """County indicators fitted on training counties, for every supervised row."""
     return encoding.county_indicators(split_rows(spark, base_dir)).select(
@@ -87,14 +86,14 @@ def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def boosted_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Global boosted-tree predictions of sales 30 observations ahead, both splits."""
     rows = split_rows(spark, base_dir)
-    model = fitted_model(spark, base_dir, "boosted")
+    model = fit_and_save(spark, base_dir, rows, "boosted")
     return boosted.predict(model, rows).select("county", "ds", "split", "target_y", "prediction")
 
 
 def boosted_same_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted-tree predictions of the same day's sales from earlier days only."""
     rows = same_day_split_rows(spark, base_dir)
-    model = fitted_model(spark, base_dir, "boosted_same_day")
+    model = fit_and_save(spark, base_dir, rows, "boosted_same_day")
     return boosted.predict(model, rows).select("county", "ds", "split", "y", "prediction")
 
 
@@ -125,8 +124,8 @@ def seasonal_county_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_artifact_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the boosted model with metadata, move the latest pointer, reload, score again."""
     rows = split_rows(spark, base_dir)
-    model = fitted_model(spark, base_dir, "boosted")
-    before = boosted.predict(model, rows)
+    model = latest_model(spark, base_dir)
+    before = reliable_checkpoint(boosted.predict(model, rows).select(*rows.columns, "prediction"))
     metrics = _metrics(before, "target_y")
     gaps = metrics.agg(
         (F.max(F.when(F.col("split") == "train", F.col("r2")))
@@ -138,9 +137,6 @@ def model_artifact_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         {"overfitting_gap": gaps},
     )
     reloaded = artifacts.load_latest(spark, registry, "boosted")
-    after = boosted.predict(reloaded, rows).select(
-        "county", "ds", F.col("prediction").alias("prediction_after")
-    )
-    return before.select("county", "ds", F.col("prediction").alias("prediction_before")).join(
-        after, ["county", "ds"]
-    )
+    scored = before.select(*rows.columns, F.col("prediction").alias("prediction_before"))
+    return boosted.predict(reloaded, scored).select(
+        "county", "ds", "prediction_before", F.col("prediction").alias("prediction_after"))

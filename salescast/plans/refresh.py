@@ -3,19 +3,20 @@
 ``MartRefresh`` is the scheduled refresh. Its decision:
 
 * any of the three marts missing -> ``build`` all three;
-* else any landing file new, changed or deleted since the last successful load -> ``rebuild``:
-  reload both base tables, then all three marts;
+* else any landing file new, changed or deleted since the marts were built -> ``rebuild``;
 * else ``none``.
 
 Base tables hold the input rows with exact repeats removed (sales over the 21 sales columns,
-population over its 19 columns). Every table is replaced through ``TableStore``, so readers see
-the old version until the new one is complete. The load manifest is appended only after every
-table was written, so a run that fails part-way is retried as a rebuild by the next run.
+population over its 19 columns). The file listing that they were loaded from is published with
+them, as one set, and they are loaded again whenever it differs from the present listing, whatever
+the decision is called. The manifest, against which the decision is made, is replaced only after
+the marts were. So a run that stops anywhere is made good by the next one.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from pyspark.sql import types as T
 
 from salescast.operators import marts
 from salescast.operators.quality import require_columns
-from salescast.schemas import FILE_MANIFEST_SCHEMA, POPULATION_COLUMNS, SALES_COLUMNS
-from salescast.sources import csv_files, landing, manifest
+from salescast.schemas import POPULATION_COLUMNS, SALES_COLUMNS
+from salescast.sources import csv_text, landing, manifest
 from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table
 from salescast.storage import new_run_folder
@@ -55,68 +56,102 @@ class MartRefresh:
         self.store = store
         self.spark = store.spark
 
-    def manifest(self, seed: DataFrame | None = None) -> DataFrame:
-        """The stored load manifest; the first run seeds it from ``seed`` when given."""
-        if not self.store.exists("manifest"):
-            rows = seed if seed is not None else self.spark.createDataFrame(
-                [], FILE_MANIFEST_SCHEMA)
-            self.store.publish("manifest", rows.select(*FILE_MANIFEST_SCHEMA.fieldNames()))
-        return self.store.read("manifest")
-
-    def decide(self, listing: DataFrame, seed_manifest: DataFrame | None = None) -> str:
+    def decide(self, listing: DataFrame, earlier: DataFrame | None = None) -> str:
+        """``earlier`` is the manifest of loads made before this store had one of its own."""
         versions = self.store.versions()
         if any(m not in versions for m in MARTS):
             return "build"
-        changes = manifest.changed_sources(listing, self.manifest(seed_manifest))
-        return "rebuild" if changes.where(F.col("status") != "unchanged").take(1) else "none"
+        known = self.store.read("manifest") if "manifest" in versions else earlier
+        return "none" if known is not None and same_files(listing, known) else "rebuild"
 
-    def _load_base(self, sales: DataFrame, population: DataFrame) -> None:
+    def load_base(self, sales: DataFrame, population: DataFrame, listing: DataFrame,
+                  quarantine: DataFrame | None = None) -> None:
+        """Load both base tables, with the bad lines and the listing they come from."""
         require_columns(sales, SALES_COLUMNS, "sales")
         require_columns(population, POPULATION_COLUMNS, "population estimates")
-        self.store.publish_all({
+        tables = {
             "sales": sales.select(*SALES_COLUMNS).distinct(),
             "population": population.select(*POPULATION_COLUMNS).distinct(),
-        })
-
-    def _record_load(self, listing: DataFrame, rows: int) -> None:
-        loaded = listing.select(
-            "path", "modification_time", "length",
-            F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("loaded_at"),
-            F.lit(rows).cast("long").alias("rows_loaded"),
-        )
-        self.store.publish("manifest", self.store.read("manifest").unionByName(loaded))
+            "loaded_files": with_load(listing, None),
+        }
+        if quarantine is not None:
+            tables["sales_quarantine"] = quarantine
+        self.store.publish_all(tables)
 
     def run(self, sales: DataFrame, population: DataFrame, listing: DataFrame,
-            seed_manifest: DataFrame | None = None) -> DataFrame:
+            earlier: DataFrame | None = None, quarantine: DataFrame | None = None) -> DataFrame:
         """Refresh as decided and return ``(mart, action, rows_written)`` for the three marts."""
-        action = self.decide(listing, seed_manifest)
+        action = self.decide(listing, earlier)
         written = dict.fromkeys(MARTS, 0)
         if action != "none":
-            if action == "rebuild" or not (self.store.exists("sales")
-                                           and self.store.exists("population")):
-                self._load_base(sales, population)
-            base_sales = self.store.read("sales")
-            base_pop = self.store.read("population")
-            written.update(self.store.publish_all(build_marts(base_sales, base_pop)))
-            self.manifest(seed_manifest)
-            self._record_load(listing, self.store.current_rows("sales"))
+            if not (self.store.exists("loaded_files")
+                    and same_files(listing, self.store.read("loaded_files"))):
+                self.load_base(sales, population, listing, quarantine)
+            written.update(self.store.publish_all(
+                build_marts(self.store.read("sales"), self.store.read("population"))))
+            self.store.publish("manifest", with_load(listing, self.store.current_rows("sales")))
         return self.spark.createDataFrame(
             [(m, action, written[m]) for m in MARTS], DECISION_SCHEMA
         )
 
 
-def refresh_from_landing(spark: SparkSession, store_root: str, landing_folder: str,
-                         population: DataFrame) -> DataFrame:
-    """The scheduled refresh over a folder of sales CSV files.
+def same_files(listing: DataFrame, known: DataFrame) -> bool:
+    """Whether the listing has exactly the files of a manifest, none of them changed."""
+    return manifest.changed_sources(listing, known).where("status != 'unchanged'").isEmpty()
+
+
+def with_load(listing: DataFrame, rows: int | None) -> DataFrame:
+    """The listing as a manifest: when it was loaded, and how many rows that gave."""
+    return listing.select(
+        "path", "modification_time", "length",
+        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("loaded_at"),
+        F.lit(rows).cast("long").alias("rows_loaded"))
 
-    The listing comes from file metadata only; the files are read (by header name, typed and
-    validated, bad lines left out) only when the decision is to build or rebuild.
+
+def refresh_from_files(spark: SparkSession, store_root: str, files: DataFrame,
+                       listing: DataFrame, population: DataFrame) -> DataFrame:
+    """The scheduled refresh over sales CSV files given as rows (path, content).
+
+    The files are read (by header name, typed and validated) only when the decision is to build
+    or rebuild. Bad lines, and files without all sales columns, go to ``sales_quarantine``.
     """
-    listing = manifest.list_files(spark, landing_folder)
-    lines = csv_files.read_sales_csv_by_header(spark, landing_folder)
+    lines, rejected = csv_text.sales_lines(files)
     typed = landing.type_lines(landing.dedup_lines(lines))
+    quarantine = landing.quarantine(typed).unionByName(
+        rejected.select("source_file", F.lit(None).cast("bigint").alias("line_no"), "reason"))
     job = MartRefresh(TableStore(spark, store_root))
-    return job.run(landing.good_lines(typed), population, listing)
+    return job.run(landing.good_lines(typed), population, listing, quarantine=quarantine)
+
+
+def refresh_from_landing(spark: SparkSession, store_root: str, landing_folder: str,
+                         population: DataFrame) -> DataFrame:
+    """The scheduled refresh over a folder of sales CSV files."""
+    return refresh_from_files(
+        spark, store_root, csv_text.read_files(spark, landing_folder),
+        manifest.list_files(spark, landing_folder), population)
+
+
+def refresh_at_times(spark: SparkSession, history: DataFrame, population: DataFrame,
+                     times: list[str]) -> DataFrame:
+    """Run the refresh on a landing folder as it was at each of the times, into a new store."""
+    root = new_run_folder(spark, "refresh_at_times")
+    runs = []
+    for number, time in enumerate(times, 1):
+        files = csv_text.current_files(history, time)
+        listing = files.select(
+            "path", F.col("written_at").alias("modification_time"),
+            F.octet_length("content").cast("long").alias("length"))
+        report = refresh_from_files(spark, root, files, listing, population)
+        runs.append(report.select(F.lit(number).alias("run"), "*"))
+    return reduce(DataFrame.unionByName, runs)
+
+
+def refresh_marts_after_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh at the start of the year, after its first quarter, and once more without change."""
+    return refresh_at_times(
+        spark, read_table(spark, base_dir, "landing_files"),
+        read_table(spark, base_dir, "population_estimates"),
+        ["2026-01-01 00:00:00", "2026-04-01 00:00:00", "2026-04-01 00:00:00"])
 
 
 def changed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

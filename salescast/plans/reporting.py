@@ -6,7 +6,10 @@ DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.operators import marts, quality
 from salescast.schemas import LIQUOR_SALES_COLUMNS, SALES_COLUMNS, WAREHOUSE_SALES_COLUMNS
@@ -43,6 +46,29 @@ def county_price_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.county_prices(_sales(spark, base_dir))
 
 
+def ordered_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All rows of the three marts in report order, numbered within their mart."""
+    built = {
+        "county_sales": county_sales_mart(spark, base_dir),
+        "store_sales": store_sales_mart(spark, base_dir),
+        "county_prices": county_price_mart(spark, base_dir),
+    }
+    columns = {
+        "county": "string", "store": "string", "product": "string", "category": "string",
+        "year": "int", "month": "int", "county_population": "int",
+    }
+    parts = []
+    for name, mart in built.items():
+        value = "average_price_per_liter" if name == "county_prices" else "total_sales"
+        rows = marts.numbered(marts.ordered_mart(mart, name))
+        parts.append(rows.select(
+            F.lit(name).alias("mart"), F.col("position").cast("long").alias("position"),
+            *[(F.col(c) if c in mart.columns else F.lit(None)).cast(kind).alias(c)
+              for c, kind in columns.items()],
+            F.col(value).alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sales_with_population(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sales line with its county's population estimate for the order year."""
     return marts.sales_with_population(_sales(spark, base_dir), _population(spark, base_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from salescast.operators import requests as req
 from salescast.plans.forecasting import sales_series
-from salescast.plans.modeling import fitted_model
+from salescast.plans.modeling import latest_model
 from salescast.sources.audit import AuditedTable
 from salescast.sources.tables import read_table
 from salescast.storage import new_run_folder
@@ -63,7 +63,7 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every request with a forecast from the latest boosted model, or an error."""
     scored = score_requests(
         _requests(spark, base_dir), sales_series(spark, base_dir),
-        fitted_model(spark, base_dir, "boosted"),
+        latest_model(spark, base_dir),
     )
     return scored.select("request_id", "forecast", "error")
 
@@ -74,7 +74,7 @@ def serve_forecast_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     The results table records answered request ids, so a rerun after a stop answers only the
     requests that have no stored answer yet.
     """
-    model = fitted_model(spark, base_dir, "boosted")
+    model = latest_model(spark, base_dir)
     results = AuditedTable(
         spark, new_run_folder(spark, "serve_forecast_requests"), name="forecast_results",
         schema=RESULT_SCHEMA, batch_col="request_id",

@@ -22,6 +22,7 @@ from salescast.operators.series import TRAINING_END, TRAINING_START
 from salescast.plans.reports import write_report
 from salescast.schemas import DEFAULT_HORIZON, SUPERVISED_COLUMNS
 from salescast.sources import csv_files, warehouse
+from salescast.sources.store import TableStore
 from salescast.sources.tables import table_path
 from salescast.storage import join_path, new_run_folder, reliable_checkpoint
 
@@ -45,9 +46,11 @@ class TrainingJob:
         self.root = root
 
     def supervised(self, warehouse_path: str, s: TrainingSettings) -> DataFrame:
+        """The supervised table, kept as a stored table under the job's root for later use."""
         rows = warehouse.load_warehouse_sales(self.spark, warehouse_path, s.start, s.end)
-        daily = series.daily_series(rows)
-        return reliable_checkpoint(features.supervised_table(daily, s.horizon))
+        store = TableStore(self.spark, join_path(self.root, "tables"))
+        store.publish("supervised", features.supervised_table(series.daily_series(rows), s.horizon))
+        return store.read("supervised")
 
     def _boosted_pairs(self, rows: DataFrame) -> tuple[DataFrame, object]:
         model = boosted.fit_boosted(rows, "target_y")
@@ -68,9 +71,7 @@ class TrainingJob:
 
     def run(self, warehouse_path: str, s: TrainingSettings = TrainingSettings()) -> DataFrame:
         table = self.supervised(warehouse_path, s)
-        rows = reliable_checkpoint(
-            split.time_split(table, split.validation_cutoff(table, s.test_size))
-        )
+        rows = split.time_split(table, split.validation_cutoff(table, s.test_size))
         validation = rows.where(F.col("split") == "validation").select(*SUPERVISED_COLUMNS)
         csv_files.write_csv(validation, join_path(self.root, "validation_csv"))
 

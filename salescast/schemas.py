@@ -116,6 +116,10 @@ FILE_MANIFEST_SCHEMA = _struct(
     "rows_loaded BIGINT"
 )
 
+# CSV files as text: the history of a folder of sales files, and population files.
+LANDING_FILES_SCHEMA = _struct("path STRING, written_at TIMESTAMP, content STRING")
+POPULATION_FILES_SCHEMA = _struct("path STRING, content STRING")
+
 TABLE_SCHEMAS = {
     "liquor_sales": LIQUOR_SALES_SCHEMA,
     "warehouse_sales": WAREHOUSE_SALES_SCHEMA,
@@ -126,6 +130,8 @@ TABLE_SCHEMAS = {
     "model_forecasts": MODEL_FORECASTS_SCHEMA,
     "file_listing": FILE_LISTING_SCHEMA,
     "file_manifest": FILE_MANIFEST_SCHEMA,
+    "landing_files": LANDING_FILES_SCHEMA,
+    "population_files": POPULATION_FILES_SCHEMA,
 }
 
 # Text limits of the sales table, in characters.
@@ -150,6 +156,22 @@ SALES_DOUBLE_COLUMNS = [
     "bottle_volume_ml", "sales_bottles", "sales_dollars", "sales_liters", "sales_gallons"
 ]
 
+# Text limits of the population table, in characters, and its required column.
+POPULATION_TEXT_LIMITS = {
+    "record_id": 50,
+    "fips_code": 20,
+    "state_fips_code": 20,
+    "county_fips_code": 20,
+    "city_fips_code": 20,
+    "geography_type": 50,
+    "geography_area": 255,
+    "estimate_type": 100,
+    "publication": 255,
+    "reference_file": 255,
+    "release_date": 100,
+}
+POPULATION_REQUIRED = ["record_id"]
+
 # Daily county series and the features built on it.
 DAILY_SERIES_COLUMNS = ["ds", "county", "y", "bottles", "liters", "transactions"]
 CALENDAR_COLUMNS = [

@@ -97,16 +97,29 @@ class AuditedTable:
                     "first_id", "last_id", F.lit(folder).alias("folder"),
                     F.current_timestamp().alias("committed_at"))
         )
-        written.write.mode("append").parquet(self.ledger_path)
+        # One file, so that the commit is there as a whole or not at all.
+        written.coalesce(1).write.mode("append").parquet(self.ledger_path)
         return self.ledger().where(F.col("load") == load)
 
     def read(self) -> DataFrame:
-        """The stored rows of committed loads only (one folder per load)."""
-        folders = [r["folder"] for r in self.ledger().select("folder").distinct().collect()]
+        """The stored rows of committed batches, each from the folder that its ledger row names.
+
+        A folder can hold a batch that was stored again by a later load; only the ledger's pairs
+        of batch and folder count.
+        """
+        committed = self.ledger().select("batch", "folder").distinct()
+        folders = [r["folder"] for r in committed.select("folder").distinct().collect()]
         schema = T.StructType(
             [T.StructField("id", T.LongType()), *self.schema.fields,
              T.StructField("created_at", T.TimestampType())]
         )
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        load = r"(load=[^/]+)"
+        stored = self.spark.read.schema(schema).parquet(*folders).select(
+            "*", F.regexp_extract("_metadata.file_path", load, 1).alias("_load"))
+        pairs = committed.select(
+            F.col("batch").alias("_batch"), F.regexp_extract("folder", load, 1).alias("_from"))
+        return stored.join(
+            pairs, stored[self.batch_col].cast("string").eqNullSafe(pairs["_batch"])
+            & (stored["_load"] == pairs["_from"]), "left_semi").select(*schema.fieldNames())

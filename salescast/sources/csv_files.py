@@ -1,65 +1,22 @@
-"""CSV sources and sinks: sales files in, review exports out.
+"""CSV exports for outside review, and reading them back.
 
-Quotes inside values are doubled (``escape='"'``), as spreadsheet tools write them. Files whose
-values may hold newlines are read with ``multiLine``, which makes each file one task; landing
-files are many and small, so the read still spreads over the cluster file by file.
+Quotes inside values are doubled (``escape='"'``), as spreadsheet tools write them. Text is written
+exactly, spaces at its ends included; a missing value is an empty field and an empty text a quoted
+one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescast.operators.quality import require_columns
-from salescast.schemas import LANDING_FILE_COLUMNS, SALES_COLUMNS, SALES_FILE_SCHEMA
-
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
-
-
-def read_sales_csv_by_position(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Typed sales lines from CSV files whose columns are in sales-file order.
-
-    The header line is skipped, not matched; any value that does not fit its type fails the
-    read (``FAILFAST``) rather than loading a NULL.
-    """
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .schema(SALES_FILE_SCHEMA)
-        .csv(paths)
-    )
-
-
-def read_sales_csv_by_header(spark: SparkSession, paths: list[str] | str,
-                             null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """Raw landing lines from CSV files matched by header name, all values as text.
-
-    Columns may come in any order and extra columns are allowed; a missing sales column fails
-    before any data is read. Every value stays text (codes keep leading zeros); ``null_tokens``
-    lists extra spellings of a missing value. Each line carries its file and record number
-    (``line_no``, 2 for the first record after the header).
-    """
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(paths)
-    require_columns(raw, SALES_COLUMNS, "sales file")
-    values = {
-        c: (F.when(~F.col(c).isin(*null_tokens), F.col(c)) if null_tokens else F.col(c))
-        for c in LANDING_FILE_COLUMNS
-        if c in raw.columns
-    }
-    if "store_location" not in raw.columns:
-        values["store_location"] = F.lit(None).cast("string")
-    with_file = raw.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *[values[c].alias(c) for c in LANDING_FILE_COLUMNS],
-    )
-    in_file = Window.partitionBy("source_file").orderBy("_pos")
-    return with_file.select(
-        "source_file", (F.row_number().over(in_file) + 1).cast("bigint").alias("line_no"),
-        *LANDING_FILE_COLUMNS,
-    )
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "quote": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# Stands for a quoted empty field while reading, so that it differs from a missing value.
+EMPTY_TEXT = "﷐"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -75,4 +32,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV written by ``write_csv`` back with declared types."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    rows = spark.read.options(**CSV_OPTIONS).options(
+        multiLine="true", emptyValue=EMPTY_TEXT).schema(schema).csv(path)
+    return rows.select(*[
+        F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])

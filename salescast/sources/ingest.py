@@ -45,7 +45,7 @@ def ingest_sales_lines(landing: DataFrame, store: TableStore, table: str = "sale
     """Type raw landing lines into the sales base table; bad lines go to ``<table>_quarantine``.
 
     Steps: fail on missing columns; remove exact repeats over the 22 file columns; type and
-    validate each surviving line; publish the quarantine and then the base table.
+    validate each surviving line; publish the base table and the quarantine together.
     """
     require_columns(landing, ["source_file", "line_no", *LANDING_FILE_COLUMNS], "sales lines")
     read_obs = Observation("landing_rows")
@@ -53,9 +53,12 @@ def ingest_sales_lines(landing: DataFrame, store: TableStore, table: str = "sale
     typed = reliable_checkpoint(lines.type_lines(lines.dedup_lines(counted)))
     rows_read = int(read_obs.get["rows"])
     distinct = typed.count()
-    rejected = store.publish(f"{table}_quarantine", lines.quarantine(typed))
-    written = store.publish(table, with_audit_columns(lines.good_lines(typed)))
-    return LoadReport(rows_read, rows_read - distinct, rejected, written)
+    written = store.publish_all({
+        table: with_audit_columns(lines.good_lines(typed)),
+        f"{table}_quarantine": lines.quarantine(typed),
+    })
+    return LoadReport(
+        rows_read, rows_read - distinct, written[f"{table}_quarantine"], written[table])
 
 
 def ingest_population(population: DataFrame, store: TableStore,

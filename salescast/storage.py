@@ -2,8 +2,8 @@
 
 Jobs that store tables take a root folder as an argument. Query helpers that need one derive it
 from the session: the shared folder named by ``spark.checkpoint.dir`` (the folder the cluster
-gives for reliable checkpoints), else the session's SQL warehouse folder. Each run gets a fresh
-sub-folder, so a run never reads or removes another run's files.
+gives for reliable checkpoints). Each run gets a fresh sub-folder, so a run never reads or removes
+another run's files.
 """
 
 from __future__ import annotations
@@ -20,20 +20,27 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's stored tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when set. Otherwise it sets it to a folder under the SQL
-    warehouse directory, so that ``DataFrame.checkpoint`` works in sessions (such as tests)
-    that were started without one.
+    That is the folder named by ``spark.checkpoint.dir``. A session on one machine may leave it
+    out and uses a folder under its SQL warehouse; on a cluster that could be a folder that other
+    machines don't see, so the setting is required there.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = join_path(warehouse, "salescast-checkpoints")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        if not runs_on_one_machine(spark):
+            raise ValueError(
+                f"{CHECKPOINT_CONF} is not set: name a folder that the driver and all executors "
+                "share when the session is started")
+        root = join_path(spark.conf.get("spark.sql.warehouse.dir"), "salescast-checkpoints")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether tasks run inside the driver's own process (a ``local`` master)."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared root for one run of ``job``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -51,8 +58,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def join_path(base: str, *parts: str) -> str:
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)

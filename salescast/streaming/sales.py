@@ -1,12 +1,14 @@
 """Continuous jobs over arriving sales files: daily series, deduplication and marts.
 
-All three keep exact results for lines that arrive months late: no watermark drops them. The
-state they keep is bounded by what the result itself holds (one entry per county-day, or per
-distinct line), which is kept in the query's state store and checkpointed with it.
+All three keep exact results for lines that arrive months late: no watermark drops them. Only the
+daily series keeps state, one entry per county and day, in the query's state store; the others
+compare lines when they read what is stored.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,9 +81,9 @@ class StreamingDailySeries:
 class StreamingSalesDedup:
     """Distinct sales lines with their earliest arrival, kept current as files arrive.
 
-    A stateful aggregate per distinct line (all 21 sales columns, NULL equal to NULL) keeps the
-    least ``(received_at, source_file)``. A batch emits the lines whose first arrival it set
-    or moved earlier; the earliest stored arrival of each line wins when read.
+    Each micro-batch stores its own distinct lines (all 21 sales columns, NULL equal to NULL) with
+    their least ``(received_at, source_file)``. The earliest stored arrival of each line wins when
+    the table is read, so the stream itself keeps no state; ``compact`` bounds what a read costs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -89,16 +91,14 @@ class StreamingSalesDedup:
         self.table = join_path(root, "distinct_sales")
         self.checkpoint = join_path(root, "_progress", "distinct_sales")
 
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy(*SALES_COLUMNS).agg(
+            F.min(F.struct("received_at", "source_file")).alias("first"))
+        sink.write_batch(first, self.table, batch_id)
+
     def run(self, landing_folder: str):
-        lines = sales_stream(self.spark, landing_folder)
-        first = lines.groupBy(*SALES_COLUMNS).agg(
-            F.min(F.struct("received_at", "source_file")).alias("first")
-        )
         return sink.run_available(
-            first, self.checkpoint,
-            lambda df, batch_id: sink.write_batch(df, self.table, batch_id),
-            output_mode="update",
-        )
+            sales_stream(self.spark, landing_folder), self.checkpoint, self._store_batch)
 
     def compact(self):
         """Snapshot the earliest arrival of every line so later reads skip older batches."""
@@ -134,12 +134,12 @@ FIRST_ARRIVAL_SCHEMA = T.StructType(
     ]))]
 )
 
+STORED_SALES_SCHEMA = T.StructType(
+    [*LIQUOR_SALES_SCHEMA.fields, T.StructField("year", T.IntegerType())])
+SNAPSHOT = "snapshot-"
 MART_NAMES = ["county_sales", "store_sales", "county_prices"]
 
 
-def _year_dir(year: str) -> str:
-    """Folder of one ``partitionBy("year")`` value; a NULL year has Spark's default name."""
-    return "year=__HIVE_DEFAULT_PARTITION__" if year == "None" else f"year={year}"
 UNIFIED_COLUMNS = [
     "mart", "county", "store", "product", "category", "year", "month", "county_population",
     "value",
@@ -149,12 +149,11 @@ UNIFIED_COLUMNS = [
 class MartsOnArrival:
     """The three reporting marts, recomputed for the order years that arriving lines touch.
 
-    Each micro-batch: (1) exact repeats of earlier lines are dropped by a stateful
-    deduplication over the 21 sales columns; (2) the batch's new distinct lines are stored in a
-    new folder, split by order year, with one commit row per year; (3) the marts are recomputed from all
-    committed lines of the touched years only (partition pruning), written to a new folder per
-    mart and committed as the newest version of those years. A line that arrives a year late
-    recomputes its own year. Readers take, per mart and year, the newest committed version.
+    Each micro-batch: (1) the batch's lines are stored in a new folder, split by order year, with
+    one commit row per year; (2) the marts are recomputed from all committed lines of the touched
+    years only, exact repeats counting once, written to a new folder per mart and committed as the
+    newest version of those years. A line that arrives a year late recomputes its own year. Readers
+    take, per mart and year, the newest committed version. ``compact`` joins the stored batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, population: DataFrame):
@@ -179,31 +178,73 @@ class MartsOnArrival:
         batch.unpersist()
         return years
 
-    def _stored_sales(self, years: list) -> DataFrame:
-        """Committed lines of the given order years.
+    def _stored_sales(self, years: list | None = None) -> DataFrame:
+        """Committed lines of the given order years (or all), exact repeats once.
 
-        The commit log says which batch folders hold which years, so only the year folders
-        asked for are read, however many batches have been stored.
+        Keys of the commit log are ``batch:year``, or ``snapshot-batch:year`` for the lines of all
+        batches up to that one. Only folders that hold a wanted year are read, and of those only
+        the year's files.
         """
-        wanted = {str(y) for y in years}
-        paths = [
-            join_path(folder, _year_dir(key.split(":", 1)[1]))
-            for key, folder in CommitLog(self.spark, self.sales).latest_folders().items()
-            if key.split(":", 1)[1] in wanted
-        ]
-        return self.spark.read.schema(LIQUOR_SALES_SCHEMA).parquet(*paths)
-
-    def _recompute(self, batch: DataFrame, batch_id: int) -> None:
-        years = self._store_batch(batch, batch_id)
-        if not years:
+        wanted = None if years is None else {str(y) for y in years}
+        batches: dict[str, list[tuple[int, str]]] = {}
+        snapshots: dict[str, tuple[int, str]] = {}
+        for key, folder in CommitLog(self.spark, self.sales).latest_folders().items():
+            batch, year = key.split(":", 1)
+            if wanted is not None and year not in wanted:
+                continue
+            if batch.startswith(SNAPSHOT):
+                found = (int(batch.removeprefix(SNAPSHOT)), folder)
+                snapshots[year] = max(found, snapshots.get(year, found))
+            else:
+                batches.setdefault(year, []).append((int(batch), folder))
+        folders: dict[str, set[str]] = {}
+        for year in batches.keys() | snapshots.keys():
+            through, snapshot = snapshots.get(year, (-1, None))
+            current = [f for b, f in batches.get(year, []) if b > through]
+            for folder in current + ([snapshot] if snapshot else []):
+                folders.setdefault(folder, set()).add(year)
+        return self._read_years(folders, STORED_SALES_SCHEMA).select(*SALES_COLUMNS).distinct()
+
+    def _read_years(self, folders: dict[str, set[str]], schema: T.StructType) -> DataFrame:
+        """Rows of the given years from each folder. A year without rows has no files there."""
+        parts = [self.spark.createDataFrame([], schema)]
+        by_years: dict[frozenset[str], list[str]] = {}
+        for folder, years in folders.items():
+            by_years.setdefault(frozenset(years), []).append(folder)
+        for years, paths in by_years.items():
+            known = [int(y) for y in years if y != "None"]
+            chosen = F.col("year").isin(known)
+            if "None" in years:
+                chosen = chosen | F.col("year").isNull()
+            for path in paths:
+                parts.append(self.spark.read.schema(schema).parquet(path).where(chosen))
+        return reduce(DataFrame.unionByName, parts)
+
+    def compact(self) -> None:
+        """Store the lines of all batches once more as a snapshot; later reads start from it."""
+        log = CommitLog(self.spark, self.sales)
+        keys = [key.split(":", 1) for key in log.latest_folders()]
+        if not keys:
             return
-        stored = self._stored_sales(years)
-        built = {
+        last = max(int(batch.removeprefix(SNAPSHOT)) for batch, _ in keys)
+        attempt = new_attempt()
+        folder = log.attempt_folder(f"{SNAPSHOT}{last}", attempt)
+        self._stored_sales().withColumn("year", F.year("ordered_on")).write.partitionBy(
+            "year").parquet(folder)
+        log.commit(sorted({f"{SNAPSHOT}{last}:{year}" for _, year in keys}), folder, attempt)
+
+    def _marts(self, stored: DataFrame) -> dict[str, DataFrame]:
+        return {
             "county_sales": marts.county_sales(stored, self.population),
             "store_sales": marts.store_sales(stored),
             "county_prices": marts.county_prices(stored),
         }
-        for name, mart in built.items():
+
+    def _recompute(self, batch: DataFrame, batch_id: int) -> None:
+        years = self._store_batch(batch, batch_id)
+        if not years:
+            return
+        for name, mart in self._marts(self._stored_sales(years)).items():
             log = CommitLog(self.spark, self.mart_path(name))
             attempt = new_attempt()
             folder = log.attempt_folder(f"batch-{batch_id}", attempt)
@@ -211,23 +252,19 @@ class MartsOnArrival:
             log.commit([str(y) for y in years], folder, attempt)
 
     def run(self, landing_folder: str):
-        lines = sales_stream(self.spark, landing_folder).dropDuplicates(SALES_COLUMNS)
-        return sink.run_available(lines, self.checkpoint, self._recompute)
+        return sink.run_available(
+            sales_stream(self.spark, landing_folder), self.checkpoint, self._recompute)
 
     def read_mart(self, name: str) -> DataFrame | None:
         """The newest committed version of every year of mart ``name``."""
         latest = CommitLog(self.spark, self.mart_path(name)).latest_folders()
         if not latest:
             return None
-        parts = [
-            self.spark.read.parquet(join_path(folder, _year_dir(year)))
-            .withColumn("year", F.lit(None if year == "None" else int(year)).cast("int"))
-            for year, folder in sorted(latest.items())
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        folders: dict[str, set[str]] = {}
+        for year, folder in latest.items():
+            folders.setdefault(folder, set()).add(year)
+        nothing = self.spark.createDataFrame([], STORED_SALES_SCHEMA).select(*SALES_COLUMNS)
+        return self._read_years(folders, self._marts(nothing)[name].schema)
 
     def read(self) -> DataFrame:
         """All three marts in one long table (``mart`` names the source; unused keys NULL)."""

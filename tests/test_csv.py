@@ -5,13 +5,11 @@ from __future__ import annotations
 import os
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators.quality import MissingColumnsError
-from salescast.operators.marts import ordered_mart
+from salescast.operators.marts import numbered, ordered_mart
 from salescast.schemas import LANDING_FILE_COLUMNS, SALES_COLUMNS
-from salescast.sources import csv_files, landing
+from salescast.sources import csv_files, csv_text, landing
 
 # A made-up sales file: columns reordered, an extra column, doubled quotes, an embedded
 # newline, a leading-zero code, a bad date and an empty store name.
@@ -37,7 +35,8 @@ def test_read_by_header_keeps_text_and_positions(spark, scratch_dir):
     path = os.path.join(scratch_dir, "sales_2024-01-05.csv")
     with open(path, "w", newline="") as f:
         f.write(",".join(HEADER) + "\n" + "\n".join(_line(r) for r in rows) + "\n")
-    lines = csv_files.read_sales_csv_by_header(spark, path)
+    lines, rejected = csv_text.sales_lines(csv_text.read_files(spark, path))
+    assert rejected.isEmpty()
     assert lines.columns == ["source_file", "line_no", *LANDING_FILE_COLUMNS]
     got = {r.invoice_id: r for r in lines.collect()}
     assert got["INV-1"].store_name == 'The "Big" Store'
@@ -54,17 +53,56 @@ def test_read_by_header_keeps_text_and_positions(spark, scratch_dir):
         ("sales_dollars", "bad_type")}
 
 
-def test_missing_header_column_fails_before_reading(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "short.csv")
-    with open(path, "w") as f:
-        f.write("invoice_id,ordered_on\nA,2024-01-01\n")
-    with pytest.raises(MissingColumnsError, match="store_no"):
-        csv_files.read_sales_csv_by_header(spark, path)
+def test_files_with_other_columns_or_orders_load_side_by_side(spark, scratch_dir):
+    # Made-up files: the same line under two column orders, and faulty files.
+    values = {c: f"{c}-value" for c in SALES_COLUMNS}
+    texts = {
+        "a.csv": [SALES_COLUMNS, [values[c] for c in SALES_COLUMNS]],
+        "b.csv": [SALES_COLUMNS[::-1], [values[c] for c in SALES_COLUMNS[::-1]]],
+        "short.csv": [SALES_COLUMNS[1:], SALES_COLUMNS[1:]],
+        "long.csv": [SALES_COLUMNS, [*SALES_COLUMNS, "more"]],
+        "open.csv": [SALES_COLUMNS, ['"open']],
+    }
+    for name, rows in texts.items():
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write("\n".join(map(",".join, rows)))
+    lines, rejected = csv_text.sales_lines(csv_text.read_files(spark, scratch_dir))
+    assert [r.asDict() for r in lines.select(*SALES_COLUMNS).collect()] == [values, values]
+    reasons = {os.path.basename(r.source_file): r.reason for r in rejected.collect()}
+    assert reasons == {"short.csv": "missing columns: invoice_id", "open.csv": "a quote stays open",
+                       "long.csv": "a record is longer than the header"}
+
+
+def test_records_follow_the_quoting_rules():
+    text = 'a,"b ""c"", d",\r\n\r\n"",x"y",\r"z\n"two\nlines",1'
+    assert list(csv_text.records(text)) == [
+        ["a", 'b "c", d', None], ["", 'x"y"', '\r"z'], ["two\nlines", "1"]]
+    assert list(csv_text.records("a,")) == [["a", None]]
+    assert list(csv_text.records("")) == []
+
+
+def test_typed_files_load_whole_or_not_at_all(spark):
+    # Made-up population files; the header names don't matter.
+    good = "x\n" + ",".join(["R1", *[""] * 7, "2020", "7", "", "1.5", "01/02/2020", "", "", '""', "", "", "YES"])
+    files = spark.createDataFrame(
+        [("good", good), ("bad", good + "\n" + good[2:].replace("2020,7", "2020,x")),
+         ("narrow", good + "\nR2,1"), ("unnamed", good.replace("R1", ""))],
+        "path string, content string")
+    rows, rejected = csv_text.typed_population(files)
+    row = rows.first()
+    assert rows.count() == 1 and row.source_file == "good"
+    assert (row.record_id, row.estimate, row.change, row.estimate_as_of, row.is_current_annual_est) == (
+        "R1", 7, None, date(2020, 1, 2), True)
+    assert (row.publication, row.fips_code) == ("", None)
+    assert {r.source_file: r.reason for r in rejected.collect()} == {
+        "bad": "estimate has a wrong type", "narrow": "a record has 2 fields instead of 19",
+        "unnamed": "record_id is missing"}
 
 
 def test_export_round_trip_quotes_text(spark, scratch_dir):
     df = spark.createDataFrame(
-        [("a,b", 'say "hi"', 0.1 + 0.2, None), ("line\nbreak", None, 1e-300, 5)],
+        [("a,b", 'say "hi"', 0.1 + 0.2, None), ("line\nbreak", None, 1e-300, 5),
+         (" spaces ", "", 1.0, 1)],
         "t string, u string, x double, n int")
     path = os.path.join(scratch_dir, "out.csv")
     csv_files.write_csv(df, path)
@@ -78,3 +116,8 @@ def test_ordered_mart_puts_nulls_like_a_database(spark):
         "county string, year int, total_sales double")
     got = [tuple(r) for r in ordered_mart(mart, "county_sales").collect()]
     assert got == [("A", 2024, 2.0), ("B", 2024, None), ("B", 2024, 5.0), (None, 2024, 1.0)]
+
+
+def test_positions_count_through_all_partitions(spark):
+    rows = numbered(spark.range(1000).repartition(7).orderBy("id"))
+    assert [(r.position, r.id) for r in rows.orderBy("id").collect()] == [(i + 1, i) for i in range(1000)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from salescast.operators.quality import MissingColumnsError
 from salescast.plans import ingestion
 from salescast.schemas import LIQUOR_SALES_COLUMNS
 from salescast.sources import ingest, landing, warehouse
-from salescast.sources.audit import AuditedTable
+from salescast.sources.audit import LEDGER_SCHEMA, AuditedTable
 from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table
 
@@ -82,3 +84,17 @@ def test_ingest_fails_naming_missing_columns_and_keeps_tables(spark, scratch_dir
     assert report.rows_written == store.read("sales").count()
     assert report.rows_read == lines.count()
     assert report.surplus_rows == lines.count() - lines.drop("source_file", "line_no").distinct().count()
+
+
+def test_ledger_committed_in_part_gives_every_row_once(spark, scratch_dir):
+    table = AuditedTable(spark, scratch_dir)
+    sales = read_table(spark, data_dir("sf0.001"), "liquor_sales")
+    table.append(sales)
+    whole = table.ledger().orderBy("batch").collect()
+    # A second table over the same data whose ledger got only half of its rows.
+    half = AuditedTable(spark, scratch_dir)
+    half.ledger_path = os.path.join(scratch_dir, "half_ledger")
+    spark.createDataFrame(whole[::2], LEDGER_SCHEMA).write.parquet(half.ledger_path)
+    half.append(sales)
+    assert half.read().count() == sales.count()
+    assert half.read().select(*sales.columns).exceptAll(sales).isEmpty()

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from datetime import date, timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, data_dir, duckdb_rows
 from salescast.models import artifacts, boosted, encoding, seasonal
 from salescast.operators import features, split
-from salescast.plans import modeling
-from salescast.schemas import DAILY_SERIES_COLUMNS
+from salescast.plans import forecasting, modeling, serving, training
+from salescast.schemas import DAILY_SERIES_COLUMNS, SUPERVISED_COLUMNS
+from salescast.sources.store import TableStore
 
 START = date(2021, 1, 1)
 
@@ -118,3 +122,44 @@ def test_seasonal_coefficients_forecast_like_the_single_machine_fit(spark):
     north = train.where(F.col("county") == "NORTH").toPandas()
     expected = seasonal.fit_and_forecast(north, got["ds"])
     assert abs(got["prediction"].to_numpy() - expected).max() < 1e-6
+
+
+@pytest.mark.parametrize("days", [100, 200, 300, 1000])
+def test_seasonal_forecast_is_no_worse_than_the_mean_on_any_history(days):
+    rng = np.random.default_rng(days)
+    at = np.arange(days + 60)
+    dates = pd.date_range("2022-01-01", periods=days + 60)
+    y = (100 + 0.02 * at + 20 * np.sin(2 * np.pi * at / 365.25) + 10 * np.sin(2 * np.pi * at / 7)
+         + rng.normal(0, 10, days + 60))
+    forecast = seasonal.fit_and_forecast(
+        pd.DataFrame({"ds": dates[:days], "y": y[:days]}), pd.Series(dates[days:]))
+    error = np.sqrt(np.mean((forecast - y[days:]) ** 2))
+    assert error <= np.sqrt(np.mean((y[:days].mean() - y[days:]) ** 2))
+
+
+def test_queries_on_the_split_read_the_sales_table_once(spark, monkeypatch):
+    reads = []
+    real = forecasting.read_table
+    monkeypatch.setattr(
+        forecasting, "read_table", lambda *args: (reads.append(args[2]), real(*args))[1])
+    for query in (modeling.design_matrix, modeling.seasonal_county_forecast,
+                  forecasting.time_split, forecasting.purged_time_split, serving.request_features):
+        reads.clear()
+        result = query(spark, data_dir("sf0.001"))
+        assert reads == ["liquor_sales"]
+        # The one read happened when the series was stored; what is left starts from there.
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert "sales_dollars" not in plan
+
+
+def test_training_job_stores_table_model_report_and_export(spark, scratch_dir):
+    job = training.TrainingJob(spark, scratch_dir)
+    settings = training.TrainingSettings(model_type="seasonal")
+    report = job.run(os.path.join(data_dir("sf0.01"), "warehouse_sales.parquet"), settings)
+    metrics = {(r.split, r.metric): r.value for r in report.collect()}
+    assert len(metrics) == report.count() == 13
+    assert metrics["validation", "r2"] > -5  # a few lines a day: hardly any signal
+    table = TableStore(spark, os.path.join(scratch_dir, "tables")).read("supervised")
+    assert table.columns == SUPERVISED_COLUMNS and table.count() > 0
+    assert os.path.isdir(os.path.join(scratch_dir, "validation_csv"))
+    assert os.path.isdir(os.path.join(scratch_dir, "models"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import Rows, assert_same_rows, data_dir
-from salescast.plans.refresh import MartRefresh, build_marts
+from salescast.plans.refresh import (
+    MartRefresh, build_marts, refresh_at_times, refresh_from_files, refresh_marts_after_change,
+)
 from salescast.schemas import SALES_COLUMNS
 from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table
@@ -100,3 +104,52 @@ def test_refresh_from_landing_files(spark, scratch_dir):
     store = TableStore(spark, store_root)
     totals = {(r.year, r.month): r.total_sales for r in store.read("store_sales").collect()}
     assert totals == {(2024, 1): 17.5, (2024, 3): 4.0}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_second_run_does_nothing_and_a_deleted_file_rebuilds_once(spark, scratch_dir, scale):
+    sales, pop, listing, manifest = _inputs(spark, scale)
+    job = MartRefresh(TableStore(spark, scratch_dir))
+
+    def action(files):
+        return {r.action for r in job.run(sales, pop, files, manifest).collect()}
+
+    assert action(listing) == {"build"}
+    assert action(listing) == {"none"}
+    fewer = listing.where(F.col("path") != listing.first()["path"])
+    assert [action(fewer) for _ in range(3)] == [{"rebuild"}, {"none"}, {"none"}]
+
+
+def test_stop_after_the_base_load_loses_no_later_row(spark, scratch_dir):
+    sales, pop, listing, manifest = _inputs(spark)
+    job = MartRefresh(TableStore(spark, scratch_dir))
+    early = sales.where("ordered_on < '2024-01-01'")
+    job.load_base(early, pop, listing.limit(5))
+    retry = MartRefresh(TableStore(spark, scratch_dir))
+    assert {r.action for r in retry.run(sales, pop, listing, manifest).collect()} == {"build"}
+    assert retry.store.read("sales").count() == sales.select(*SALES_COLUMNS).distinct().count()
+
+
+def test_bad_lines_and_files_of_the_landing_folder_are_kept_with_reasons(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    good = ",".join(SALES_COLUMNS) + "\n" + ",".join(
+        {"invoice_id": "I1", "ordered_on": "2024-02-30", "store_no": "1", "store_name": "S"}.get(c, "")
+        for c in SALES_COLUMNS)
+    files = spark.createDataFrame([("a", good), ("b", "x\n1")], "path string, content string")
+    listing = files.selectExpr("path", "timestamp'2024-01-01' AS modification_time", "1L AS length")
+    refresh_from_files(spark, store, files, listing,
+                       read_table(spark, data_dir("sf0.001"), "population_estimates"))
+    kept = {r.source_file: r.reason for r in TableStore(spark, store).read("sales_quarantine").collect()}
+    assert kept["a"] == "ordered_on:bad_type" and kept["b"].startswith("missing columns: invoice_id")
+
+
+def test_runs_after_changes_equal_a_build_from_nothing(spark):
+    base = data_dir("sf0.01")
+    runs = refresh_marts_after_change(spark, base).collect()
+    actions = {(r.run, r.action) for r in runs}
+    assert actions == {(1, "build"), (2, "rebuild"), (3, "none")}
+    fresh = refresh_at_times(
+        spark, read_table(spark, base, "landing_files"),
+        read_table(spark, base, "population_estimates"), ["2026-04-01 00:00:00"]).collect()
+    assert {(r.mart, r.rows_written) for r in runs if r.run == 2} == {
+        (r.mart, r.rows_written) for r in fresh}

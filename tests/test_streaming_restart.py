@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from frames import assert_same_rows, data_dir, duckdb_rows
+from frames import Rows, assert_same_rows, data_dir, duckdb_rows
 from salescast.operators import series
+from salescast.plans.refresh import build_marts
+from salescast.schemas import SALES_COLUMNS
 from salescast.sources.tables import read_table
 from salescast.streaming import sink
-from salescast.streaming.sales import StreamingDailySeries
+from salescast.streaming.sales import MartsOnArrival, StreamingDailySeries, StreamingSalesDedup
 
 
 class StopAfterWrite(Exception):
@@ -63,3 +65,50 @@ def test_compaction_keeps_results_and_reads_fewer_folders(spark, scratch_dir):
             assert len(sink.committed_folders(spark, job.table)) == 1
     assert len(sink.committed_folders(spark, job.table)) == 2  # the snapshot and one batch
     assert_same_rows(job.read(), duckdb_rows(series.DAILY_COUNTY_SERIES_SQL, base))
+
+
+def test_marts_on_arrival_equal_a_full_refresh_after_a_stop_and_a_compaction(
+        spark, scratch_dir, monkeypatch):
+    base = data_dir("odd")
+    population = read_table(spark, base, "population_estimates")
+    sales = read_table(spark, base, "liquor_sales")
+    # A year with returns and gift sets only: no mart row has a price in it.
+    sales = sales.withColumn("sales_liters", F.when(F.year("ordered_on") != 2022, F.col("sales_liters")))
+    landing = os.path.join(scratch_dir, "landing")
+    job = MartsOnArrival(spark, os.path.join(scratch_dir, "state"), population)
+    slices = [F.expr("hash(invoice_id) % 3 = 0"), F.expr("hash(invoice_id) % 3 != 0")]
+    sales.where(slices[0]).write.mode("append").parquet(landing)
+    job.run(landing)
+    job.compact()
+    sales.where(slices[1]).write.mode("append").parquet(landing)
+
+    real_commit = sink.CommitLog.commit
+
+    def stop_at_the_second_mart(self, keys, folder, attempt):
+        if "store_sales" in folder:
+            raise StopAfterWrite(folder)
+        real_commit(self, keys, folder, attempt)
+
+    monkeypatch.setattr(sink.CommitLog, "commit", stop_at_the_second_mart)
+    with pytest.raises(StreamingQueryException):
+        job.run(landing)
+    monkeypatch.setattr(sink.CommitLog, "commit", real_commit)
+    job.run(landing)
+
+    whole = build_marts(sales.select(*SALES_COLUMNS).distinct(), population)
+    for name, mart in whole.items():
+        stored = job.read_mart(name).select(*mart.columns)
+        assert_same_rows(stored, Rows(mart.columns, [tuple(r) for r in mart.collect()]))
+
+
+def test_distinct_lines_keep_their_first_arrival_without_state(spark, scratch_dir):
+    sales = read_table(spark, data_dir("odd"), "liquor_sales")
+    landing = os.path.join(scratch_dir, "landing")
+    job = StreamingSalesDedup(spark, os.path.join(scratch_dir, "state"))
+    for part in (0, 1):
+        sales.where(F.expr(f"pmod(hash(source_file), 2) = {part}")).write.mode("append").parquet(landing)
+        job.run(landing)
+        job.compact()
+    first = sales.groupBy(*SALES_COLUMNS).agg(F.min(F.struct("received_at", "source_file")).alias("f"))
+    expected = first.select(*SALES_COLUMNS, "f.source_file", "f.received_at")
+    assert job.read().exceptAll(expected).isEmpty() and job.read().count() == expected.count()
