@@ -38,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 # Words kept with their encoding in each task. A word met again after that is encoded again.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 800_000
 # Longer runs of spaces are encoded in parts of this length.
 SPACES = 256
 WORDS = re.compile(r" *[^ \n]+| +|\n")
@@ -67,26 +67,39 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 class WordEncoder:
-    """Encodes sets of words, sharing the work on common prefixes."""
+    """Encodes sets of words, sharing the work on common prefixes.
+
+    ``known`` holds words met lately, ``older`` those met before; a word that comes back moves to
+    the front, so frequent words stay however many rare ones pass by.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.pieces), default=1)
         self.unknown = min((s for _, s in vocabulary.pieces.values()), default=0.0) - 10
+        self.written = {
+            piece: np.array([i], "<i4").tobytes() for piece, (i, _) in vocabulary.pieces.items()}
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-
-    def encode(self, words: list[str]) -> bytes:
-        """The ids of all words one after another, as 32-bit numbers."""
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = set(words)
+        self.older: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Have the encodings of all these words in ``known``."""
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS // 2:
+            self.known, self.older, new = {}, self.known, words
+        again = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        new = new - again
         wide = {w for w in new if w.startswith("  ")} if self.vocabulary.merges else set()
         self.walk(sorted((new - wide) | {" " + w.lstrip(" ") for w in wide}))
         for word in wide:
             self.known[word] = self.after_spaces(word)
-        return b"".join(map(self.known.__getitem__, words))
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its marked words, as 32-bit numbers."""
+        self.learn(set().union(*texts))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
     def after_spaces(self, word: str) -> bytes:
         """The ids of a word after several spaces. Byte-pair models rank all runs of spaces last
@@ -104,41 +117,59 @@ class WordEncoder:
 
     def walk(self, words: list[str]) -> None:
         """Go through sorted words; ``ends[i]`` is how the encoding of the first i characters ends:
-        (score, last piece)."""
-        ends: list[tuple[float, str]] = [(0.0, "")]
+        (score, last piece, ids so far)."""
+        ends: list[tuple[float, str, bytes]] = [(0.0, "", b"")]
+        forward = self.last_standing if self.vocabulary.merges else self.best_scored
         before = ""
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
             del ends[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                ends.append(self.forward(word, end, ends))
-            self.known[word] = self.ids_of(ends)
+                ends.append(forward(word, end, ends))
+            self.known[word] = ends[-1][2]
             before = word
 
-    def forward(self, word: str, end: int, ends: list[tuple[float, str]]) -> tuple[float, str]:
-        pieces, best = self.vocabulary.pieces, None
+    def last_standing(self, word: str, end: int, ends: list) -> tuple[float, str, bytes]:
+        """The only last piece that a byte-pair model's merges leave beside the one before it."""
+        written, neighbours = self.written, self.neighbours
+        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+            piece = word[start:end]
+            ids = written.get(piece)
+            if ids is None:
+                if start < end - 1:
+                    continue
+                ids = self.as_bytes(piece)
+            _, last, so_far = ends[start]
+            if last:
+                stands = neighbours.get((last, piece))
+                if not (self.stand(last, piece) if stands is None else stands):
+                    continue
+            return 0.0, piece, so_far + ids
+        raise AssertionError(f"no encoding of {word[:end]!r}")
+
+    def best_scored(self, word: str, end: int, ends: list) -> tuple[float, str, bytes]:
+        """The last piece with the best sum of scores, as a unigram model wants it."""
+        best = None
         for start in range(end - 1, max(0, end - self.longest) - 1, -1):
             piece = word[start:end]
-            found = pieces.get(piece)
+            found = self.vocabulary.pieces.get(piece)
             if found is None and start < end - 1:
                 continue
-            score, last = ends[start]
-            if self.vocabulary.merges:
-                if not last or self.stand(last, piece):
-                    return 0.0, piece
-            else:
-                score += found[1] if found else self.unknown
-                if best is None or score > best[0]:
-                    best = score, piece
+            score = ends[start][0] + (found[1] if found else self.unknown)
+            if best is None or score > best[0]:
+                ids = self.written[piece] if found else self.as_bytes(piece)
+                best = score, piece, ends[start][2] + ids
         return best
 
+    def as_bytes(self, character: str) -> bytes:
+        """The ids of a character outside the vocabulary: those of its bytes."""
+        return np.array([self.vocabulary.bytes[b] for b in character.encode()], "<i4").tobytes()
+
     def stand(self, left: str, right: str) -> bool:
         """Whether the model's merges leave these two pieces side by side."""
         key = (left, right)
-        known = self.neighbours.get(key)
-        if known is None:
-            known = self.neighbours[key] = self.merge(left + right) == [left, right]
-        return known
+        self.neighbours[key] = self.merge(left + right) == [left, right]
+        return self.neighbours[key]
 
     def merge(self, text: str) -> list[str]:
         """Join the neighbours whose joint piece ranks highest, until none is left."""
@@ -151,18 +182,6 @@ class WordEncoder:
             at = min(ranked)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def ids_of(self, ends: list[tuple[float, str]]) -> bytes:
-        """Follow the last pieces back to the start of the word."""
-        ids: list[int] = []
-        at = len(ends) - 1
-        while at:
-            piece = ends[at][1]
-            found = self.vocabulary.pieces.get(piece)
-            ids += [found[0]] if found else [
-                self.vocabulary.bytes[b] for b in reversed(piece.encode())]
-            at -= len(piece)
-        return np.array(ids[::-1], "<i4").tobytes()
-
 
 PIECES = StructType([StructField("piece_ids", ArrayType(IntegerType()))])
 
@@ -175,10 +194,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = WordEncoder(Vocabulary(*shared.value))
 
         def compute(texts: pa.Array) -> list:
-            encoded = []
-            for text in texts.to_pylist():
-                words = WORDS.findall(" " + text.decode()) if text else []
-                encoded.append(encoder.encode(words))
+            encoded = encoder.encode([
+                WORDS.findall(" " + text.decode()) if text else [] for text in texts.to_pylist()])
             ends = np.cumsum([0, *map(len, encoded)]) // 4
             return [pa.ListArray.from_arrays(
                 pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), "<i4")))]

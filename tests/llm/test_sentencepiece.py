@@ -19,7 +19,7 @@ needs_model = pytest.mark.skipif(
 
 
 def encode(encoder: WordEncoder, text: str) -> list[int]:
-    return np.frombuffer(encoder.encode(WORDS.findall(" " + text)), "<i4").tolist() if text else []
+    return np.frombuffer(encoder.encode([WORDS.findall(" " + text)])[0], "<i4").tolist() if text else []
 
 
 @needs_model
@@ -50,7 +50,7 @@ def test_unigram_encodings_have_the_best_score():
                     if len(text) >= n and text[:n] in pieces), default=0.0)
 
     words = [" " + "".join(rng.choice("abc") for _ in range(rng.randint(1, 12))) for _ in range(300)]
-    encoder.encode(words)
+    encoder.learn(set(words))
     for word in words:
         ids = np.frombuffer(encoder.known[word], "<i4")
         assert math.isclose(sum(scores[i] for i in ids), best(word))
