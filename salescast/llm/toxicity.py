@@ -77,7 +77,7 @@ def sparse(rows: list[np.ndarray]) -> SparseRows:
 
 
 def fit(texts: list[bytes], labels: np.ndarray) -> Classifier:
-    rows = [ngram_buckets(text) for text in texts]
+    rows = [ngram_buckets(text).astype(np.int32) for text in texts]
     ratios = log_count_ratios(rows, labels)
     scaled = sparse([own[ratios[own] != 0] for own in rows])
     scaled = scaled._replace(values=ratios[scaled.features])
