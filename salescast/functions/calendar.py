@@ -45,11 +45,6 @@ def with_calendar(df: DataFrame, date_col: str = "ds") -> DataFrame:
     return df.withColumns(calendar_columns(F.col(date_col)))
 
 
-def year_month(ds: Column) -> tuple[Column, Column]:
-    """Integer year and month of a date, for grouping and joining."""
-    return F.year(ds), F.month(ds)
-
-
 CALENDAR_FEATURES_SQL = """
 SELECT ds,
        CAST(year(ds) AS INTEGER) AS year,

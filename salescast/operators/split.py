@@ -45,7 +45,7 @@ def approx_validation_cutoff(
 
 
 def time_split(table: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Label each row ``train`` (ds <= (SELECT cutoff FROM c)) or ``validation`` (ds > (SELECT cutoff FROM c)).
+    """Label each row ``train`` (``ds`` up to the cutoff) or ``validation`` (after it).
 
     ``cutoff`` is the one-row result of ``validation_cutoff``; it is used as a scalar subquery,
     computed once and compared with every row, with no join.
