@@ -15,6 +15,7 @@ from salescast.plans.forecasting import supervised_rows
 from salescast.schemas import LINE_PREDICTIONS_SCHEMA, SUPERVISED_COLUMNS
 from salescast.sources import csv_files, csv_text, ingest, landing, warehouse
 from salescast.sources.audit import AuditedTable
+from salescast.sources.corrections import CorrectedSales
 from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table, table_path
 from salescast.storage import join_path, new_run_folder
@@ -91,6 +92,17 @@ def append_sales_with_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read()
 
 
+def apply_sales_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge sales lines into a stored table year by year of arrival; the newest versions of all
+    invoice lines."""
+    table = CorrectedSales(spark, new_run_folder(spark, "apply_sales_corrections"))
+    sales = read_table(spark, base_dir, "liquor_sales")
+    arrived = F.year("received_at")
+    for row in sales.select(arrived.alias("year")).distinct().collect():
+        table.merge(sales.where(arrived == row["year"]), row["year"])
+    return table.read()
+
+
 def record_prediction_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append scored lines with their errors to a predictions table, batch by scoring id."""
     table = AuditedTable(

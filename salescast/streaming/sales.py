@@ -91,14 +91,15 @@ class StreamingSalesDedup:
         self.table = join_path(root, "distinct_sales")
         self.checkpoint = join_path(root, "_progress", "distinct_sales")
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the distinct lines of one batch; storing it again replaces it."""
         first = batch.groupBy(*SALES_COLUMNS).agg(
             F.min(F.struct("received_at", "source_file")).alias("first"))
         sink.write_batch(first, self.table, batch_id)
 
     def run(self, landing_folder: str):
         return sink.run_available(
-            sales_stream(self.spark, landing_folder), self.checkpoint, self._store_batch)
+            sales_stream(self.spark, landing_folder), self.checkpoint, self.store_batch)
 
     def compact(self):
         """Snapshot the earliest arrival of every line so later reads skip older batches."""

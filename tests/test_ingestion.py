@@ -12,7 +12,7 @@ from salescast.operators import predictions, split
 from salescast.operators.quality import MissingColumnsError
 from salescast.plans import ingestion
 from salescast.schemas import LIQUOR_SALES_COLUMNS
-from salescast.sources import ingest, landing, warehouse
+from salescast.sources import corrections, ingest, landing, warehouse
 from salescast.sources.audit import LEDGER_SCHEMA, AuditedTable
 from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table
@@ -25,6 +25,8 @@ CASES = {
     "load_warehouse_sales": (ingestion.load_warehouse_sales, warehouse.LOAD_WAREHOUSE_SALES_SQL),
     "record_prediction_errors": (
         ingestion.record_prediction_errors, predictions.RECORD_PREDICTION_ERRORS_SQL),
+    "apply_sales_corrections": (
+        ingestion.apply_sales_corrections, corrections.APPLY_SALES_CORRECTIONS_SQL),
     "export_validation_csv": (ingestion.export_validation_csv, split.VALIDATION_ROWS_SQL),
 }
 
@@ -98,3 +100,14 @@ def test_ledger_committed_in_part_gives_every_row_once(spark, scratch_dir):
     half.append(sales)
     assert half.read().count() == sales.count()
     assert half.read().select(*sales.columns).exceptAll(sales).isEmpty()
+
+
+def test_order_and_repetition_of_merges_change_nothing(spark, scratch_dir):
+    sales = read_table(spark, data_dir("odd"), "liquor_sales")
+    results = []
+    for name, order in (("a", [0, 1, 2]), ("b", [2, 0, 2, 1, 0])):
+        table = corrections.CorrectedSales(spark, os.path.join(scratch_dir, name))
+        for part in order:
+            table.merge(sales.where(f"pmod(hash(source_file, store_no), 3) = {part}"), part)
+        results.append(table.read())
+    assert results[0].exceptAll(results[1]).isEmpty() and results[1].exceptAll(results[0]).isEmpty()
