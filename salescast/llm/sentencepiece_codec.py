@@ -38,7 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 # Words kept with their encoding in each task. A word met again after that is encoded again.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 500_000
+# Pairs of pieces for which it is remembered whether a byte-pair model leaves them side by side.
+KNOWN_PAIRS = 500_000
 # Longer runs of spaces are encoded in parts of this length.
 SPACES = 256
 WORDS = re.compile(r" *[^ \n]+| +|\n")
@@ -168,6 +170,8 @@ class WordEncoder:
     def stand(self, left: str, right: str) -> bool:
         """Whether the model's merges leave these two pieces side by side."""
         key = (left, right)
+        if len(self.neighbours) >= KNOWN_PAIRS:
+            self.neighbours.clear()
         self.neighbours[key] = self.merge(left + right) == [left, right]
         return self.neighbours[key]
 
