@@ -54,5 +54,7 @@ def test_no_python_in_built_in_queries(spark, query):
 
 
 def test_only_the_seasonal_fit_runs_python(spark):
-    plan = plan_of(modeling.seasonal_county_forecast(spark, data_dir("sf0.001")))
-    assert "FlatMapGroupsInPandas" in plan
+    assert "FlatMapGroupsInPandas" in plan_of(
+        modeling.seasonal_coefficients(spark, data_dir("sf0.001")))
+    # Forecasts start from the stored coefficients.
+    assert "Pandas" not in plan_of(modeling.seasonal_county_forecast(spark, data_dir("sf0.001")))
