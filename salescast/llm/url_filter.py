@@ -3,9 +3,12 @@
 A rule names a host and the start of a path. It fits its host and all subdomains; the longest rule
 that fits decides. The addresses that rules decide also serve as labels for the others: each host
 has a tree of path templates, in which segments that vary (they hold digits, or their parent has
-very many children) become wildcards. Branches of one parent whose share of blocked addresses
-doesn't differ significantly are merged. An address without a rule is blocked if its template is
-nearly pure: if the smoothed share of blocked ones among its labelled addresses is high enough.
+very many children) become wildcards. Segments that a rule for the host names in full never do, so
+what a rule says of one folder isn't learned for its neighbours. Branches of one parent whose share
+of blocked addresses doesn't differ significantly are merged. An address without a rule is blocked
+if its template is nearly pure: if the smoothed share of blocked ones among its labelled addresses
+is high enough. That takes something to compare with: labels under the address's own first segment,
+or an allowed address that a rule decides on the same host.
 
 Only counts per template are shuffled to build the trees, never single addresses.
 
@@ -57,21 +60,40 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(after, r"^[^/?#]*([^?#]*)", 1)
 
 
+def host_fits(rule: Rule) -> Column:
+    return (F.col("host") == rule.host) | F.col("host").endswith("." + rule.host)
+
+
 def rule_columns(rules: Sequence[Rule]) -> tuple[Column, Column]:
     """The longest rule that fits ``host`` and ``path``, and its verdict; NULL if none does."""
     name, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
-        fits = ((F.col("host") == rule.host) | F.col("host").endswith("." + rule.host)
-                ) & F.col("path").startswith(rule.path)
+        fits = host_fits(rule) & F.col("path").startswith(rule.path)
         name = F.when(fits, rule.host + rule.path).otherwise(name)
         verdict = F.when(fits, rule.verdict).otherwise(verdict)
     return name, verdict
 
 
-def segments(path: Column) -> Column:
-    """The first ``DEPTH`` segments of a path and the rest; those with digits are wildcards."""
-    parts = F.array_remove(F.split(path, "/", DEPTH + 2), "")
-    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), WILDCARD).otherwise(s))
+def path_parts(path: Column) -> Column:
+    """The first ``DEPTH`` segments of a path and the rest."""
+    return F.array_remove(F.split(path, "/", DEPTH + 2), "")
+
+
+def named_parts(rules: Sequence[Rule]) -> Column:
+    """How many of the first ``parts`` of an address are named in full by a rule for its ``host``."""
+    found = [F.lit(0), F.lit(0)]
+    for rule in rules:
+        names = [F.lit(name) for name in rule.path.split("/")[:-1] if name][:DEPTH]
+        found += [
+            F.when(host_fits(rule) & (F.slice("parts", 1, n) == F.array(*names[:n])), n)
+            for n in range(1, len(names) + 1)]
+    return F.greatest(*found)
+
+
+def segments() -> Column:
+    """``parts`` with wildcards for those with digits, after the ``named`` ones."""
+    return F.transform("parts", lambda part, i: F.when(
+        part.rlike("[0-9]") & (i >= F.col("named")), WILDCARD).otherwise(part))
 
 
 def generalised(templates: DataFrame) -> DataFrame:
@@ -79,11 +101,11 @@ def generalised(templates: DataFrame) -> DataFrame:
     out = templates.withColumn("template", F.col("segments"))
     for level in range(1, DEPTH + 1):
         parent = F.slice("template", 1, level - 1)
-        own = F.try_element_at("template", F.lit(level))
+        own = F.when(F.col("named") < level, F.try_element_at("template", F.lit(level)))
         crowded = out.where(own.isNotNull()).groupBy("host", parent.alias("parent")).agg(
             F.approx_count_distinct(own).alias("children")).where(F.col("children") > MOST_CHILDREN)
         out = out.withColumn("parent", parent).join(crowded, ["host", "parent"], "left").select(
-            "host", "segments", "labelled", "blocked",
+            "host", "segments", "named", "labelled", "blocked",
             F.when(F.col("children").isNotNull() & own.isNotNull(), F.concat(
                 F.col("parent"), F.array(F.lit(WILDCARD)),
                 F.slice("template", level + 1, DEPTH + 2))).otherwise(F.col("template"))
@@ -94,9 +116,11 @@ def generalised(templates: DataFrame) -> DataFrame:
 def template_verdicts(addresses: DataFrame) -> DataFrame:
     """(host, segments, purity): the smoothed share of blocked addresses of every template.
 
-    ``addresses`` has host, segments and a ``label`` (block, allow or NULL).
+    It is NULL for addresses that have nothing to be compared with. ``addresses`` has host, segments,
+    the number of ``named`` ones and a ``label`` (block, allow or NULL).
     """
     counts = reliable_checkpoint(addresses.groupBy("host", "segments").agg(
+        F.max("named").alias("named"),
         F.count("label").alias("labelled"),
         F.count_if(F.col("label") == "block").alias("blocked")))
     tree = reliable_checkpoint(generalised(counts))
@@ -116,7 +140,14 @@ def template_verdicts(addresses: DataFrame) -> DataFrame:
     purity = compared.join(merged, ["host", "parent"], "left").select(
         "host", "template",
         ((blocked + SMOOTHING) / (labelled + 2 * SMOOTHING)).alias("purity"))
-    return tree.join(purity, ["host", "template"]).select("host", "segments", "purity")
+    first = F.coalesce(F.try_element_at("segments", F.lit(1)), F.lit("")).alias("first")
+    judged = counts.where("labelled > 0")
+    known = judged.select("host", first, F.lit(True).alias("known")).distinct()
+    allowing = judged.where("blocked < labelled").select(
+        "host", F.lit(True).alias("allowing")).distinct()
+    return tree.join(purity, ["host", "template"]).withColumn("first", first).join(
+        known, ["host", "first"], "left").join(allowing, "host", "left").select(
+        "host", "segments", F.when(F.coalesce("known", "allowing"), F.col("purity")).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -125,8 +156,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     name, decided = rule_columns(rules)
     addresses = pages.select(
         F.struct("*").alias("row"), host.alias("host"), path.alias("path")).select(
-        "row", "host", "path", segments(F.col("path")).alias("segments"),
-        name.alias("rule"), decided.alias("label"))
+        "row", "host", "path", path_parts(F.col("path")).alias("parts"),
+        name.alias("rule"), decided.alias("label")).withColumn("named", named_parts(rules)).select(
+        "row", "host", "path", segments().alias("segments"), "named", "rule", "label")
     purity = template_verdicts(addresses)
     learned = F.when(F.col("purity") >= BLOCKED_SHARE, "block").otherwise("allow")
     return addresses.join(purity, ["host", "segments"], "left").select(

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from salescast.llm.url_filter import Rule, judge_urls
 
 SCHEMA = "page_id long, url string, host string, verdict string"
@@ -46,5 +48,21 @@ def test_nodes_with_many_children_become_wildcards(spark):
     assert {r.verdict for r in found.values()} == {"block"}
 
 
+@pytest.mark.parametrize("folders", [40, 60])
+def test_many_folders_dont_spread_a_rule_to_their_neighbours(spark, folders):
+    names = ["en", "es", "fr", *(a + b for a in "ghijklmn" for b in "abcdefgh")][:folders]
+    found = judged(spark, [f"http://a.net/{name}/{i}" for name in names for i in range(5)])
+    blocked = {url for url, r in found.items() if r.verdict == "block"}
+    assert blocked == {f"http://a.net/{name}/{i}" for name in ("es", "fr") for i in range(5)}
+
+
+@pytest.mark.parametrize("folders", [40, 60])
+def test_blocked_folders_alone_say_nothing_of_others(spark, folders):
+    names = [a + b for a in "abcdefgh" for b in "abcdefgh"][:folders]
+    found = judged(spark, [f"http://c.org/{n}/x" for n in names], rules=[Rule("c.org", "/a", "block")])
+    assert {url for url, r in found.items() if r.verdict == "block"} == {
+        f"http://c.org/{n}/x" for n in names if n[0] == "a"}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
