@@ -5,8 +5,9 @@ where it has little link text and lowered where it has much. The node whose chil
 largest sum of densities holds the article. Only nodes at least as dense as the least dense one on
 the way from there up to the body can be chosen, which keeps out large but thin parts of a page.
 
-Parts that are never article text are skipped while reading: scripts, styles, menus, page headers
-and footers, sidebars, forms, and elements whose class or id names adverts, notices or comments.
+Parts that are never article text are skipped: scripts, styles, menus, page headers and footers,
+sidebars, forms, and elements whose class or id names adverts, notices or comments. Forms and such
+names don't count where they wrap the article itself.
 
 Defined cases: a NULL page is empty; a page without text outside such parts has an empty result.
 Broken markup is read like browsers do: unclosed elements end with the one around them, and a new
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 from html import unescape
 from math import e, log
 
@@ -39,9 +41,10 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 SKIPPED = frozenset(
-    "head nav footer aside form button select iframe noscript object dialog menu".split())
+    "head nav footer aside button select iframe noscript object dialog menu".split())
+# A whole class or id, or its first part: "sidebar-left", but not "no-sidebar".
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal"
+    r"(?:^|\s)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal"
     r"|newsletter|subscribe|comments?|disqus|respond|sidebar|widget|related|share|social|menu|nav"
     r"|navigation|breadcrumbs?|footer|masthead)(?=$|[\s_-])", re.I)
 INLINE = frozenset(
@@ -52,37 +55,47 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
         "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = frozenset("ul ol dl table body".split())
+ARTICLES = frozenset(("article", "main"))
 
 
 class Node:
-    """An element: counts of all it contains, and the range of text pieces it spans."""
+    """An element: counts of all it contains, and the ranges of text pieces and nodes it spans."""
 
-    __slots__ = ("name", "parent", "skipped", "link", "chars", "link_chars", "tags", "link_tags",
-                 "begin", "end", "density", "density_sum")
+    __slots__ = ("name", "parent", "skipped", "doubtful", "link", "chars", "link_chars", "tags",
+                 "link_tags", "articles", "begin", "end", "index", "after", "density",
+                 "density_sum")
 
-    def __init__(self, name: str, parent: Node | None, skipped: bool, begin: int):
+    def __init__(self, name: str, parent: Node | None, begin: int, index: int):
         self.name, self.parent, self.begin, self.end = name, parent, begin, begin
-        self.skipped = skipped or (parent is not None and parent.skipped)
+        self.index, self.after = index, index + 1
+        self.skipped = parent is not None and parent.skipped
+        self.doubtful = False
         self.link = name == "a" or (parent is not None and parent.link)
-        self.chars = self.link_chars = self.link_tags = 0
+        self.chars = self.link_chars = self.link_tags = self.articles = 0
         self.tags = 1
         self.density = self.density_sum = 0.0
 
+    def mostly_links(self) -> bool:
+        return self.link_chars * 2 > self.chars
 
-def is_skipped(name: str, attributes: str, parent: Node) -> bool:
-    if name in SKIPPED:
-        return True
+
+def is_skipped(name: str, parent: Node) -> bool:
     if name == "header":
-        while parent is not None and parent.name not in ("article", "main"):
+        while parent is not None and parent.name not in ARTICLES:
             parent = parent.parent
         return parent is None
-    return name != "body" and any(
+    return name in SKIPPED
+
+
+def is_doubtful(name: str, attributes: str) -> bool:
+    """Whether an element is to be skipped unless it turns out to wrap the article."""
+    return name == "form" or any(
         SKIPPED_NAMES.search("".join(found)) for found in NAMES.findall(attributes))
 
 
 def parse(page: str) -> tuple[list[Node], list[str]]:
     """The nodes, each after its parent, and the pieces of text outside skipped parts."""
-    top = Node("body", None, False, 0)
+    top = Node("body", None, 0, 0)
     nodes, pieces, at = [top], [], 0
     current = top
 
@@ -100,7 +113,10 @@ def parse(page: str) -> tuple[list[Node], list[str]]:
         nonlocal current
         while True:
             ended, current = current, current.parent
-            ended.end = len(pieces)
+            ended.end, ended.after = len(pieces), len(nodes)
+            if ended.name in ARTICLES and ended.chars and not ended.doubtful:
+                ended.articles += 1
+            current.articles += ended.articles
             current.chars += ended.chars
             current.link_chars += ended.link_chars
             current.tags += ended.tags
@@ -136,7 +152,9 @@ def parse(page: str) -> tuple[list[Node], list[str]]:
             None if name in INLINE else open_one(("p",), CONTAINERS))
         if ended is not None:
             close(ended)
-        current = Node(name, current, is_skipped(name, tag[4], current), len(pieces))
+        current = Node(name, current, len(pieces), len(nodes))
+        current.skipped = current.skipped or is_skipped(name, current.parent)
+        current.doubtful = not current.skipped and is_doubtful(name, tag[4])
         nodes.append(current)
     add_text(page[at:])
     if current is not top:
@@ -144,10 +162,45 @@ def parse(page: str) -> tuple[list[Node], list[str]]:
         while outer.parent is not top:
             outer = outer.parent
         close(outer)
-    top.end = len(pieces)
+    top.end, top.after = len(pieces), len(nodes)
+    drop_doubtful(nodes, pieces)
     return nodes, pieces
 
 
+def ancestors(node: Node) -> Iterator[Node]:
+    while node.parent is not None:
+        node = node.parent
+        yield node
+
+
+def wraps_article(node: Node, body: Node) -> bool:
+    """Whether an element holds an article, or most of the page's text and no article is beside it."""
+    if node.articles:
+        return True
+    if node.chars * 2 <= body.chars or node.mostly_links():
+        return False
+    home = next((n for n in ancestors(node) if n.name in ARTICLES), body)
+    return home.articles == (home.name in ARTICLES and not home.doubtful)
+
+
+def drop_doubtful(nodes: list[Node], pieces: list[str]) -> None:
+    """Take the text of doubtful elements out of the page, unless they wrap the article."""
+    dropped, at = [], 0
+    while at < len(nodes):
+        node = nodes[at]
+        at += 1
+        if node.doubtful and not wraps_article(node, nodes[0]):
+            dropped.append(node)
+            at = node.after
+    for node in dropped:
+        for other in ancestors(node):
+            other.chars -= node.chars
+            other.link_chars -= node.link_chars
+        for inner in nodes[node.index:node.after]:
+            inner.chars = inner.link_chars = 0
+        pieces[node.begin:node.end] = [" "] * (node.end - node.begin)
+
+
 def density(node: Node, body: Node) -> float:
     """Characters per tag, adjusted for the share of link text in the node and in the page."""
     if not node.chars:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from salescast.llm.html_text import extract_text, main_text
@@ -27,6 +29,28 @@ def test_main_text(page):
     assert main_text(page) == PAGES[page]
 
 
+PART = f"<p>{LONG}</p>" * 5
+
+
+def words(markup: str) -> str:
+    return " ".join(re.sub("<[^>]*>", " ", markup).split())
+
+
+@pytest.mark.parametrize("name", [
+    "content no-sidebar", "has-sidebar", "post with-comments", "sidebar-layout", "widget", "menu-open"])
+def test_wrappers_named_like_skipped_parts(name):
+    advert = "<div class='ad-top'>Buy now, only today, for everyone</div>"
+    for inner in (PART, f"<article>{PART}</article>", f"<main>{PART}</main>"):
+        assert main_text(f"<div class='{name}'>{advert}{inner}</div>") == words(PART)
+    assert main_text(f"<main><div id='{name}'>{PART}</div></main>") == words(PART)
+    assert main_text(f"<form>{PART}</form>") == words(PART)
+
+
+def test_long_comments_beside_an_article_are_skipped():
+    page = f"<main><article><p>{LONG}</p></article><div id='comments'>{PART}</div></main>"
+    assert main_text(page) == LONG
+
+
 def test_odd_rows(spark):
     deep = "<div>" * 3000 + LONG + "</div>" * 2999
     pages = spark.createDataFrame(
