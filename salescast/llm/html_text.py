@@ -2,8 +2,13 @@
 
 Each page is parsed into its tree. A node's density is its number of characters per tag, raised
 where it has little link text and lowered where it has much. The node whose children have the
-largest sum of densities holds the article. Only nodes at least as dense as the least dense one on
-the way from there up to the body can be chosen, which keeps out large but thin parts of a page.
+largest sum of densities is the core of the article. The least dense node on the way from there up
+to the body sets a threshold; the densest part of every other branch that reaches it is kept too.
+All parts are joined in page order.
+
+Density grows with size, so short parts of an article would miss the threshold. Hence a branch needs
+only a share of it, headings before the core are kept, and so is all of the ``<article>`` or
+``<main>`` around the core, apart from lists of links.
 
 Parts that are never article text are skipped: scripts, styles, menus, page headers and footers,
 sidebars, forms, and elements whose class or id names adverts, notices or comments. Forms and such
@@ -56,6 +61,9 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
         "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = frozenset("ul ol dl table body".split())
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Share of the threshold that other parts of an article must reach.
+PART_DENSITY = 0.5
 
 
 class Node:
@@ -63,7 +71,7 @@ class Node:
 
     __slots__ = ("name", "parent", "skipped", "doubtful", "link", "chars", "link_chars", "tags",
                  "link_tags", "articles", "begin", "end", "index", "after", "density",
-                 "density_sum")
+                 "density_sum", "core")
 
     def __init__(self, name: str, parent: Node | None, begin: int, index: int):
         self.name, self.parent, self.begin, self.end = name, parent, begin, begin
@@ -74,6 +82,7 @@ class Node:
         self.chars = self.link_chars = self.link_tags = self.articles = 0
         self.tags = 1
         self.density = self.density_sum = 0.0
+        self.core = self
 
     def mostly_links(self) -> bool:
         return self.link_chars * 2 > self.chars
@@ -212,21 +221,71 @@ def density(node: Node, body: Node) -> float:
     return node.chars / node.tags * log(max(evidence, 1.0)) / log(base + e)
 
 
+def only_headings(node: Node, nodes: list[Node]) -> bool:
+    inside = nodes[node.index:node.after]
+    return node.chars > 0 and node.chars == sum(n.chars for n in inside if n.name in HEADINGS)
+
+
+def dense_parts(branch: Node, nodes: list[Node], threshold: float) -> list[Node]:
+    """The core of a branch that reaches the threshold, and those of its other branches that do."""
+    parts, at = {}, branch.index
+    while at < branch.after:
+        node = nodes[at]
+        if node.density >= threshold:
+            parts[node.core.index] = node.core
+        at = node.after if node.index in parts or node.density < threshold else at + 1
+    return list(parts.values())
+
+
+def article_ranges(nodes: list[Node]) -> list[tuple[int, int]]:
+    """The ranges of text pieces that make up the article."""
+    core = nodes[0].core
+    path = [core, *ancestors(core)]
+    threshold = PART_DENSITY * min(node.density for node in path)
+    home = next((i for i, node in enumerate(path) if node.name in ARTICLES), 0)
+    ranges = [(core.begin, core.end)]
+    for i, (inner, outer) in enumerate(zip(path, path[1:])):
+        at, text_from = outer.index + 1, outer.begin
+        while at < outer.after:
+            branch = nodes[at]
+            at = branch.after
+            whole = branch is not inner and (
+                branch.name in INLINE or not branch.mostly_links() or only_headings(branch, nodes))
+            if i < home:
+                if not whole:
+                    ranges.append((text_from, branch.begin))
+                    text_from = branch.end
+            elif branch is not inner:
+                if branch.end <= core.begin and only_headings(branch, nodes):
+                    ranges.append((branch.begin, branch.end))
+                else:
+                    ranges += [(n.begin, n.end) for n in dense_parts(branch, nodes, threshold)]
+        if i < home:
+            ranges.append((text_from, outer.end))
+    return sorted(ranges)
+
+
 def main_text(page: str) -> str:
     nodes, pieces = parse(page)
     body = nodes[0]
     for node in reversed(nodes):
         node.density = density(node, body)
+        if node.density_sum >= node.core.density_sum:
+            node.core = node
         # Bold words or links inside a paragraph are no parts of an article by themselves.
-        if node.parent is not None and node.name not in INLINE:
-            node.parent.density_sum += node.density
-    best = max(nodes, key=lambda n: n.density_sum)
-    threshold, node = best.density, best
-    while node.parent is not None:
-        node = node.parent
-        threshold = min(threshold, node.density)
-    chosen = max((n for n in nodes if n.density >= threshold), key=lambda n: n.density_sum)
-    return " ".join("".join(pieces[chosen.begin:chosen.end]).split())
+        outer = node.parent
+        if outer is not None:
+            if node.name not in INLINE:
+                outer.density_sum += node.density
+            if outer.core is outer or node.core.density_sum >= outer.core.density_sum:
+                outer.core = node.core
+    text, at = [], 0
+    for begin, end in article_ranges(nodes):
+        if begin > at:
+            text.append(" ")
+        text += pieces[begin:end]
+        at = end
+    return " ".join("".join(text).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -30,12 +30,29 @@ def test_main_text(page):
 
 
 PART = f"<p>{LONG}</p>" * 5
+SHORT = "<p>Nobody spoke against it.</p><p>The vote is on Friday.</p>"
+LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>Another story {i}</a></li>" for i in range(9)) + "</ul>"
 
 
 def words(markup: str) -> str:
     return " ".join(re.sub("<[^>]*>", " ", markup).split())
 
 
+@pytest.mark.parametrize("kind", ["section", "div"])
+@pytest.mark.parametrize("second", [PART, f"<p>{LONG}</p>" * 2])
+def test_articles_of_several_parts_are_whole(kind, second):
+    parts = f"<{kind}>{PART}</{kind}><{kind}>{second}</{kind}>"
+    for page in (f"<article>{parts}</article>", f"<div>{parts}</div>"):
+        assert main_text(f"<body>{MENU}{page}{LINKS}</body>") == words(parts)
+
+
+def test_short_parts_and_headings_beside_the_text():
+    page = f"<main><h1>Harbour</h1><div>{PART}</div><section>{SHORT}</section>{LINKS}</main>"
+    assert main_text(page) == words(f"Harbour {PART} {SHORT}")
+    assert main_text(f"<div><div><h1>Harbour</h1></div><div>{PART}</div></div>{LINKS}") == words(
+        f"Harbour {PART}")
+
+
 @pytest.mark.parametrize("name", [
     "content no-sidebar", "has-sidebar", "post with-comments", "sidebar-layout", "widget", "menu-open"])
 def test_wrappers_named_like_skipped_parts(name):
