@@ -119,7 +119,7 @@ class WordEncoder:
 
     def walk(self, words: list[str]) -> None:
         """Go through sorted words; ``ends[i]`` is how the encoding of the first i characters ends:
-        (score, last piece, ids so far)."""
+        (score, last piece, ids of that piece)."""
         ends: list[tuple[float, str, bytes]] = [(0.0, "", b"")]
         forward = self.last_standing if self.vocabulary.merges else self.best_scored
         before = ""
@@ -128,7 +128,12 @@ class WordEncoder:
             del ends[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 ends.append(forward(word, end, ends))
-            self.known[word] = ends[-1][2]
+            ids, at = [], len(word)
+            while at:
+                _, piece, own = ends[at]
+                ids.append(own)
+                at -= len(piece)
+            self.known[word] = b"".join(reversed(ids))
             before = word
 
     def last_standing(self, word: str, end: int, ends: list) -> tuple[float, str, bytes]:
@@ -141,12 +146,12 @@ class WordEncoder:
                 if start < end - 1:
                     continue
                 ids = self.as_bytes(piece)
-            _, last, so_far = ends[start]
+            last = ends[start][1]
             if last:
                 stands = neighbours.get((last, piece))
                 if not (self.stand(last, piece) if stands is None else stands):
                     continue
-            return 0.0, piece, so_far + ids
+            return 0.0, piece, ids
         raise AssertionError(f"no encoding of {word[:end]!r}")
 
     def best_scored(self, word: str, end: int, ends: list) -> tuple[float, str, bytes]:
@@ -159,8 +164,7 @@ class WordEncoder:
                 continue
             score = ends[start][0] + (found[1] if found else self.unknown)
             if best is None or score > best[0]:
-                ids = self.written[piece] if found else self.as_bytes(piece)
-                best = score, piece, ends[start][2] + ids
+                best = score, piece, self.written[piece] if found else self.as_bytes(piece)
         return best
 
     def as_bytes(self, character: str) -> bytes:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from functools import cache
 
 import numpy as np
@@ -56,6 +57,20 @@ def test_unigram_encodings_have_the_best_score():
         assert math.isclose(sum(scores[i] for i in ids), best(word))
 
 
+@pytest.mark.parametrize("merges", [True, False])
+def test_memory_grows_with_the_length_of_a_word(merges):
+    pieces = {" ": (0, -9.0), "a": (1, -8.0), "b": (2, -7.0), "ab": (3, -1.0)}
+    encoder = WordEncoder(Vocabulary(pieces, list(range(100, 356)), merges))
+    tracemalloc.start()
+    try:
+        ids = encode(encoder, "abb" * 33_333 + "a")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ids == [0, *[3, 2] * 33_333, 1]
+    assert peak < 100_000_000
+
+
 @needs_model
 def test_decoding_restores_odd_texts(odd_documents, no_documents):
     vocabulary = load_vocabulary(default_model())
