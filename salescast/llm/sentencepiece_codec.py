@@ -241,13 +241,13 @@ def default_model() -> str:
 
 
 def piece_report(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Per document: its number of pieces, digests of the ids and of the text decoded from them,
-    and whether that is the document's own text."""
+    """Per document: its piece ids, their number, digests of the ids and of the text decoded from
+    them, and whether that is the document's own text."""
     vocabulary = load_vocabulary(model or default_model())
     documents = read(spark, folder, "documents").select("doc_id", "text")
     decoded = decode_documents(encode_documents(documents, vocabulary), vocabulary)
     return decoded.select(
-        "row.doc_id", F.size("piece_ids").cast("long").alias("n_pieces"),
+        "row.doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
         F.xxhash64("piece_ids").alias("pieces_hash"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.col("decoded") == F.coalesce("row.text", F.lit(""))).alias("restored"))

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from salescast.llm.sentencepiece_codec import (
     WORDS, Vocabulary, WordEncoder, decode_documents, default_model, encode_documents,
-    encode_with_pieces, load_vocabulary,
+    encode_with_pieces, load_vocabulary, piece_report,
 )
 
 needs_model = pytest.mark.skipif(
@@ -81,3 +81,14 @@ def test_decoding_restores_odd_texts(odd_documents, no_documents):
     assert sorted(encoded.columns) == sorted(odd_documents.columns)
     assert encoded.exceptAll(encoded.where("text IS NULL OR size(piece_ids) > 0 OR text = ''")).isEmpty()
     assert encode_with_pieces(no_documents).count() == 0
+
+
+@needs_model
+def test_report_holds_the_ids(spark, odd_documents, tmp_path):
+    odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
+    library = SentencePieceProcessor(model_file=default_model())
+    # A "▁" in a text, as in the next document, is kept here but is a space to the library.
+    texts = {r.doc_id: r.text or "" for r in odd_documents.where("doc_id < 7").collect()}
+    found = piece_report(spark, str(tmp_path)).where("doc_id < 7").collect()
+    assert {r.doc_id: r.piece_ids for r in found} == {
+        i: library.encode(text) for i, text in texts.items()}
