@@ -41,7 +41,7 @@ def train_on_labels(
     chosen = (labels.where("doc_id IS NOT NULL AND label IN (0, 1)").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
     # The sample has a fixed size, so every task can hold it.
-    sample = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels, size = [], [], 0

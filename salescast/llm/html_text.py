@@ -40,18 +40,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)"
-    rf"|<(script|style|template|textarea|svg)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|template|textarea|svg)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>"
     r"|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 SKIPPED = frozenset(
     "head nav footer aside button select iframe noscript object dialog menu".split())
+NAMES_OF_EXTRAS = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter"
+    r"|subscribe|comments?|disqus|respond|sidebar|widget|related|share|social|menu|nav|navigation"
+    r"|breadcrumbs?|footer|masthead)")
 # A whole class or id, or its first part: "sidebar-left", but not "no-sidebar".
-SKIPPED_NAMES = re.compile(
-    r"(?:^|\s)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal"
-    r"|newsletter|subscribe|comments?|disqus|respond|sidebar|widget|related|share|social|menu|nav"
-    r"|navigation|breadcrumbs?|footer|masthead)(?=$|[\s_-])", re.I)
+SKIPPED_NAMES = re.compile(rf"(?:^|\s){NAMES_OF_EXTRAS}(?=$|[\s_-])", re.I)
+# Inside an article, where "related-work" can be a chapter, a further part has to name a list or box.
+SKIPPED_IN_ARTICLES = re.compile(
+    rf"(?:^|\s){NAMES_OF_EXTRAS}(?:[_-]+(?:{NAMES_OF_EXTRAS}|area|bars?|block|box|buttons?|container"
+    r"|form|icons?|inner|items?|left|links?|list|media|posts?|articles?|right|section|slot|stories"
+    r"|thread|top|bottom|unit|wrap|wrapper|\d+))*(?=$|\s)", re.I)
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span"
     " strike strong sub sup time tt u var wbr".split())
@@ -96,10 +103,16 @@ def is_skipped(name: str, parent: Node) -> bool:
     return name in SKIPPED
 
 
-def is_doubtful(name: str, attributes: str) -> bool:
+def is_doubtful(name: str, attributes: str, parent: Node) -> bool:
     """Whether an element is to be skipped unless it turns out to wrap the article."""
-    return name == "form" or any(
-        SKIPPED_NAMES.search("".join(found)) for found in NAMES.findall(attributes))
+    if name == "form":
+        return True
+    found = ["".join(names) for names in NAMES.findall(attributes)]
+    if not any(map(SKIPPED_NAMES.search, found)):
+        return False
+    while parent is not None and parent.name not in ARTICLES:
+        parent = parent.parent
+    return parent is None or any(map(SKIPPED_IN_ARTICLES.search, found))
 
 
 def parse(page: str) -> tuple[list[Node], list[str]]:
@@ -163,7 +176,7 @@ def parse(page: str) -> tuple[list[Node], list[str]]:
             close(ended)
         current = Node(name, current, len(pieces), len(nodes))
         current.skipped = current.skipped or is_skipped(name, current.parent)
-        current.doubtful = not current.skipped and is_doubtful(name, tag[4])
+        current.doubtful = not current.skipped and is_doubtful(name, tag[4], current.parent)
         nodes.append(current)
     add_text(page[at:])
     if current is not top:

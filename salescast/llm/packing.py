@@ -17,12 +17,13 @@ any others. Names of special tokens inside a text are ordinary text.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import struct
 import sys
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -46,15 +47,18 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Words whose ids a task remembers, about 100 MB.
 KNOWN_WORDS = 500_000
 
-SPACE_RUN = re.compile(r" \s|\s ")
+RUN = re.compile(r"[ \n]\s|\s[ \n]")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Punctuation that forms a token of its own after a letter.
+ENDINGS = ".,;:!?"
 
 
 class WordEncoder:
     """Token ids of texts, from the remembered ids of their words.
 
-    A byte-level tokenizer starts a new word at a single space between other characters, so texts
-    can be cut there and each different word encoded once.
+    A byte-level tokenizer starts a new word at a line break or a single space between other
+    characters, and at punctuation after a letter. So texts can be cut there, and each different word
+    encoded once.
     """
 
     def __init__(self, definition: str):
@@ -67,22 +71,39 @@ class WordEncoder:
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
-    def learn(self, known: dict[str, bytes], words: Iterable[str], before: str) -> None:
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            own = found.ids
+            yield struct.pack(f"<{len(own)}I", *own)
+
+    def learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
         new = [word for word in words if word not in known]
-        found = self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)
-        for word, encoded in zip(new, found, strict=True):
-            ids = encoded.ids
-            known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        stems = [word.rstrip(ENDINGS) for word in new]
+        stems = [stem if stem[-1:].isalpha() else word for stem, word in zip(stems, new)]
+        plain = [stem for stem in set(stems) if stem not in known]
+        known.update(zip(plain, self.ids([before + stem for stem in plain]), strict=True))
+        ends = {word[len(stem):] for word, stem in zip(new, stems)}
+        end_ids = dict(zip(ends, self.ids(list(ends)), strict=True))
+        for word, stem in zip(new, stems):
+            known[word] = known[stem] + end_ids[word[len(stem):]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         if len(self.first) + len(self.later) > KNOWN_WORDS:
             self.first, self.later = {}, {}
-        cut = [SINGLE_SPACE.split(t) if SPACE_RUN.search(t) else t.split(" ") for t in texts]
-        self.learn(self.first, {words[0] for words in cut}, "")
-        self.learn(self.later, set().union(*(words[1:] for words in cut)), " ")
-        later = self.later
-        return [b"".join([self.first[words[0]], *[later[w] for w in words[1:]]]) for words in cut]
+        cut = [[SINGLE_SPACE.split(text)] if RUN.search(text)
+               else [line.split(" ") for line in text.split("\n")] for text in texts]
+        # Garbage collection would go through all remembered words again and again.
+        gc.disable()
+        try:
+            self.learn(self.first, {"\n", *(line[0] for lines in cut for line in lines)}, "")
+            self.learn(
+                self.later, set().union(*(line[1:] for lines in cut for line in lines)), " ")
+        finally:
+            gc.enable()
+        first, later, line_break = self.first, self.later.__getitem__, self.first["\n"]
+        return [line_break.join([first[line[0]] + b"".join(map(later, line[1:])) for line in lines])
+                for lines in cut]
 
 
 def token_pieces(documents: DataFrame, definition: str, size: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -17,8 +17,9 @@ An anchor around which very many different texts stand (the end of a popular pas
 window by window, spread over all tasks.
 
 Defined cases: a NULL text is empty and loses nothing, like any text under 100 bytes. Documents
-without id come after all others. Documents that share an id are ordered by a hash of their text;
-if the text is equal too they are one document and get the same result.
+without id come after all others (whose ids are under 2^62), ordered by a hash of their text, and so
+are documents that share an id; if the text is equal too they are one document and get the same
+result.
 """
 
 from __future__ import annotations
@@ -48,10 +49,11 @@ ANCHOR = 24
 # Different texts around one anchor from which on they are compared window by window. One task
 # holds the texts of an anchor up to there: about 10 MB.
 CROWDED = 50_000
-LAST_ID = (1 << 63) - 1
+# Documents without id are numbered from here on.
+UNNAMED = 1 << 62
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
-PASSAGES = "anchor long, content long, doc long, tie int, at int, windows int"
+PASSAGES = "anchor long, content long, doc long, tie long, at int, windows int"
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -119,11 +121,15 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
 
 
 def identified(documents: DataFrame) -> DataFrame:
-    """``row`` with the document's place in the order of the corpus: ``doc``, then ``tie``."""
+    """``row`` with the document's place in the order of the corpus: ``doc``, then ``tie``.
+
+    Different texts without id differ in two hashes of 126 bits together.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64(F.lit(0), "text"), 2) + F.lit(UNNAMED)
     return documents.select(
         F.struct("*").alias("row"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-        F.xxhash64("text").bitwiseAND(0x7FFFFFFF).cast("int").alias("tie"),
+        F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"),
+        F.xxhash64("text").alias("tie"),
         F.coalesce("text", F.lit("")).alias("text"))
 
 
@@ -211,7 +217,7 @@ def settle_passages(found: DataFrame) -> DataFrame:
 
     return (found.repartition("anchor")
             .sortWithinPartitions("anchor", "content", "doc", "tie", "at")
-            .mapInArrow(run, "doc long, tie int, at int, windows int, anchor long, rivals int"))
+            .mapInArrow(run, "doc long, tie long, at int, windows int, anchor long, rivals int"))
 
 
 def edge_texts(texts: DataFrame, settled: DataFrame) -> DataFrame:
@@ -260,7 +266,7 @@ def shared_windows(pieces: DataFrame) -> DataFrame:
     return (pieces.dropDuplicates(["bucket", "doc", "tie", "at"]).repartition("bucket")
             .sortWithinPartitions("doc", "tie", "at")
             .select("doc", "tie", "at", "piece")
-            .mapInArrow(run, "doc long, tie int, at int, windows int"))
+            .mapInArrow(run, "doc long, tie long, at int, windows int"))
 
 
 def remove_repeated_text(documents: DataFrame, whole_characters: bool = False) -> DataFrame:

@@ -36,7 +36,11 @@ ORDERS = (4, 5, 6, 7)
 SMOOTHING = 5.0
 # Only n-grams with at least this log-count ratio take part. Those that speak against toxicity are
 # left out: a long text has so many that they would drown an insult.
-LEAST_RATIO = 2.0
+LEAST_RATIO = 1.5
+# Parts of the training texts that are scored in turn to find the limit.
+CALIBRATION_PARTS = 5
+# False alarms that weigh as much as one missed text.
+MISS_COST = 2
 ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -76,17 +80,46 @@ def sparse(rows: list[np.ndarray]) -> SparseRows:
     return SparseRows(starts, features, np.ones(len(features)))
 
 
-def fit(texts: list[bytes], labels: np.ndarray) -> Classifier:
-    rows = [ngram_buckets(text).astype(np.int32) for text in texts]
+def fitted(rows: list[np.ndarray], labels: np.ndarray) -> Classifier:
+    """A classifier of rows of n-grams. Scaling an n-gram by its ratio is part of its weight."""
     ratios = log_count_ratios(rows, labels)
     scaled = sparse([own[ratios[own] != 0] for own in rows])
     scaled = scaled._replace(values=ratios[scaled.features])
-    weights, bias = train(scaled, labels, len(ratios), rate=0.3, l1=0.0, l2=0.3)
+    weights, bias = train(scaled, labels, len(ratios), passes=8, rate=0.3, l1=0.0, l2=0.1)
     return Classifier((weights * ratios).astype(np.float32), bias)
 
 
+def best_limit(evidence: np.ndarray, labels: np.ndarray) -> float:
+    """The evidence from which on a text is best called toxic, half-way between two texts."""
+    order = np.argsort(evidence)
+    evidence, toxic = evidence[order], labels[order] == 1
+    missed, alarms = np.cumsum(toxic), np.cumsum(~toxic[::-1])[::-1]
+    cost = MISS_COST * missed[:-1] + alarms[1:]
+    best = np.flatnonzero(cost == cost.min())
+    at = best[np.argmax(evidence[best + 1] - evidence[best])]
+    return (evidence[at] + evidence[at + 1]) / 2
+
+
+def fit(texts: list[bytes], labels: np.ndarray) -> Classifier:
+    """A classifier whose ``LEAST_SCORE`` stands for the limit that is best for unseen texts.
+
+    Each part of the training texts is scored by a classifier of the others to find that limit.
+    """
+    rows = [ngram_buckets(text).astype(np.int32) for text in texts]
+    classifier = fitted(rows, labels)
+    if np.bincount(labels.astype(int), minlength=2).min() < CALIBRATION_PARTS:
+        return classifier
+    evidence, part = np.zeros(len(rows)), np.arange(len(rows)) % CALIBRATION_PARTS
+    for own in range(CALIBRATION_PARTS):
+        others = fitted([rows[i] for i in np.flatnonzero(part != own)], labels[part != own])
+        scores = sparse([rows[i] for i in np.flatnonzero(part == own)]).scores(*others)
+        evidence[part == own] = np.log(scores / (1 - scores))
+    shift = np.log(LEAST_SCORE / (1 - LEAST_SCORE)) - best_limit(evidence, labels)
+    return classifier._replace(bias=classifier.bias + float(shift))
+
+
 def score(texts: pa.Array, classifier: Classifier) -> np.ndarray:
-    """Probability of toxicity. Scaling an n-gram by its ratio is part of its weight."""
+    """Scores from 0 to 1; from ``LEAST_SCORE`` on, a text counts as toxic."""
     known = classifier.weights != 0
     rows = [ngram_buckets(text, known) for text in texts.to_pylist()]
     return sparse(rows).scores(classifier.weights, classifier.bias)

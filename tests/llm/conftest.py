@@ -4,7 +4,7 @@ import pytest
 from invented import sentence
 
 COLUMNS = ("doc_id long, text string, lang string, row string, score double, component_id long, "
-           "spans string, piece_ids string, words int")
+           "spans string, piece_ids string, words int, label string, ids int, form string, tie int")
 
 
 @pytest.fixture()
@@ -18,7 +18,7 @@ def odd_documents(spark):
         (9, "ba " * 300), (10, "x"), (11, "𝄞" * 60 + sentence(7, 5)), (12, "𝄞" * 60 + sentence(8, 5)),
     ]
     return spark.createDataFrame(
-        [(i, t, None, "r", 0.5, 7, "s", "p", 3) for i, t in texts], COLUMNS).repartition(3)
+        [(i, t, None, "r", 0.5, 7, "s", "p", 3, "l", 4, "f", 5) for i, t in texts], COLUMNS).repartition(3)
 
 
 @pytest.fixture()

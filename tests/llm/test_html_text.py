@@ -68,6 +68,30 @@ def test_long_comments_beside_an_article_are_skipped():
     assert main_text(page) == LONG
 
 
+@pytest.mark.parametrize("extra", [
+    "<svg/>", "<svg class='i'/>", "<svg viewBox=\"0 0 9 9\" />", "<svg><path d='M0'/></svg>",
+    "<svg class='a/b'><text>Up</text></svg>", "<script src='x'/></script>"])
+def test_icons_and_scripts_end_where_they_should(extra):
+    assert main_text(f"<body><header>{extra}</header><article><h1>Top{extra}</h1>{PART}</article>") == (
+        words(f"Top {PART}"))
+
+
+@pytest.mark.parametrize("tag", ["style-box", "script-note", "svg-frame", "template-part"])
+def test_custom_tags_are_no_scripts(tag):
+    assert main_text(f"<article><{tag}><p>{LONG}</p></{tag}>{PART}</article>") == words(
+        f"{LONG} {PART}")
+
+
+@pytest.mark.parametrize("name, stays", [
+    ("related-work", True), ("social-policy", True), ("share-of-votes", True), ("notice-period", True),
+    ("related", False), ("related-posts", False), ("share-buttons", False), ("ad-top", False),
+    ("social_media_links", False), ("comments-area", False), ("newsletter-form box", False)])
+def test_chapters_named_like_extras(name, stays):
+    chapter = f"<section class='{name}'><h2>More</h2><p>{LONG}</p></section>"
+    expected = f"{PART} {chapter}" if stays else PART
+    assert main_text(f"<article>{PART}{chapter}</article>") == words(expected)
+
+
 def test_odd_rows(spark):
     deep = "<div>" * 3000 + LONG + "</div>" * 2999
     pages = spark.createDataFrame(

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 from invented import sentence
+from pyspark.sql import functions as F
 
 from salescast.llm import substring_dedup
 from salescast.llm.suffix_index import SuffixFamily
@@ -49,6 +50,24 @@ def test_kept_bytes_equal_a_plain_search(spark, monkeypatch, crowded):
     assert found == plain_removal(texts)
 
 
+def test_documents_without_id_keep_their_own_text(spark):
+    """Made up for the test: two different texts whose hashes agree in their last 31 bits."""
+    copied = sentence(1, 60)
+    first, second = (f"{copied} own text {n}" for n in agreeing_numbers(spark, copied))
+    documents = spark.createDataFrame([(None, first), (None, second)], "doc_id long, text string")
+    kept = sorted(len(r.kept) for r in substring_dedup.remove_repeated_text(documents).collect())
+    plain = plain_removal([(0, first), (1, second)])
+    other = plain_removal([(0, second), (1, first)])
+    assert kept in (sorted(map(len, plain.values())), sorted(map(len, other.values())))
+
+
+def agreeing_numbers(spark, copied: str) -> tuple[int, int]:
+    text = F.concat(F.lit(f"{copied} own text "), F.col("id").cast("string"))
+    row = spark.range(300_000).groupBy(F.xxhash64(text).bitwiseAND(0x7FFFFFFF).alias("h")).agg(
+        F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").first()
+    return row.a, row.b
+
+
 def test_blocks_cut_through_long_texts(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 500)
     texts = [(1, sentence(1, 900)), (2, sentence(2, 100) + sentence(1, 900)[333:4000])]
