@@ -17,7 +17,7 @@ any others. Names of special tokens inside a text are ordinary text.
 
 from __future__ import annotations
 
-import gc
+import base64
 import os
 import re
 import struct
@@ -43,76 +43,71 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEQUENCE_TOKENS = 2048
 END_MARK = 0
 ID_BYTES = 4
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # Words whose ids a task remembers, about 100 MB.
 KNOWN_WORDS = 500_000
 
-RUN = re.compile(r"[ \n]\s|\s[ \n]")
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# Punctuation that forms a token of its own after a letter.
-ENDINGS = ".,;:!?"
+# How this kind of tokenizer splits texts into words before it looks for tokens in them.
+WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPACE_RUN = re.compile(r"[ \n]\s|\s[ \n]")
 
 
 class WordEncoder:
     """Token ids of texts, from the remembered ids of their words.
 
-    A byte-level tokenizer starts a new word at a line break or a single space between other
-    characters, and at punctuation after a letter. So texts can be cut there, and each different word
-    encoded once.
+    A byte-level tokenizer starts a new word at a line break or a space between other characters. So
+    texts are cut there, and each different word is encoded once: all new ones in one go, parted by
+    line breaks. Texts with runs of white space, or some at an end, are encoded as they are.
     """
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: bytes):
+        from tiktoken import Encoding
 
-        # Spark runs one task per core; the tokenizer's own threads would only compete with them.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        pairs = (line.split() for line in ranks.splitlines())
+        self.encoding = Encoding(
+            "words", pat_str=WORDS, special_tokens={},
+            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+        self.line_break = self.ids("\n")
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            own = found.ids
-            yield struct.pack(f"<{len(own)}I", *own)
+    def ids(self, text: str) -> bytes:
+        found = self.encoding.encode_to_numpy(text, disallowed_special=())
+        return found.astype("<u4").tobytes()
 
     def learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        """Add the ids of new ``words``, each of which stands after ``before``."""
         new = [word for word in words if word not in known]
-        stems = [word.rstrip(ENDINGS) for word in new]
-        stems = [stem if stem[-1:].isalpha() else word for stem, word in zip(stems, new)]
-        plain = [stem for stem in set(stems) if stem not in known]
-        known.update(zip(plain, self.ids([before + stem for stem in plain]), strict=True))
-        ends = {word[len(stem):] for word, stem in zip(new, stems)}
-        end_ids = dict(zip(ends, self.ids(list(ends)), strict=True))
-        for word, stem in zip(new, stems):
-            known[word] = known[stem] + end_ids[word[len(stem):]]
+        if not new:
+            return
+        ids = self.ids("".join(["\n" + before + word for word in new]))
+        breaks = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_break, "<u4"))
+        ends = [*(breaks[1:] * ID_BYTES).tolist(), len(ids)]
+        starts = ((breaks + 1) * ID_BYTES).tolist()
+        known.update(zip(new, [ids[a:b] for a, b in zip(starts, ends)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         if len(self.first) + len(self.later) > KNOWN_WORDS:
             self.first, self.later = {}, {}
-        cut = [[SINGLE_SPACE.split(text)] if RUN.search(text)
+        cut = [None if not text or text[0].isspace() or text[-1].isspace() or SPACE_RUN.search(text)
                else [line.split(" ") for line in text.split("\n")] for text in texts]
-        # Garbage collection would go through all remembered words again and again.
-        gc.disable()
-        try:
-            self.learn(self.first, {"\n", *(line[0] for lines in cut for line in lines)}, "")
-            self.learn(
-                self.later, set().union(*(line[1:] for lines in cut for line in lines)), " ")
-        finally:
-            gc.enable()
-        first, later, line_break = self.first, self.later.__getitem__, self.first["\n"]
-        return [line_break.join([first[line[0]] + b"".join(map(later, line[1:])) for line in lines])
-                for lines in cut]
-
-
-def token_pieces(documents: DataFrame, definition: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+        lines = [line for own in cut if own for line in own]
+        self.learn(self.first, {line[0] for line in lines}, "")
+        self.learn(self.later, set().union(*(line[1:] for line in lines)), " ")
+        first, later = self.first, self.later.__getitem__
+        return [self.ids(text) if own is None else self.line_break.join(
+            [first[line[0]] + b"".join(map(later, line[1:])) for line in own])
+            for text, own in zip(texts, cut, strict=True)]
+
+
+def token_pieces(documents: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of all documents: their ids, and their place among those of their length in a task.
 
     Columns: ``row`` (the document's own columns but ``text``), ``piece``, ``start`` (tokens before
     it), ``length``, ``ids`` (little-endian 32-bit numbers), ``task`` and ``place``.
     """
-    model = documents.sparkSession.sparkContext.broadcast(definition)
+    model = documents.sparkSession.sparkContext.broadcast(ranks)
     others = [documents[f"`{c}`"] for c in documents.columns if c != "text"]
     packed = documents.select(F.struct(*others).alias("row"), "text")
     schema = StructType([
@@ -200,9 +195,12 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[
     return plan
 
 
-def pack_documents(documents: DataFrame, definition: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces of all documents (see ``token_pieces``) with ``sequence_id`` and ``offset``."""
-    pieces = stored(token_pieces(documents, definition, size), "token-pieces")
+def pack_documents(documents: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The pieces of all documents (see ``token_pieces``) with ``sequence_id`` and ``offset``.
+
+    ``ranks`` is a byte-level vocabulary as ``read_ranks`` gives it.
+    """
+    pieces = stored(token_pieces(documents, ranks, size), "token-pieces")
     in_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in
               in_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -230,15 +228,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def read_definition(path: str) -> str:
-    with open(path, encoding="utf-8") as file:
+def read_ranks(path: str) -> bytes:
+    """A vocabulary file: on each line a token in base64 and its id, which is its rank in merging."""
+    with open(path, "rb") as file:
         return file.read()
 
 
 def packing_report(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Per piece of a document: its size, a checksum of its ids, and its place in a sequence."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    packed = pack_documents(documents, read_definition(tokenizer or default_tokenizer()))
+    packed = pack_documents(documents, read_ranks(tokenizer or default_tokenizer()))
     return packed.select(
         "row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
         "sequence_id", "offset")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 import struct
 import zlib
@@ -14,21 +15,22 @@ from salescast.llm import packing
 
 
 @pytest.fixture(scope="module")
-def definition():
-    return packing.read_definition(packing.default_tokenizer())
+def ranks():
+    return packing.read_ranks(packing.default_tokenizer())
 
 
 @pytest.fixture(scope="module")
-def whole_texts(definition):
+def whole_texts():
+    """The same vocabulary in another library, which encodes texts as a whole."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_words_give_the_ids_of_whole_texts(definition, whole_texts):
-    encoder = packing.WordEncoder(definition)
+def test_words_give_the_ids_of_whole_texts(ranks, whole_texts):
+    encoder = packing.WordEncoder(ranks)
     letters = st.sampled_from([*" \t\n\r\x1c\x85  'sé1a,.", "  ", " a", "'ll", "中", "<|endoftext|>"])
 
     @settings(max_examples=400, deadline=None)
@@ -105,16 +107,16 @@ def check(packed, texts: list[str], encode, size: int):
     return len(sequences)
 
 
-def test_odd_and_empty_tables(spark, odd_documents, no_documents, definition, whole_texts):
+def test_odd_and_empty_tables(spark, odd_documents, no_documents, ranks, whole_texts):
     rows = odd_documents.collect()
     texts = [r.text or "" for r in rows]
     numbered = spark.createDataFrame(
         [(r.doc_id, r.text, i, "x", None) for i, r in enumerate(rows)],
         "doc_id long, text string, copy int, length string, task int").repartition(4)
-    packed = packing.pack_documents(numbered, definition, 100)
+    packed = packing.pack_documents(numbered, ranks, 100)
     total = sum(len(whole_texts(t)) + 1 for t in texts)
     assert check(packed, texts, whole_texts, 100) <= total // 100 + 2
-    assert packing.pack_documents(no_documents, definition).count() == 0
+    assert packing.pack_documents(no_documents, ranks).count() == 0
 
 
 def test_report_over_stored_documents(spark, whole_texts):
