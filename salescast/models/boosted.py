@@ -43,7 +43,8 @@ class BoostedSettings:
             stepSize=self.learning_rate / 2,
             seed=self.seed,
             maxBins=self.bins,
-            cacheNodeIds=True,
+            # Following a row down a few levels costs less than storing where it is after each.
+            cacheNodeIds=False,
             checkpointInterval=10,
         )
 

@@ -89,6 +89,25 @@ def supervised_table(
     return table.select(*out)
 
 
+def outlook_rows(series: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """The rows that ``supervised_table`` drops for want of a target: each county's last ones.
+
+    They have the same features, and ``step``: which observation after the county's last one lies
+    ``horizon`` rows ahead of them.
+    """
+    w = series_window()
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = {
+        **calendar_columns(F.col("ds")),
+        **lag_columns(),
+        **rolling_columns(),
+        "_row": F.row_number().over(w),
+        "_rows": F.count(F.lit(1)).over(whole),
+    }
+    rows = series.withColumns(cols).withColumn("step", F.expr(f"int(_row + {horizon} - _rows)"))
+    return rows.where((F.col("_row") > max(LAGS)) & (F.col("step") >= 1)).drop("_row", "_rows")
+
+
 def same_day_table(series: DataFrame) -> DataFrame:
     """Supervised rows for predicting the same day's y from earlier days only.
 

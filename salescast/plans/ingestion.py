@@ -93,13 +93,9 @@ def append_sales_with_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_sales_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge sales lines into a stored table year by year of arrival; the newest versions of all
-    invoice lines."""
+    """Merge all sales lines into a stored table; the newest versions of all invoice lines."""
     table = CorrectedSales(spark, new_run_folder(spark, "apply_sales_corrections"))
-    sales = read_table(spark, base_dir, "liquor_sales")
-    arrived = F.year("received_at")
-    for row in sales.select(arrived.alias("year")).distinct().collect():
-        table.merge(sales.where(arrived == row["year"]), row["year"])
+    table.merge(read_table(spark, base_dir, "liquor_sales"))
     return table.read()
 
 
@@ -114,13 +110,24 @@ def record_prediction_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read().select(*predictions.PREDICTION_COLUMNS)
 
 
-def export_validation_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the validation rows of the supervised table as CSV and read them back."""
+def write_validation_csv(spark: SparkSession, base_dir: str, path: str) -> T.StructType:
+    """Write the validation rows of the supervised table from first day to last; their schema."""
     table = supervised_rows(spark, base_dir)
     rows = split.time_split(table, split.validation_cutoff(table))
     validation = rows.where(F.col("split") == "validation").select(*SUPERVISED_COLUMNS)
+    csv_files.write_csv(validation.orderBy("ds"), path)
+    return validation.schema
+
+
+def export_validation_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the validation rows of the supervised table as CSV and read them back."""
     path = join_path(new_run_folder(spark, "export_validation_csv"), "validation.csv")
-    csv_files.write_csv(validation, path)
-    schema = T.StructType([validation.schema[c] for c in SUPERVISED_COLUMNS])
-    return csv_files.read_csv(spark, path, schema)
+    return csv_files.read_csv(spark, path, write_validation_csv(spark, base_dir, path))
+
+
+def chronological_validation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exported validation rows, numbered by their place in the files."""
+    path = join_path(new_run_folder(spark, "chronological_validation_rows"), "validation.csv")
+    rows = csv_files.read_numbered(spark, path, write_validation_csv(spark, base_dir, path))
+    return rows.select("position", "ds", "county", "y", "target_y")
 

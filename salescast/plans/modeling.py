@@ -8,6 +8,7 @@ forecaster" load it from there, and have one fitted only when none exists for th
 from __future__ import annotations
 
 import hashlib
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,24 +52,38 @@ def _metrics(predicted: DataFrame, label: str) -> DataFrame:
     return evaluation.metrics_by(pairs, ["split"])
 
 
-def fit_and_save(spark: SparkSession, base_dir: str, rows: DataFrame, variant: str) -> PipelineModel:
+def fit_and_save(spark: SparkSession, base_dir: str, rows: DataFrame, variant: str,
+                 settings: boosted.BoostedSettings = boosted.BoostedSettings(),
+                 notes: dict | None = None) -> PipelineModel:
     """Fit ``variant`` on split rows, and make it the latest saved model of these inputs.
 
     ``boosted`` predicts ``target_y`` 30 observations ahead; ``boosted_same_day`` predicts the
-    same day's ``y`` from earlier days only.
+    same day's ``y`` from earlier days only. ``notes`` are saved with its metrics and settings.
     """
     label, horizon = ("target_y", DEFAULT_HORIZON) if variant == "boosted" else ("y", 0)
-    model = boosted.fit_boosted(rows, label)
+    model = boosted.fit_boosted(rows, label, settings)
     metrics = artifacts.metrics_dict(_metrics(boosted.predict(model, rows), label))
     artifacts.save_model(
-        spark, model, model_registry(spark, base_dir), variant, metrics, horizon)
+        spark, model, model_registry(spark, base_dir), variant, metrics, horizon,
+        {"settings": asdict(settings), **(notes or {})})
     return model
 
 
+def latest_saved_model(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, str]:
+    """The latest saved 30-day forecaster for these inputs, and its folder.
+
+    One is fitted and saved if there is none.
+    """
+    registry = model_registry(spark, base_dir)
+    if artifacts.latest_model_path(spark, registry, "boosted") is None:
+        fit_and_save(spark, base_dir, split_rows(spark, base_dir), "boosted")
+    path = artifacts.latest_model_path(spark, registry, "boosted")
+    return PipelineModel.load(join_path(path, "model")), path
+
+
 def latest_model(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The latest saved 30-day forecaster for these inputs; fitted and saved if there is none."""
-    model = artifacts.load_latest(spark, model_registry(spark, base_dir), "boosted")
-    return model or fit_and_save(spark, base_dir, split_rows(spark, base_dir), "boosted")
+    """The latest saved 30-day forecaster for these inputs."""
+    return latest_saved_model(spark, base_dir)[0]
 
 
 def county_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:

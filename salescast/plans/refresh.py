@@ -15,6 +15,7 @@ the marts were. So a run that stops anywhere is made good by the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from salescast.operators import marts
 from salescast.operators.quality import require_columns
 from salescast.schemas import POPULATION_COLUMNS, SALES_COLUMNS
-from salescast.sources import csv_text, landing, manifest
+from salescast.sources import csv_folder, csv_text, landing, manifest
 from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table
 from salescast.storage import new_run_folder
@@ -82,7 +83,7 @@ class MartRefresh:
             earlier: DataFrame | None = None, quarantine: DataFrame | None = None) -> DataFrame:
         """Refresh as decided and return ``(mart, action, rows_written)`` for the three marts."""
         action = self.decide(listing, earlier)
-        written = dict.fromkeys(MARTS, 0)
+        written: dict[str, int] = {}
         if action != "none":
             if not (self.store.exists("loaded_files")
                     and same_files(listing, self.store.read("loaded_files"))):
@@ -90,8 +91,11 @@ class MartRefresh:
             written.update(self.store.publish_all(
                 build_marts(self.store.read("sales"), self.store.read("population"))))
             self.store.publish("manifest", with_load(listing, self.store.current_rows("sales")))
+        return self.report(action, written)
+
+    def report(self, action: str, written: dict[str, int]) -> DataFrame:
         return self.spark.createDataFrame(
-            [(m, action, written[m]) for m in MARTS], DECISION_SCHEMA
+            [(m, action, written.get(m, 0)) for m in MARTS], DECISION_SCHEMA
         )
 
 
@@ -108,26 +112,36 @@ def with_load(listing: DataFrame, rows: int | None) -> DataFrame:
         F.lit(rows).cast("long").alias("rows_loaded"))
 
 
-def refresh_from_files(spark: SparkSession, store_root: str, files: DataFrame,
+def refresh_from_lines(spark: SparkSession, store_root: str,
+                       load: Callable[[], tuple[DataFrame, DataFrame]],
                        listing: DataFrame, population: DataFrame) -> DataFrame:
-    """The scheduled refresh over sales CSV files given as rows (path, content).
+    """The scheduled refresh over raw sales lines from files.
 
-    The files are read (by header name, typed and validated) only when the decision is to build
+    ``load`` gives the lines and the rejected files. It is called only when the decision is to build
     or rebuild. Bad lines, and files without all sales columns, go to ``sales_quarantine``.
     """
-    lines, rejected = csv_text.sales_lines(files)
+    job = MartRefresh(TableStore(spark, store_root))
+    if job.decide(listing) == "none":
+        return job.report("none", {})
+    lines, rejected = load()
     typed = landing.type_lines(landing.dedup_lines(lines))
     quarantine = landing.quarantine(typed).unionByName(
         rejected.select("source_file", F.lit(None).cast("bigint").alias("line_no"), "reason"))
-    job = MartRefresh(TableStore(spark, store_root))
     return job.run(landing.good_lines(typed), population, listing, quarantine=quarantine)
 
 
+def refresh_from_files(spark: SparkSession, store_root: str, files: DataFrame,
+                       listing: DataFrame, population: DataFrame) -> DataFrame:
+    """The scheduled refresh over small sales CSV files given as rows (path, content)."""
+    return refresh_from_lines(
+        spark, store_root, lambda: csv_text.sales_lines(files), listing, population)
+
+
 def refresh_from_landing(spark: SparkSession, store_root: str, landing_folder: str,
                          population: DataFrame) -> DataFrame:
     """The scheduled refresh over a folder of sales CSV files."""
-    return refresh_from_files(
-        spark, store_root, csv_text.read_files(spark, landing_folder),
+    return refresh_from_lines(
+        spark, store_root, lambda: csv_folder.folder_lines(spark, landing_folder),
         manifest.list_files(spark, landing_folder), population)
 
 

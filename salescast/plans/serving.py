@@ -10,11 +10,10 @@ from pyspark.sql import types as T
 from salescast.operators import requests as req
 from salescast.plans.forecasting import sales_series
 from salescast.plans.modeling import latest_model
-from salescast.sources.audit import AuditedTable
+from salescast.sources.keyed import KeyedTable
 from salescast.sources.tables import read_table
-from salescast.storage import new_run_folder
+from salescast.storage import join_path, new_run_folder
 
-RESULT_COLUMNS = ["request_id", "county", "forecast_date", "forecast", "error"]
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -71,14 +70,15 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def serve_forecast_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer all logged requests once each and store the answers; return the stored table.
 
-    The results table records answered request ids, so a rerun after a stop answers only the
-    requests that have no stored answer yet.
+    A rerun after a stop adds only the answers of requests that have none in the table yet.
     """
     model = latest_model(spark, base_dir)
-    results = AuditedTable(
-        spark, new_run_folder(spark, "serve_forecast_requests"), name="forecast_results",
-        schema=RESULT_SCHEMA, batch_col="request_id",
-    )
-    answers = score_requests(_requests(spark, base_dir), sales_series(spark, base_dir), model)
-    results.append(answers)
-    return results.read().select(*RESULT_COLUMNS)
+    answered = answers_table(spark, new_run_folder(spark, "serve_forecast_requests"))
+    answered.append(
+        score_requests(_requests(spark, base_dir), sales_series(spark, base_dir), model))
+    return answered.read()
+
+
+def answers_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored answers under ``root``, one for each request id."""
+    return KeyedTable(spark, join_path(root, "answers"), RESULT_SCHEMA, ["request_id"])

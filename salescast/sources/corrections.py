@@ -1,9 +1,9 @@
 """Sales lines with corrections applied: only the newest version of each invoice line counts.
 
 A line that was delivered again with other values is a new version of its invoice line; the same
-values sent again are not. Batches of lines can be merged in any order and any number of times:
-each is stored under its own number, with the first arrival of every version in it, and which
-version is newest is decided over all of them when the table is read.
+values sent again are not. Batches of lines can be merged in any order and any number of times: the
+first arrival of every version is stored, and which version is newest is decided over all of them
+when the table is read.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.schemas import LIQUOR_SALES_COLUMNS, SALES_COLUMNS
-from salescast.streaming.sales import StreamingSalesDedup
+from salescast.sources.store import read_if_exists
+from salescast.storage import join_path
+from salescast.streaming.sales import FIRST_ARRIVAL_SCHEMA
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -29,17 +31,28 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 
 class CorrectedSales:
-    """A stored sales table under ``root`` to which batches of arriving lines are merged."""
+    """A stored sales table under ``root`` to which batches of arriving lines are merged.
+
+    It is a Parquet table of versions, in a folder for each year of arrival. Storing a version again
+    doesn't change when it first arrived, so a merge that stopped half-way is simply repeated.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.versions = StreamingSalesDedup(spark, root)
+        self.spark = spark
+        self.path = join_path(root, "versions")
 
-    def merge(self, lines: DataFrame, number: int) -> None:
-        """Merge batch ``number``; merging it again replaces what it stored before."""
-        self.versions.store_batch(lines, number)
+    def merge(self, lines: DataFrame) -> None:
+        """Merge lines of any number of years, reading them once."""
+        versions = lines.groupBy(F.year("received_at").alias("arrived"), *SALES_COLUMNS).agg(
+            F.min(F.struct("received_at", "source_file")).alias("first"))
+        versions.write.mode("append").partitionBy("arrived").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return newest_versions(self.versions.read())
+        stored = read_if_exists(self.spark, self.path, FIRST_ARRIVAL_SCHEMA)
+        if stored is None:
+            stored = self.spark.createDataFrame([], FIRST_ARRIVAL_SCHEMA)
+        return newest_versions(stored.groupBy(*SALES_COLUMNS).agg(F.min("first").alias("first"))
+                               .select(*SALES_COLUMNS, "first.source_file", "first.received_at"))
 
 
 APPLY_SALES_CORRECTIONS_SQL = f"""

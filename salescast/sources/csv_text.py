@@ -1,6 +1,6 @@
-"""Sales and population CSV files given as text: split into records and bound to columns.
+"""Small CSV files that a table holds as text: split into records and bound to columns.
 
-Files arrive as rows ``(path, content)``, from a table or from ``read_files``. Fields are parted by
+Files are rows ``(path, content)``; folders of files are read by ``csv_folder``. Fields are parted by
 commas and records end in LF or CRLF. A field that starts with a double quote may hold commas, line
 breaks and doubled quotes; in other fields quotes are plain text. Empty lines are skipped.
 
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from salescast.schemas import (
     SALES_COLUMNS, SALES_FILE_SCHEMA, SALES_REQUIRED, SALES_TEXT_LIMITS,
 )
 from salescast.sources.landing import parse_date, parse_double, parse_int
+from salescast.storage import reliable_checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -90,12 +91,6 @@ def by_position(width: int) -> Callable[[str], Iterator[list[str | None]]]:
     return bind
 
 
-def read_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """CSV files as rows (path, content)."""
-    return spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
-
-
 def current_files(history: DataFrame, at: str | None = None) -> DataFrame:
     """The files of a folder from its history of writes (path, written_at, content).
 
@@ -111,7 +106,10 @@ def current_files(history: DataFrame, at: str | None = None) -> DataFrame:
 def split_files(
     files: DataFrame, bind: Callable[[str], Iterator[list[str | None]]]
 ) -> DataFrame:
-    """One row per record of every good file, and one with a ``reason`` for every other file."""
+    """One row per record of every good file, and one with a ``reason`` for every other file.
+
+    The result is stored, as good and faulty files are taken from it separately.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["source_file", "line_no", "fields", "reason"]
         for batch in batches:
@@ -127,7 +125,7 @@ def split_files(
                         "source_file": path, "line_no": range(start + 2, start + 2 + len(part)),
                         "fields": part, "reason": None}, columns=columns)
 
-    return files.select("path", "content").mapInPandas(run, RECORDS)
+    return reliable_checkpoint(files.select("path", "content").mapInPandas(run, RECORDS))
 
 
 def sales_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.plans.serving import RESULT_COLUMNS, RESULT_SCHEMA, score_requests
 from salescast.operators.requests import HistoryIndex
+from salescast.plans.serving import answers_table, score_requests
 from salescast.storage import join_path
 from salescast.streaming import sink
 from salescast.streaming.sources import request_stream
@@ -15,26 +15,25 @@ from salescast.streaming.sources import request_stream
 class StreamingRequestScoring:
     """Answers each request id once; a retry that arrives later adds nothing.
 
-    A stateful deduplication on ``request_id`` passes only the first arrival of each request.
-    Each micro-batch is scored against history lookup tables built once per run from the daily
-    series (static for the run) and the model; its answers are stored in the batch's folder.
+    The table of answers holds each request id once, so the stream needs no state of its own: what a
+    retry, or a micro-batch repeated after a stop, would add is there already. Requests are scored
+    against history lookup tables built once per run from the daily series and the model.
     """
 
     def __init__(self, spark: SparkSession, root: str, series: DataFrame, model: PipelineModel):
         self.spark = spark
-        self.table = join_path(root, "answers")
+        self.answers = answers_table(spark, root)
         self.checkpoint = join_path(root, "_progress", "answers")
         self.series = series
         self.model = model
 
     def run(self, request_folder: str):
         history = HistoryIndex.build(self.series)
-        first = request_stream(self.spark, request_folder).dropDuplicates(["request_id"])
 
         def answer(batch: DataFrame, batch_id: int) -> None:
-            sink.write_batch(score_requests(batch, history, self.model), self.table, batch_id)
+            self.answers.append(score_requests(batch, history, self.model))
 
-        return sink.run_available(first, self.checkpoint, answer)
+        return sink.run_available(request_stream(self.spark, request_folder), self.checkpoint, answer)
 
     def read(self) -> DataFrame:
-        return sink.read_batches(self.spark, self.table, RESULT_SCHEMA).select(*RESULT_COLUMNS)
+        return self.answers.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salescast.operators.marts import numbered, ordered_mart
 from salescast.schemas import LANDING_FILE_COLUMNS, SALES_COLUMNS
-from salescast.sources import csv_files, csv_text, landing
+from salescast.sources import csv_files, csv_folder, csv_text, landing
 
 # A made-up sales file: columns reordered, an extra column, doubled quotes, an embedded
 # newline, a leading-zero code, a bad date and an empty store name.
@@ -35,7 +35,7 @@ def test_read_by_header_keeps_text_and_positions(spark, scratch_dir):
     path = os.path.join(scratch_dir, "sales_2024-01-05.csv")
     with open(path, "w", newline="") as f:
         f.write(",".join(HEADER) + "\n" + "\n".join(_line(r) for r in rows) + "\n")
-    lines, rejected = csv_text.sales_lines(csv_text.read_files(spark, path))
+    lines, rejected = csv_folder.folder_lines(spark, path)
     assert rejected.isEmpty()
     assert lines.columns == ["source_file", "line_no", *LANDING_FILE_COLUMNS]
     got = {r.invoice_id: r for r in lines.collect()}
@@ -66,13 +66,33 @@ def test_files_with_other_columns_or_orders_load_side_by_side(spark, scratch_dir
     for name, rows in texts.items():
         with open(os.path.join(scratch_dir, name), "w") as f:
             f.write("\n".join(map(",".join, rows)))
-    lines, rejected = csv_text.sales_lines(csv_text.read_files(spark, scratch_dir))
+    lines, rejected = csv_folder.folder_lines(spark, scratch_dir)
     assert [r.asDict() for r in lines.select(*SALES_COLUMNS).collect()] == [values, values]
     reasons = {os.path.basename(r.source_file): r.reason for r in rejected.collect()}
     assert reasons == {"short.csv": "missing columns: invoice_id", "open.csv": "a quote stays open",
                        "long.csv": "a record is longer than the header"}
 
 
+def test_a_large_file_is_read_by_many_tasks_and_its_lines_are_numbered(spark, scratch_dir):
+    # Made-up lines: invoices numbered in file order, some short ones and a blank one.
+    header, empty = ",".join(SALES_COLUMNS), "," * (len(SALES_COLUMNS) - 1)
+    lines = [f"I{n}" if n % 50 == 0 else f"I{n}{empty}" for n in range(2, 5000)]
+    for name in ("with spaces", "b"):
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as f:
+            f.write("\n".join([header, *lines[:100], "", *lines[100:]]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        rows, rejected = csv_folder.folder_lines(spark, scratch_dir)
+        assert csv_folder.read_alike(
+            spark, [os.path.join(scratch_dir, "b.csv")], SALES_COLUMNS, False).rdd.getNumPartitions() > 3
+        found = rows.select("source_file", "line_no", "invoice_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rejected.isEmpty() and len(found) == 2 * len(lines)
+    assert all(r.invoice_id == f"I{r.line_no}" for r in found)
+
+
 def test_records_follow_the_quoting_rules():
     text = 'a,"b ""c"", d",\r\n\r\n"",x"y",\r"z\n"two\nlines",1'
     assert list(csv_text.records(text)) == [
@@ -110,6 +130,16 @@ def test_export_round_trip_quotes_text(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_sorted_export_is_numbered_in_file_order(spark, scratch_dir):
+    df = spark.range(3000).selectExpr("int(id % 100) AS day", "concat('a', char(10), id) AS t").repartition(6)
+    path = os.path.join(scratch_dir, "sorted.csv")
+    csv_files.write_csv(df.orderBy("day"), path)
+    rows = csv_files.read_numbered(spark, path, df.schema).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, 3001))
+    assert [r.day for r in rows] == sorted(r.day for r in rows)
+    assert len({r.t for r in rows}) == 3000
+
+
 def test_ordered_mart_puts_nulls_like_a_database(spark):
     mart = spark.createDataFrame(
         [(None, 2024, 1.0), ("B", 2024, None), ("B", 2024, 5.0), ("A", 2024, 2.0)],

@@ -102,12 +102,37 @@ def test_ledger_committed_in_part_gives_every_row_once(spark, scratch_dir):
     assert half.read().select(*sales.columns).exceptAll(sales).isEmpty()
 
 
+def test_validation_rows_are_numbered_from_first_day_to_last(spark):
+    base = data_dir("sf0.001")
+    rows = ingestion.chronological_validation_rows(spark, base).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.ds for r in rows] == sorted(r.ds for r in rows)
+    exported = ingestion.export_validation_csv(spark, base).select("ds", "county", "y", "target_y")
+    assert sorted(tuple(r)[1:] for r in rows) == sorted(map(tuple, exported.collect()))
+
+
+def test_corrections_read_the_arriving_lines_once(spark, scratch_dir):
+    """However many years the lines span, they go through one job with one scan."""
+    sales = read_table(spark, data_dir("odd"), "liquor_sales")
+    table = corrections.CorrectedSales(spark, scratch_dir)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table.merge(sales.mapInArrow(count, sales.schema))
+    assert seen.value == sales.count()
+    assert len([d for d in os.listdir(table.path) if d.startswith("arrived=")]) > 1
+
+
 def test_order_and_repetition_of_merges_change_nothing(spark, scratch_dir):
     sales = read_table(spark, data_dir("odd"), "liquor_sales")
     results = []
     for name, order in (("a", [0, 1, 2]), ("b", [2, 0, 2, 1, 0])):
         table = corrections.CorrectedSales(spark, os.path.join(scratch_dir, name))
         for part in order:
-            table.merge(sales.where(f"pmod(hash(source_file, store_no), 3) = {part}"), part)
+            table.merge(sales.where(f"pmod(hash(source_file, store_no), 3) = {part}"))
         results.append(table.read())
     assert results[0].exceptAll(results[1]).isEmpty() and results[1].exceptAll(results[0]).isEmpty()

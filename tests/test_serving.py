@@ -39,18 +39,16 @@ def test_scoring_rows_check_the_client_month_after_feature_errors(spark):
 def test_serving_rerun_answers_no_request_twice(spark, scratch_dir):
     from salescast.models.boosted import BoostedSettings, fit_boosted
     from salescast.plans.forecasting import split_rows
-    from salescast.sources.audit import AuditedTable
 
     base = data_dir("odd")
     # A two-tree model is enough to exercise the answering path; quality is tested elsewhere.
     model = fit_boosted(split_rows(spark, base), settings=BoostedSettings(trees=2))
-    results = AuditedTable(spark, scratch_dir, name="answers", schema=serving.RESULT_SCHEMA,
-                           batch_col="request_id")
+    results = serving.answers_table(spark, scratch_dir)
     requests = serving._requests(spark, base)
     answers = serving.score_requests(requests, serving.sales_series(spark, base), model)
     results.append(answers.where(F.col("request_id") % 2 == 0))  # a run that stopped half-way
-    results.append(answers)
-    results.append(answers)
+    assert results.append(answers) > 0
+    assert results.append(answers) == 0
     stored = results.read()
     distinct = requests.select("request_id").distinct().count()
     assert stored.count() == distinct == stored.select("request_id").distinct().count()
