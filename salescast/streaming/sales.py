@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescast.operators import marts
+from salescast.operators.sizing import broadcast_if_small
 from salescast.schemas import DAILY_SERIES_COLUMNS, LIQUOR_SALES_SCHEMA, SALES_COLUMNS
-from salescast.sources.commits import CommitLog, new_attempt
 from salescast.storage import join_path
 from salescast.streaming import sink
 from salescast.streaming.sources import sales_stream
@@ -48,21 +48,10 @@ class StreamingDailySeries:
         )
         return sink.run_available(
             totals, self.checkpoint,
-            lambda df, batch_id: sink.write_batch(df, self.table, batch_id),
+            lambda df, batch_id: sink.append_batch(df, self.table, batch_id),
             output_mode="update",
         )
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        """The newest totals of every county-day, with the batch that wrote them."""
-        cols = ["y", "bottles", "liters", "transactions", "batch"]
-        return rows.groupBy("ds", "county").agg(
-            F.max_by(F.struct(*cols), "batch").alias("t")
-        ).select("ds", "county", *[F.col(f"t.{c}").alias(c) for c in cols])
-
-    def compact(self):
-        """Snapshot the newest totals so later reads skip the batches before it."""
-        return sink.compact(self.spark, self.table, DAILY_TOTALS_SCHEMA, self._latest)
-
     def read(self) -> DataFrame:
         rows = sink.read_batches(self.spark, self.table, DAILY_TOTALS_SCHEMA)
         latest = rows.groupBy("ds", "county").agg(
@@ -83,7 +72,7 @@ class StreamingSalesDedup:
 
     Each micro-batch stores its own distinct lines (all 21 sales columns, NULL equal to NULL) with
     their least ``(received_at, source_file)``. The earliest stored arrival of each line wins when
-    the table is read, so the stream itself keeps no state; ``compact`` bounds what a read costs.
+    the table is read, so the stream itself keeps no state.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -92,22 +81,14 @@ class StreamingSalesDedup:
         self.checkpoint = join_path(root, "_progress", "distinct_sales")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the distinct lines of one batch; storing it again replaces it."""
         first = batch.groupBy(*SALES_COLUMNS).agg(
             F.min(F.struct("received_at", "source_file")).alias("first"))
-        sink.write_batch(first, self.table, batch_id)
+        sink.append_batch(first, self.table, batch_id)
 
     def run(self, landing_folder: str):
         return sink.run_available(
             sales_stream(self.spark, landing_folder), self.checkpoint, self.store_batch)
 
-    def compact(self):
-        """Snapshot the earliest arrival of every line so later reads skip older batches."""
-        def earliest(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*SALES_COLUMNS).agg(
-                F.min("first").alias("first"), F.max("batch").alias("batch"))
-        return sink.compact(self.spark, self.table, FIRST_ARRIVAL_SCHEMA, earliest)
-
     def read(self) -> DataFrame:
         rows = sink.read_batches(self.spark, self.table, FIRST_ARRIVAL_SCHEMA)
         return (
@@ -137,8 +118,8 @@ FIRST_ARRIVAL_SCHEMA = T.StructType(
 
 STORED_SALES_SCHEMA = T.StructType(
     [*LIQUOR_SALES_SCHEMA.fields, T.StructField("year", T.IntegerType())])
-SNAPSHOT = "snapshot-"
 MART_NAMES = ["county_sales", "store_sales", "county_prices"]
+MART_VALUES = {"total_sales", "average_price_per_liter"}
 
 
 UNIFIED_COLUMNS = [
@@ -150,11 +131,10 @@ UNIFIED_COLUMNS = [
 class MartsOnArrival:
     """The three reporting marts, recomputed for the order years that arriving lines touch.
 
-    Each micro-batch: (1) the batch's lines are stored in a new folder, split by order year, with
-    one commit row per year; (2) the marts are recomputed from all committed lines of the touched
-    years only, exact repeats counting once, written to a new folder per mart and committed as the
-    newest version of those years. A line that arrives a year late recomputes its own year. Readers
-    take, per mart and year, the newest committed version. ``compact`` joins the stored batches.
+    Each micro-batch: (1) its lines are appended to the stored sales, in folders by order year; (2)
+    the marts are recomputed from all stored lines of the touched years only, exact repeats counting
+    once, and appended under these years and the batch's number. A line that arrives a year late
+    recomputes its own year. Readers take, per mart and year, the rows of the newest batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, population: DataFrame):
@@ -167,72 +147,22 @@ class MartsOnArrival:
     def mart_path(self, name: str) -> str:
         return join_path(self.root, "marts", name)
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> list:
-        """Store a batch's new lines by order year; commit one log row per (batch, year)."""
+    def _store_lines(self, batch: DataFrame, batch_id: int) -> list[int | None]:
+        """Append a batch's lines; return the order years that it touches."""
         batch = batch.withColumn("year", F.year("ordered_on")).persist()
         years = [r["year"] for r in batch.select("year").distinct().collect()]
-        log = CommitLog(self.spark, self.sales)
-        attempt = new_attempt()
-        folder = log.attempt_folder(f"batch-{batch_id}", attempt)
-        batch.write.partitionBy("year").parquet(folder)
-        log.commit([f"{batch_id}:{y}" for y in years], folder, attempt)
+        sink.append_batch(batch, self.sales, batch_id, ("year",))
         batch.unpersist()
         return years
 
-    def _stored_sales(self, years: list | None = None) -> DataFrame:
-        """Committed lines of the given order years (or all), exact repeats once.
-
-        Keys of the commit log are ``batch:year``, or ``snapshot-batch:year`` for the lines of all
-        batches up to that one. Only folders that hold a wanted year are read, and of those only
-        the year's files.
-        """
-        wanted = None if years is None else {str(y) for y in years}
-        batches: dict[str, list[tuple[int, str]]] = {}
-        snapshots: dict[str, tuple[int, str]] = {}
-        for key, folder in CommitLog(self.spark, self.sales).latest_folders().items():
-            batch, year = key.split(":", 1)
-            if wanted is not None and year not in wanted:
-                continue
-            if batch.startswith(SNAPSHOT):
-                found = (int(batch.removeprefix(SNAPSHOT)), folder)
-                snapshots[year] = max(found, snapshots.get(year, found))
-            else:
-                batches.setdefault(year, []).append((int(batch), folder))
-        folders: dict[str, set[str]] = {}
-        for year in batches.keys() | snapshots.keys():
-            through, snapshot = snapshots.get(year, (-1, None))
-            current = [f for b, f in batches.get(year, []) if b > through]
-            for folder in current + ([snapshot] if snapshot else []):
-                folders.setdefault(folder, set()).add(year)
-        return self._read_years(folders, STORED_SALES_SCHEMA).select(*SALES_COLUMNS).distinct()
-
-    def _read_years(self, folders: dict[str, set[str]], schema: T.StructType) -> DataFrame:
-        """Rows of the given years from each folder. A year without rows has no files there."""
-        parts = [self.spark.createDataFrame([], schema)]
-        by_years: dict[frozenset[str], list[str]] = {}
-        for folder, years in folders.items():
-            by_years.setdefault(frozenset(years), []).append(folder)
-        for years, paths in by_years.items():
-            known = [int(y) for y in years if y != "None"]
-            chosen = F.col("year").isin(known)
-            if "None" in years:
-                chosen = chosen | F.col("year").isNull()
-            for path in paths:
-                parts.append(self.spark.read.schema(schema).parquet(path).where(chosen))
-        return reduce(DataFrame.unionByName, parts)
-
-    def compact(self) -> None:
-        """Store the lines of all batches once more as a snapshot; later reads start from it."""
-        log = CommitLog(self.spark, self.sales)
-        keys = [key.split(":", 1) for key in log.latest_folders()]
-        if not keys:
-            return
-        last = max(int(batch.removeprefix(SNAPSHOT)) for batch, _ in keys)
-        attempt = new_attempt()
-        folder = log.attempt_folder(f"{SNAPSHOT}{last}", attempt)
-        self._stored_sales().withColumn("year", F.year("ordered_on")).write.partitionBy(
-            "year").parquet(folder)
-        log.commit(sorted({f"{SNAPSHOT}{last}:{year}" for _, year in keys}), folder, attempt)
+    def _stored_lines(self, years: list[int | None]) -> DataFrame:
+        """The stored lines of the given order years, exact repeats once. Only their folders are
+        read."""
+        chosen = F.col("year").isin([y for y in years if y is not None])
+        if None in years:
+            chosen = F.col("year").isNull() | chosen
+        stored = sink.read_batches(self.spark, self.sales, STORED_SALES_SCHEMA)
+        return stored.where(chosen).select(*SALES_COLUMNS).distinct()
 
     def _marts(self, stored: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -242,35 +172,33 @@ class MartsOnArrival:
         }
 
     def _recompute(self, batch: DataFrame, batch_id: int) -> None:
-        years = self._store_batch(batch, batch_id)
-        if not years:
-            return
-        for name, mart in self._marts(self._stored_sales(years)).items():
-            log = CommitLog(self.spark, self.mart_path(name))
-            attempt = new_attempt()
-            folder = log.attempt_folder(f"batch-{batch_id}", attempt)
-            mart.write.partitionBy("year").parquet(folder)
-            log.commit([str(y) for y in years], folder, attempt)
+        years = self._store_lines(batch, batch_id)
+        if years:
+            for name, mart in self._marts(self._stored_lines(years)).items():
+                sink.append_batch(mart, self.mart_path(name), batch_id, ("year",))
 
     def run(self, landing_folder: str):
         return sink.run_available(
             sales_stream(self.spark, landing_folder), self.checkpoint, self._recompute)
 
-    def read_mart(self, name: str) -> DataFrame | None:
-        """The newest committed version of every year of mart ``name``."""
-        latest = CommitLog(self.spark, self.mart_path(name)).latest_folders()
-        if not latest:
-            return None
-        folders: dict[str, set[str]] = {}
-        for year, folder in latest.items():
-            folders.setdefault(folder, set()).add(year)
+    def read_mart(self, name: str) -> DataFrame:
+        """The rows of mart ``name`` that the newest batch of their year has stored.
+
+        A batch that was repeated after a stop has stored the same rows again; they count once.
+        """
         nothing = self.spark.createDataFrame([], STORED_SALES_SCHEMA).select(*SALES_COLUMNS)
-        return self._read_years(folders, self._marts(nothing)[name].schema)
+        schema = self._marts(nothing)[name].schema
+        rows = sink.read_batches(self.spark, self.mart_path(name), schema)
+        newest = rows.groupBy(F.col("year").alias("of_year")).agg(F.max("batch").alias("newest"))
+        current = rows.join(
+            broadcast_if_small(newest),
+            F.col("year").eqNullSafe(F.col("of_year")) & (F.col("batch") == F.col("newest")),
+            "left_semi")
+        keys = [c for c in schema.fieldNames() if c not in MART_VALUES]
+        return current.dropDuplicates(keys).select(*schema.fieldNames())
 
     def read(self) -> DataFrame:
         """All three marts in one long table (``mart`` names the source; unused keys NULL)."""
-        null = {c: F.lit(None) for c in UNIFIED_COLUMNS}
-        parts = []
         shapes = {
             "county_sales": {"county": "county", "product": "product", "year": "year",
                              "county_population": "county_population", "value": "total_sales"},
@@ -282,21 +210,11 @@ class MartsOnArrival:
         types = {"county": "string", "store": "string", "product": "string",
                  "category": "string", "year": "int", "month": "int",
                  "county_population": "int", "value": "double"}
+        parts = []
         for name in MART_NAMES:
-            mart = self.read_mart(name)
-            if mart is None:
-                continue
-            cols = {**null, **{k: F.col(v) for k, v in shapes[name].items()},
-                    "mart": F.lit(name)}
-            parts.append(mart.select(
-                *[(cols[c].cast(types[c]) if c in types else cols[c]).alias(c)
-                  for c in UNIFIED_COLUMNS]
-            ))
-        if not parts:
-            schema = "mart string, county string, store string, product string, " \
-                     "category string, year int, month int, county_population int, value double"
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            own = {c: F.col(source) for c, source in shapes[name].items()}
+            columns = {"mart": F.lit(name), **{
+                c: own.get(c, F.lit(None)).cast(kind) for c, kind in types.items()}}
+            parts.append(self.read_mart(name).select(
+                *[columns[c].alias(c) for c in UNIFIED_COLUMNS]))
+        return reduce(DataFrame.unionByName, parts)

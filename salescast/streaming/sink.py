@@ -1,10 +1,9 @@
-"""An idempotent micro-batch sink and the helper to run a stream over what has arrived.
+"""Storing micro-batches as an ordinary Parquet table, and running a stream over what has arrived.
 
-Each micro-batch is written once into a new folder ``<table>/batch-<id>-<attempt>`` with its
-batch id as a column, and the folder is then committed to the table's commit log. When a query
-restarts, Structured Streaming replays the last unfinished batch with the same id and input; the
-replay commits a newer folder for that id, and readers take only the newest folder of each id,
-so a replayed batch never counts twice. Nothing is overwritten or deleted.
+Every micro-batch is appended under its number, as a partition ``batch=<id>``. After a stop,
+Structured Streaming repeats the last unfinished batch with the same number and input, so its rows
+can be there twice. Readers of these tables take the newest or the earliest row of each key, which
+makes such repeats harmless; nothing has to be overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -16,66 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from salescast.sources.commits import CommitLog, new_attempt
+from salescast.sources.store import read_if_exists
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int,
-                partition_by: list[str] | None = None) -> str:
-    """Write one micro-batch and commit it; returns the folder written."""
-    log = CommitLog(df.sparkSession, table_path)
-    attempt = new_attempt()
-    folder = log.attempt_folder(f"batch-{batch_id}", attempt)
-    writer = df.withColumn("batch", F.lit(batch_id).cast("long")).write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    log.commit([str(batch_id)], folder, attempt)
-    return folder
+def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Append the rows of a micro-batch, in folders by ``partition_by`` and by batch."""
+    df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+        *partition_by, "batch").parquet(path)
 
 
-SNAPSHOT = "snapshot:"
-
-
-def committed_folders(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders that make up the table: the newest snapshot, then every later batch.
-
-    Without a snapshot, the newest committed folder of every batch id.
-    """
-    latest = CommitLog(spark, table_path).latest_folders()
-    snapshots = {int(k[len(SNAPSHOT):]): f for k, f in latest.items() if k.startswith(SNAPSHOT)}
-    through = max(snapshots) if snapshots else -1
-    batches = [f for k, f in latest.items() if not k.startswith(SNAPSHOT) and int(k) > through]
-    return ([snapshots[through]] if snapshots else []) + sorted(batches)
-
-
-def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    """All committed batches, with their ``batch`` number; empty when none was committed."""
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all batches with their ``batch`` number; none if nothing was stored yet."""
     full = StructType([*schema.fields, StructField("batch", LongType())])
-    folders = committed_folders(spark, table_path)
-    if not folders:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(*folders)
-
-
-def compact(spark: SparkSession, table_path: str, schema: StructType,
-            reduce: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
-    """Write the table as read now into one snapshot folder and commit it.
-
-    ``reduce`` may shrink the rows first (keep the newest row of each key, say) and must keep
-    the ``batch`` column. Later readers read the snapshot and only the batches after it, so
-    the cost of a read stops growing with the number of micro-batches. Run it between runs of
-    the stream. Returns the last batch id the snapshot covers, or None when there is nothing.
-    """
-    rows = read_batches(spark, table_path, schema)
-    through = rows.agg(F.max("batch")).first()[0]
-    if through is None:
-        return None
-    log = CommitLog(spark, table_path)
-    attempt = new_attempt()
-    folder = log.attempt_folder(f"snapshot-{through}", attempt)
-    (reduce(rows) if reduce else rows).write.parquet(folder)
-    log.commit([f"{SNAPSHOT}{through}"], folder, attempt)
-    return through
+    stored = read_if_exists(spark, path, full)
+    return stored if stored is not None else spark.createDataFrame([], full)
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],

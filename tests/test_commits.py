@@ -1,28 +1,24 @@
-"""Write-once folders: a stopped attempt is never read and a retry replaces it for readers."""
+"""Stored tables that are replaced by versions: readers see the newest whole one."""
 
 from __future__ import annotations
 
 import os
 
-from salescast.sources.commits import CommitLog, new_attempt
+from salescast.plans.reports import REPORT_SCHEMA, read_report, write_report
 from salescast.sources.store import TableStore
-from salescast.streaming import sink
-
-
-def test_uncommitted_attempt_is_ignored_and_latest_commit_wins(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "t")
-    first = spark.createDataFrame([(1, "a")], "k int, v string")
-    sink.write_batch(first, table, 0)
-    # A stopped replay of batch 0: files written, no commit.
-    log = CommitLog(spark, table)
-    spark.createDataFrame([(9, "stale")], "k int, v string").write.parquet(
-        log.attempt_folder("batch-0", new_attempt()))
-    assert [tuple(r) for r in sink.read_batches(spark, table, first.schema).collect()] == [
-        (1, "a", 0)]
-    sink.write_batch(spark.createDataFrame([(1, "b")], "k int, v string"), table, 0)
-    sink.write_batch(spark.createDataFrame([(2, "c")], "k int, v string"), table, 1)
-    got = sorted(tuple(r) for r in sink.read_batches(spark, table, first.schema).collect())
-    assert got == [(1, "b", 0), (2, "c", 1)]
+
+
+def test_evaluating_a_run_again_replaces_its_rows_alone(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "report")
+    assert read_report(spark, path).isEmpty()
+
+    def report(*rows):
+        return spark.createDataFrame([(r, "boosted", 30, s, "rmse", v) for r, s, v in rows], REPORT_SCHEMA)
+
+    write_report(report((1, "train", 1.0), (1, "validation", 2.0), (2, "train", 3.0)), path)
+    write_report(report((1, "train", 9.0)), path)
+    found = sorted((r.run_id, r.split, r.value) for r in read_report(spark, path).collect())
+    assert found == [(1, "train", 9.0), (2, "train", 3.0)]
 
 
 def test_table_store_keeps_old_versions_and_reads_the_newest(spark, scratch_dir):

@@ -18,7 +18,20 @@ from salescast.streaming.sales import MartsOnArrival, StreamingDailySeries, Stre
 
 
 class StopAfterWrite(Exception):
-    """Raised to stop a micro-batch after its files are written, before its commit."""
+    """Raised to stop a micro-batch after some of its rows are stored, before it is finished."""
+
+
+def stop_once(monkeypatch, at: str):
+    """Make the next write to a path that holds ``at`` store its rows and then fail."""
+    append = sink.append_batch
+
+    def stopped(df, path, batch_id, *rest):
+        append(df, path, batch_id, *rest)
+        if at in path:
+            monkeypatch.setattr(sink, "append_batch", append)
+            raise StopAfterWrite(path)
+
+    monkeypatch.setattr(sink, "append_batch", stopped)
 
 
 def test_daily_series_survives_a_stop_inside_a_batch(spark, scratch_dir, monkeypatch):
@@ -29,46 +42,20 @@ def test_daily_series_survives_a_stop_inside_a_batch(spark, scratch_dir, monkeyp
     sales.where(F.col("received_at") < F.lit(cut)).write.mode("append").parquet(landing)
 
     job = StreamingDailySeries(spark, os.path.join(scratch_dir, "state"))
+    assert job.read().isEmpty()
     job.run(landing)
     sales.where(F.col("received_at") >= F.lit(cut)).write.mode("append").parquet(landing)
-
-    real_commit = sink.CommitLog.commit
-
-    def stop_before_commit(self, keys, folder, attempt):
-        raise StopAfterWrite(folder)
-
-    monkeypatch.setattr(sink.CommitLog, "commit", stop_before_commit)
+    stop_once(monkeypatch, "daily_series")
     with pytest.raises(StreamingQueryException):
         job.run(landing)
-    monkeypatch.setattr(sink.CommitLog, "commit", real_commit)
-
-    job.run(landing)  # restart: the stopped batch is replayed into a new folder and committed
+    stored = sink.read_batches(spark, job.table, job.read().schema).count()
+    job.run(landing)  # the stopped batch is repeated under its number
+    assert sink.read_batches(spark, job.table, job.read().schema).count() > stored
     assert_same_rows(job.read(), duckdb_rows(series.DAILY_COUNTY_SERIES_SQL, base))
-    written = [d for d in os.listdir(job.table) if d.startswith("batch-")]
-    assert len(written) == 3  # first batch, the stopped attempt, the replay
 
 
-def test_compaction_keeps_results_and_reads_fewer_folders(spark, scratch_dir):
-    base = data_dir("odd")
-    sales = read_table(spark, base, "liquor_sales")
-    landing = os.path.join(scratch_dir, "landing")
-    bounds = sales.agg(F.percentile_approx("received_at", [0.3, 0.6])).first()[0]
-    job = StreamingDailySeries(spark, os.path.join(scratch_dir, "state"))
-    slices = [F.col("received_at") < F.lit(bounds[0]),
-              (F.col("received_at") >= F.lit(bounds[0])) & (F.col("received_at") < F.lit(bounds[1])),
-              F.col("received_at") >= F.lit(bounds[1])]
-    for i, cond in enumerate(slices):
-        sales.where(cond).write.mode("append").parquet(landing)
-        job.run(landing)
-        if i == 1:
-            assert job.compact() is not None
-            assert len(sink.committed_folders(spark, job.table)) == 1
-    assert len(sink.committed_folders(spark, job.table)) == 2  # the snapshot and one batch
-    assert_same_rows(job.read(), duckdb_rows(series.DAILY_COUNTY_SERIES_SQL, base))
-
-
-def test_marts_on_arrival_equal_a_full_refresh_after_a_stop_and_a_compaction(
-        spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("stop", ["sales", "county_sales", "store_sales"])
+def test_marts_on_arrival_equal_a_full_refresh_after_a_stop(spark, scratch_dir, monkeypatch, stop):
     base = data_dir("odd")
     population = read_table(spark, base, "population_estimates")
     sales = read_table(spark, base, "liquor_sales")
@@ -76,39 +63,32 @@ def test_marts_on_arrival_equal_a_full_refresh_after_a_stop_and_a_compaction(
     sales = sales.withColumn("sales_liters", F.when(F.year("ordered_on") != 2022, F.col("sales_liters")))
     landing = os.path.join(scratch_dir, "landing")
     job = MartsOnArrival(spark, os.path.join(scratch_dir, "state"), population)
+    assert job.read().isEmpty()
     slices = [F.expr("hash(invoice_id) % 3 = 0"), F.expr("hash(invoice_id) % 3 != 0")]
     sales.where(slices[0]).write.mode("append").parquet(landing)
     job.run(landing)
-    job.compact()
     sales.where(slices[1]).write.mode("append").parquet(landing)
-
-    real_commit = sink.CommitLog.commit
-
-    def stop_at_the_second_mart(self, keys, folder, attempt):
-        if "store_sales" in folder:
-            raise StopAfterWrite(folder)
-        real_commit(self, keys, folder, attempt)
-
-    monkeypatch.setattr(sink.CommitLog, "commit", stop_at_the_second_mart)
+    stop_once(monkeypatch, stop)
     with pytest.raises(StreamingQueryException):
         job.run(landing)
-    monkeypatch.setattr(sink.CommitLog, "commit", real_commit)
     job.run(landing)
 
     whole = build_marts(sales.select(*SALES_COLUMNS).distinct(), population)
     for name, mart in whole.items():
         stored = job.read_mart(name).select(*mart.columns)
-        assert_same_rows(stored, Rows(mart.columns, [tuple(r) for r in mart.collect()]))
+        assert_same_rows(stored, Rows(mart.columns, [tuple(r) for r in mart.distinct().collect()]))
 
 
-def test_distinct_lines_keep_their_first_arrival_without_state(spark, scratch_dir):
+def test_distinct_lines_keep_their_first_arrival_without_state(spark, scratch_dir, monkeypatch):
     sales = read_table(spark, data_dir("odd"), "liquor_sales")
     landing = os.path.join(scratch_dir, "landing")
     job = StreamingSalesDedup(spark, os.path.join(scratch_dir, "state"))
     for part in (0, 1):
         sales.where(F.expr(f"pmod(hash(source_file), 2) = {part}")).write.mode("append").parquet(landing)
+        stop_once(monkeypatch, "distinct_sales")
+        with pytest.raises(StreamingQueryException):
+            job.run(landing)
         job.run(landing)
-        job.compact()
     first = sales.groupBy(*SALES_COLUMNS).agg(F.min(F.struct("received_at", "source_file")).alias("f"))
     expected = first.select(*SALES_COLUMNS, "f.source_file", "f.received_at")
     assert job.read().exceptAll(expected).isEmpty() and job.read().count() == expected.count()
