@@ -8,6 +8,8 @@ the sales side is never shuffled for the join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from salescast.operators.sizing import broadcast_if_small
 from salescast.schemas import LIQUOR_SALES_COLUMNS, POPULATION_COLUMNS
 from salescast.storage import reliable_checkpoint
 
+MART_KEYS = [
+    "mart", "county", "store", "product", "category", "year", "month", "county_population",
+]
 
 def county_population_rows(population: DataFrame, current_only: bool = False) -> DataFrame:
     """County-level population estimates as ``(county_fips_code, estimate_year, estimate)``.
@@ -169,6 +174,20 @@ def county_sales_per_capita(sales: DataFrame, population: DataFrame) -> DataFram
     )
 
 
+def in_one_table(marts: dict[str, DataFrame]) -> DataFrame:
+    """Marts by name as one table of ``MART_KEYS`` and ``value``; keys that a mart lacks are NULL."""
+    types = {"year": "int", "month": "int", "county_population": "int"}
+    parts = []
+    for name, mart in marts.items():
+        columns = {c: F.col(c) if c in mart.columns else F.lit(None) for c in MART_KEYS}
+        columns["mart"] = F.lit(name)
+        value = "total_sales" if "total_sales" in mart.columns else "average_price_per_liter"
+        parts.append(mart.select(
+            *[column.cast(types.get(c, "string")).alias(c) for c, column in columns.items()],
+            F.col(value).alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ordered_mart(mart: DataFrame, kind: str) -> DataFrame:
     """Sort a mart for presentation, NULLs placed as a relational database places them.
 

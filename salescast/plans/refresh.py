@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescast.operators import marts
+from salescast.operators.mart_changes import mart_changes
 from salescast.operators.quality import require_columns
 from salescast.schemas import POPULATION_COLUMNS, SALES_COLUMNS
 from salescast.sources import csv_folder, csv_text, landing, manifest
@@ -31,6 +32,7 @@ from salescast.sources.store import TableStore
 from salescast.sources.tables import read_table
 from salescast.storage import new_run_folder
 
+START_OF_YEAR, AFTER_FIRST_QUARTER = "2026-01-01 00:00:00", "2026-04-01 00:00:00"
 MARTS = ("county_sales", "store_sales", "county_prices")
 DECISION_SCHEMA = T.StructType(
     [
@@ -145,17 +147,23 @@ def refresh_from_landing(spark: SparkSession, store_root: str, landing_folder: s
         manifest.list_files(spark, landing_folder), population)
 
 
+def refresh_as_of(spark: SparkSession, store_root: str, history: DataFrame, time: str,
+                  population: DataFrame) -> DataFrame:
+    """The scheduled refresh over a landing folder as it was at a time."""
+    files = csv_text.current_files(history, time)
+    listing = files.select(
+        "path", F.col("written_at").alias("modification_time"),
+        F.octet_length("content").cast("long").alias("length"))
+    return refresh_from_files(spark, store_root, files, listing, population)
+
+
 def refresh_at_times(spark: SparkSession, history: DataFrame, population: DataFrame,
                      times: list[str]) -> DataFrame:
     """Run the refresh on a landing folder as it was at each of the times, into a new store."""
     root = new_run_folder(spark, "refresh_at_times")
     runs = []
     for number, time in enumerate(times, 1):
-        files = csv_text.current_files(history, time)
-        listing = files.select(
-            "path", F.col("written_at").alias("modification_time"),
-            F.octet_length("content").cast("long").alias("length"))
-        report = refresh_from_files(spark, root, files, listing, population)
+        report = refresh_as_of(spark, root, history, time, population)
         runs.append(report.select(F.lit(number).alias("run"), "*"))
     return reduce(DataFrame.unionByName, runs)
 
@@ -165,7 +173,24 @@ def refresh_marts_after_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_at_times(
         spark, read_table(spark, base_dir, "landing_files"),
         read_table(spark, base_dir, "population_estimates"),
-        ["2026-01-01 00:00:00", "2026-04-01 00:00:00", "2026-04-01 00:00:00"])
+        [START_OF_YEAR, AFTER_FIRST_QUARTER, AFTER_FIRST_QUARTER])
+
+
+def stored_marts(store: TableStore) -> DataFrame:
+    """The marts as they are stored now. Later refreshes don't change what this reads."""
+    return marts.in_one_table({name: store.read(name) for name in MARTS})
+
+
+def report_changes_after_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the refresh after the year's first quarter changed in the marts of the new year."""
+    history = read_table(spark, base_dir, "landing_files")
+    population = read_table(spark, base_dir, "population_estimates")
+    root = new_run_folder(spark, "report_changes_after_refresh")
+    states = []
+    for time in (START_OF_YEAR, AFTER_FIRST_QUARTER):
+        refresh_as_of(spark, root, history, time, population)
+        states.append(stored_marts(TableStore(spark, root)))
+    return mart_changes(*states)
 
 
 def changed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

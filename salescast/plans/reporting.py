@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.operators import marts, quality
+from salescast.operators import marts, quality, revisions, seasonality
 from salescast.schemas import LIQUOR_SALES_COLUMNS, SALES_COLUMNS, WAREHOUSE_SALES_COLUMNS
 from salescast.sources.tables import read_table
 
@@ -135,3 +135,13 @@ def county_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def county_sales_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales dollars per resident by county FIPS code and year, from current estimates."""
     return marts.county_sales_per_capita(_sales(spark, base_dir), _population(spark, base_dir))
+
+
+def sales_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order month's totals as they were known at every later month end."""
+    return revisions.revision_history(_sales(spark, base_dir))
+
+
+def seasonally_adjusted_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales per county with trend, seasonal part and seasonally adjusted figure."""
+    return seasonality.seasonally_adjusted(seasonality.monthly_sales(_sales(spark, base_dir)))

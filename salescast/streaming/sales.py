@@ -7,8 +7,6 @@ compare lines when they read what is stored.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,12 +120,6 @@ MART_NAMES = ["county_sales", "store_sales", "county_prices"]
 MART_VALUES = {"total_sales", "average_price_per_liter"}
 
 
-UNIFIED_COLUMNS = [
-    "mart", "county", "store", "product", "category", "year", "month", "county_population",
-    "value",
-]
-
-
 class MartsOnArrival:
     """The three reporting marts, recomputed for the order years that arriving lines touch.
 
@@ -199,22 +191,4 @@ class MartsOnArrival:
 
     def read(self) -> DataFrame:
         """All three marts in one long table (``mart`` names the source; unused keys NULL)."""
-        shapes = {
-            "county_sales": {"county": "county", "product": "product", "year": "year",
-                             "county_population": "county_population", "value": "total_sales"},
-            "store_sales": {"store": "store", "product": "product", "year": "year",
-                            "month": "month", "value": "total_sales"},
-            "county_prices": {"county": "county", "year": "year", "month": "month",
-                              "category": "category", "value": "average_price_per_liter"},
-        }
-        types = {"county": "string", "store": "string", "product": "string",
-                 "category": "string", "year": "int", "month": "int",
-                 "county_population": "int", "value": "double"}
-        parts = []
-        for name in MART_NAMES:
-            own = {c: F.col(source) for c, source in shapes[name].items()}
-            columns = {"mart": F.lit(name), **{
-                c: own.get(c, F.lit(None)).cast(kind) for c, kind in types.items()}}
-            parts.append(self.read_mart(name).select(
-                *[columns[c].alias(c) for c in UNIFIED_COLUMNS]))
-        return reduce(DataFrame.unionByName, parts)
+        return marts.in_one_table({name: self.read_mart(name) for name in MART_NAMES})

@@ -7,7 +7,9 @@ import pytest
 from frames import assert_same_rows, data_dir, duckdb_rows
 from salescast.functions import calendar, transforms
 from salescast.operators import evaluation as ev
-from salescast.operators import features, marts, predictions, quality, series, split
+from salescast.operators import (
+    features, marts, predictions, quality, revisions, seasonality, series, split,
+)
 from salescast.plans import evaluation, forecasting, refresh, reporting
 from salescast.sources import manifest
 from salescast.sources.tables import read_table
@@ -28,6 +30,10 @@ CASES = {
     "county_name_variants": (reporting.county_name_variants, quality.COUNTY_NAME_VARIANTS_SQL),
     "county_sales_per_capita": (
         reporting.county_sales_per_capita, marts.COUNTY_SALES_PER_CAPITA_SQL),
+    "sales_revision_history": (
+        reporting.sales_revision_history, revisions.SALES_REVISION_HISTORY_SQL),
+    "seasonally_adjusted_sales": (
+        reporting.seasonally_adjusted_sales, seasonality.SEASONALLY_ADJUSTED_SALES_SQL),
     "daily_county_series": (forecasting.daily_county_series, series.DAILY_COUNTY_SERIES_SQL),
     "warehouse_daily_series": (
         forecasting.warehouse_daily_series, series.WAREHOUSE_DAILY_SERIES_SQL),
