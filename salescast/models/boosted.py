@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.models.encoding import assembler, county_encoder_stages
+from salescast.models.encoding import DESIGN_FEATURES, assembler, county_encoder_stages
 from salescast.storage import reliable_checkpoint
 
 
@@ -50,10 +50,11 @@ class BoostedSettings:
 
 
 def boosted_pipeline(label_col: str = "target_y",
-                     settings: BoostedSettings = BoostedSettings()) -> Pipeline:
+                     settings: BoostedSettings = BoostedSettings(),
+                     feature_cols: list[str] = DESIGN_FEATURES) -> Pipeline:
     """County indicators, feature vector and the tree ensemble as one pipeline."""
     return Pipeline(
-        stages=[*county_encoder_stages(), assembler(), settings.regressor(label_col)]
+        stages=[*county_encoder_stages(), assembler(feature_cols), settings.regressor(label_col)]
     )
 
 
@@ -62,24 +63,31 @@ def boosted_pipeline(label_col: str = "target_y",
 ROWS_PER_TRAINING_TASK = 50_000
 
 
-def fit_boosted(split_rows: DataFrame, label_col: str = "target_y",
-                settings: BoostedSettings = BoostedSettings()) -> PipelineModel:
-    """Fit on the ``train`` rows only.
+def fit_packed(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a pipeline that ends with a tree ensemble.
 
     The training rows are checkpointed (their lineage is the whole feature pipeline) and
     packed into about one task per ``ROWS_PER_TRAINING_TASK`` rows, without a shuffle; they are
     persisted because every boosting round scans them. The shared checkpoint folder also lets
     Spark ML cut the lineage of its per-round node assignments.
     """
-    train = reliable_checkpoint(split_rows.where(F.col("split") == "train"))
+    train = reliable_checkpoint(train)
     tasks = max(1, math.ceil(train.count() / ROWS_PER_TRAINING_TASK))
     train = train.coalesce(tasks).persist()
     try:
-        return boosted_pipeline(label_col, settings).fit(train)
+        return pipeline.fit(train)
     finally:
         train.unpersist()
 
 
+def fit_boosted(split_rows: DataFrame, label_col: str = "target_y",
+                settings: BoostedSettings = BoostedSettings(),
+                feature_cols: list[str] = DESIGN_FEATURES) -> PipelineModel:
+    """Fit on the ``train`` rows only."""
+    return fit_packed(boosted_pipeline(label_col, settings, feature_cols),
+                      split_rows.where(F.col("split") == "train"))
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with the model's ``prediction``; helper columns of the pipeline are dropped."""
     return model.transform(rows).drop("county_idx", "county_vec", "features")
