@@ -6,7 +6,9 @@ import re
 import pytest
 from invented import sentence
 
-from salescast.llm.decontamination import find_benchmark_text, remove_contaminated
+from salescast.llm.decontamination import (
+    find_benchmark_text, pattern_blocks, remove_contaminated,
+)
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -29,8 +31,8 @@ def plain_search(text: str | None, items: list[tuple[int, str | None]]) -> tuple
     return hit, sorted(found)
 
 
-@pytest.mark.parametrize("block_chars", [10**9, 100])
-def test_hits_equal_a_plain_search(spark, block_chars):
+@pytest.mark.parametrize("block_patterns", [10**6, 50])  # one block; several, which cut items
+def test_hits_equal_a_plain_search(spark, block_patterns):
     rng = random.Random(4)
     items = [(i, sentence(i, 25)) for i in range(8)] + [
         (8, "Kest ban"), (9, "éa"), (10, None), (11, "..."), (12, "ban ban ban ban")]
@@ -41,7 +43,7 @@ def test_hits_equal_a_plain_search(spark, block_chars):
         texts.append((i, f"{sentence(50 + i, 9)}. {' '.join(own[cut:cut + rng.randint(8, 13)]).upper()}; x"))
     documents = spark.createDataFrame([(*t, "e") for t in texts], "doc_id long, text string, items string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = find_benchmark_text(documents, benchmark, block_chars=block_chars).collect()
+    found = find_benchmark_text(documents, benchmark, block_patterns=block_patterns).collect()
     assert len(found) == len(texts)
     for row in found:
         hit, names = plain_search(row.row.text, items)
@@ -50,6 +52,18 @@ def test_hits_equal_a_plain_search(spark, block_chars):
         assert row["items"] == names
 
 
+def test_blocks_hold_every_pattern_once(spark):
+    items = [(1, "a b c d e f g"), (2, "a"), (3, None), (4, "x y z"), (5, "p q r s")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    blocks = list(pattern_blocks(benchmark, 3, 4))
+    patterns = [[(item, tuple(words[i:i + 3])) for item, piece in block for words in [piece.split()]
+                 for i in range(max(len(words) - 2, 1))] for block in blocks]
+    assert [len(p) for p in patterns] == [4, 4, 1]
+    assert sorted(p for block in patterns for p in block) == sorted(
+        (str(item), tuple(w.encode() for w in words(text)[i:i + 3]))
+        for item, text in items if text for i in range(max(len(words(text)) - 2, 1)))
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     benchmark = spark.createDataFrame([(1, sentence(5, 12))], "item_id long, text string")
     kept = remove_contaminated(odd_documents, benchmark)
