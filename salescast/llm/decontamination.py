@@ -8,7 +8,7 @@ pattern select a bucket of candidates, and a direct comparison confirms each one
 
 The tables of one search hold a bounded number of patterns. A larger benchmark is searched for block
 by block: the documents are stored once, each further block reads only their texts and keeps only its
-hits, and neither the Spark driver nor a task ever holds more than one block.
+hits. A task never holds more than one block, and the Spark driver never more than two.
 
 Defined cases: a NULL or wordless text has no words, hits nothing and is clean; a NULL or wordless
 item matches nothing; items that share an id count once; an item without id marks words as hit
