@@ -1,9 +1,9 @@
 """Sales lines with corrections applied: only the newest version of each invoice line counts.
 
 A line that was delivered again with other values is a new version of its invoice line; the same
-values sent again are not. Batches of lines can be merged in any order and any number of times: the
-first arrival of every version is stored, and which version is newest is decided over all of them
-when the table is read.
+values sent again are not. Batches of lines can be merged in any order and any number of times:
+merging stores the lines, and when each version first arrived and which one is newest is decided over
+all of them when the table is read.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.schemas import LIQUOR_SALES_COLUMNS, SALES_COLUMNS
+from salescast.schemas import LIQUOR_SALES_COLUMNS, LIQUOR_SALES_SCHEMA, SALES_COLUMNS
 from salescast.sources.store import read_if_exists
 from salescast.storage import join_path
-from salescast.streaming.sales import FIRST_ARRIVAL_SCHEMA
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -33,8 +32,11 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 class CorrectedSales:
     """A stored sales table under ``root`` to which batches of arriving lines are merged.
 
-    It is a Parquet table of versions, in a folder for each year of arrival. Storing a version again
-    doesn't change when it first arrived, so a merge that stopped half-way is simply repeated.
+    It is a Parquet table of lines, in a folder for each year of arrival. Storing a line again doesn't
+    change when its version first arrived, so a merge that stopped half-way is simply repeated.
+
+    Whole lines are wide, so they are shuffled only once: readers bring all lines of an invoice line
+    together, and both its versions and the newest of them are found right there.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,16 +45,18 @@ class CorrectedSales:
 
     def merge(self, lines: DataFrame) -> None:
         """Merge lines of any number of years, reading them once."""
-        versions = lines.groupBy(F.year("received_at").alias("arrived"), *SALES_COLUMNS).agg(
-            F.min(F.struct("received_at", "source_file")).alias("first"))
-        versions.write.mode("append").partitionBy("arrived").parquet(self.path)
+        arrived = F.year("received_at").alias("arrived")
+        lines.select(*LIQUOR_SALES_COLUMNS, arrived).write.mode("append").partitionBy(
+            "arrived").parquet(self.path)
 
     def read(self) -> DataFrame:
-        stored = read_if_exists(self.spark, self.path, FIRST_ARRIVAL_SCHEMA)
+        stored = read_if_exists(self.spark, self.path, LIQUOR_SALES_SCHEMA)
         if stored is None:
-            stored = self.spark.createDataFrame([], FIRST_ARRIVAL_SCHEMA)
-        return newest_versions(stored.groupBy(*SALES_COLUMNS).agg(F.min("first").alias("first"))
-                               .select(*SALES_COLUMNS, "first.source_file", "first.received_at"))
+            stored = self.spark.createDataFrame([], LIQUOR_SALES_SCHEMA)
+        first = F.min(F.struct("received_at", "source_file")).alias("first")
+        versions = stored.repartition("invoice_id").groupBy(*SALES_COLUMNS).agg(first)
+        return newest_versions(
+            versions.select(*SALES_COLUMNS, "first.source_file", "first.received_at"))
 
 
 APPLY_SALES_CORRECTIONS_SQL = f"""

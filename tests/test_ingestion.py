@@ -127,6 +127,15 @@ def test_corrections_read_the_arriving_lines_once(spark, scratch_dir):
     assert len([d for d in os.listdir(table.path) if d.startswith("arrived=")]) > 1
 
 
+def test_corrected_lines_are_shuffled_once(spark, scratch_dir):
+    """Neither storing lines nor telling versions apart moves whole lines a second time."""
+    table = corrections.CorrectedSales(spark, scratch_dir)
+    table.merge(read_table(spark, data_dir("odd"), "liquor_sales"))
+    plan = table.read()._jdf.queryExecution().sparkPlan().toString()
+    executed = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and executed.count("Exchange hashpartitioning") == 1
+
+
 def test_order_and_repetition_of_merges_change_nothing(spark, scratch_dir):
     sales = read_table(spark, data_dir("odd"), "liquor_sales")
     results = []
