@@ -7,14 +7,14 @@ compare lines when they read what is stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescast.operators import marts
 from salescast.operators.sizing import broadcast_if_small
 from salescast.schemas import DAILY_SERIES_COLUMNS, LIQUOR_SALES_SCHEMA, SALES_COLUMNS
-from salescast.storage import join_path
+from salescast.storage import join_path, reliable_checkpoint
 from salescast.streaming import sink
 from salescast.streaming.sources import sales_stream
 
@@ -114,12 +114,33 @@ FIRST_ARRIVAL_SCHEMA = T.StructType(
     ]))]
 )
 
-STORED_SALES_SCHEMA = T.StructType(
-    [*LIQUOR_SALES_SCHEMA.fields, T.StructField("year", T.IntegerType())])
+# ``digest`` is equal for equal lines; some unequal ones share theirs.
+STORED_SALES_SCHEMA = T.StructType([
+    *LIQUOR_SALES_SCHEMA.fields, T.StructField("digest", T.LongType()),
+    T.StructField("year", T.IntegerType())])
+# 16 bytes each.
+SHARED_DIGESTS_TO_BROADCAST = 2_000_000
 MART_NAMES = ["county_sales", "store_sales", "county_prices"]
 MART_VALUES = {"total_sales", "average_price_per_liter"}
 
 
+def line_digest() -> Column:
+    return F.xxhash64(*SALES_COLUMNS)
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The sales columns of ``lines``, which have a ``digest``; exact repeats once.
+
+    Lines whose digest nobody else has are passed on as they are, without a shuffle.
+    """
+    shared = broadcast_if_small(reliable_checkpoint(
+        lines.groupBy("digest").agg(F.count(F.lit(1)).alias("lines"))
+        .where(F.col("lines") > 1).select("digest")), max_rows=SHARED_DIGESTS_TO_BROADCAST)
+    alone = lines.join(shared, "digest", "left_anti").select(*SALES_COLUMNS)
+    alike = lines.join(shared, "digest", "left_semi").select(*SALES_COLUMNS)
+    return alone.unionByName(alike.distinct())
+
+
 class MartsOnArrival:
     """The three reporting marts, recomputed for the order years that arriving lines touch.
 
@@ -127,6 +148,9 @@ class MartsOnArrival:
     the marts are recomputed from all stored lines of the touched years only, exact repeats counting
     once, and appended under these years and the batch's number. A line that arrives a year late
     recomputes its own year. Readers take, per mart and year, the rows of the newest batch.
+
+    Years are recomputed often, and whole lines are wide. So each line is stored with a digest, and
+    only lines that share theirs with another one are compared as a whole.
     """
 
     def __init__(self, spark: SparkSession, root: str, population: DataFrame):
@@ -141,10 +165,9 @@ class MartsOnArrival:
 
     def _store_lines(self, batch: DataFrame, batch_id: int) -> list[int | None]:
         """Append a batch's lines; return the order years that it touches."""
-        batch = batch.withColumn("year", F.year("ordered_on")).persist()
+        batch = batch.withColumns({"digest": line_digest(), "year": F.year("ordered_on")})
         years = [r["year"] for r in batch.select("year").distinct().collect()]
         sink.append_batch(batch, self.sales, batch_id, ("year",))
-        batch.unpersist()
         return years
 
     def _stored_lines(self, years: list[int | None]) -> DataFrame:
@@ -154,7 +177,7 @@ class MartsOnArrival:
         if None in years:
             chosen = F.col("year").isNull() | chosen
         stored = sink.read_batches(self.spark, self.sales, STORED_SALES_SCHEMA)
-        return stored.where(chosen).select(*SALES_COLUMNS).distinct()
+        return distinct_lines(stored.where(chosen))
 
     def _marts(self, stored: DataFrame) -> dict[str, DataFrame]:
         return {

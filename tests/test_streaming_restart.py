@@ -14,7 +14,9 @@ from salescast.plans.refresh import build_marts
 from salescast.schemas import SALES_COLUMNS
 from salescast.sources.tables import read_table
 from salescast.streaming import sink
-from salescast.streaming.sales import MartsOnArrival, StreamingDailySeries, StreamingSalesDedup
+from salescast.streaming.sales import (
+    MartsOnArrival, StreamingDailySeries, StreamingSalesDedup, distinct_lines,
+)
 
 
 class StopAfterWrite(Exception):
@@ -92,3 +94,20 @@ def test_distinct_lines_keep_their_first_arrival_without_state(spark, scratch_di
     first = sales.groupBy(*SALES_COLUMNS).agg(F.min(F.struct("received_at", "source_file")).alias("f"))
     expected = first.select(*SALES_COLUMNS, "f.source_file", "f.received_at")
     assert job.read().exceptAll(expected).isEmpty() and job.read().count() == expected.count()
+
+
+def test_only_lines_that_share_a_digest_are_compared_as_a_whole(spark, scratch_dir, monkeypatch):
+    base = data_dir("odd")
+    sales = read_table(spark, base, "liquor_sales")
+    job = MartsOnArrival(spark, scratch_dir, read_table(spark, base, "population_estimates"))
+    years = job._store_lines(sales, 0)
+    compared, frame, distinct = [], type(sales), type(sales).distinct
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "distinct", lambda df: (compared.append(df.count()), distinct(df))[1])
+        lines = job._stored_lines(years)
+    copies = sales.groupBy(*SALES_COLUMNS).count().where("count > 1").agg(F.sum("count")).first()[0]
+    assert copies <= sum(compared) < sales.count()
+    expected = sales.select(*SALES_COLUMNS).distinct()
+    same_digest = distinct_lines(sales.withColumn("digest", F.lit(1).cast("long")))
+    for found in (lines, same_digest):
+        assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
