@@ -55,8 +55,9 @@ def forecast_next_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     A run is named by its model and its input files: the same ones give the same forecasts, so a
     repeated run finds them stored.
     """
-    model, path = latest_saved_model(spark, base_dir)
+    series = stored_series(spark, base_dir)
+    model, path = latest_saved_model(spark, base_dir, series)
     run_id = f"{path.rsplit('/', 1)[-1]}-{inputs_fingerprint(spark, base_dir)}"
     store = ForecastStore(spark, new_run_folder(spark, "forecast_next_observations"))
-    store.add(next_observations(stored_series(spark, base_dir), model), run_id)
+    store.add(next_observations(series, model), run_id)
     return store.read(run_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -108,3 +109,16 @@ def test_the_winner_becomes_the_latest_model(spark):
     assert notes["cross_validation_rmse"] == best and "rmse" in notes["metrics"]["validation"]
     forecasts = outlook.forecast_next_observations(spark, base)
     assert forecasts.columns == outlook.FORECAST_COLUMNS and forecasts.count() > 0
+
+
+def test_forecasts_and_their_model_share_one_read_of_the_sales(spark, scratch_dir, monkeypatch):
+    reads, read, fit = [], forecasting.read_table, modeling.fit_and_save
+    # A copy of the table has no saved model yet. A small one is enough here.
+    read(spark, data_dir("odd"), "liquor_sales").write.parquet(
+        os.path.join(scratch_dir, "liquor_sales.parquet"))
+    monkeypatch.setattr(modeling, "fit_and_save", lambda *args: fit(
+        *args, BoostedSettings(trees=2, depth=2)))
+    monkeypatch.setattr(
+        forecasting, "read_table", lambda *args: (reads.append(args[2]), read(*args))[1])
+    assert outlook.forecast_next_observations(spark, scratch_dir).count() > 0
+    assert reads == ["liquor_sales"]
