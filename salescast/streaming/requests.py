@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,8 @@ class StreamingRequestScoring:
 
     The table of answers holds each request id once, so the stream needs no state of its own: what a
     retry, or a micro-batch repeated after a stop, would add is there already. Requests are scored
-    against history lookup tables built once per run from the daily series and the model.
+    by the model against history lookup tables, which the first run builds from the daily series and
+    later runs of the same job use again.
     """
 
     def __init__(self, spark: SparkSession, root: str, series: DataFrame, model: PipelineModel):
@@ -27,8 +30,12 @@ class StreamingRequestScoring:
         self.series = series
         self.model = model
 
+    @cached_property
+    def history(self) -> HistoryIndex:
+        return HistoryIndex.build(self.series)
+
     def run(self, request_folder: str):
-        history = HistoryIndex.build(self.series)
+        history = self.history
 
         def answer(batch: DataFrame, batch_id: int) -> None:
             self.answers.append(score_requests(batch, history, self.model))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +55,24 @@ def test_serving_rerun_answers_no_request_twice(spark, scratch_dir):
     distinct = requests.select("request_id").distinct().count()
     assert stored.count() == distinct == stored.select("request_id").distinct().count()
     assert stored.where(F.col("forecast").isNull() == F.col("error").isNull()).count() == 0
+
+
+def test_later_runs_of_a_scoring_stream_use_the_same_history(spark, scratch_dir, monkeypatch):
+    from salescast.models.boosted import BoostedSettings, fit_boosted
+    from salescast.plans.forecasting import split_rows
+    from salescast.streaming.requests import StreamingRequestScoring
+
+    base = data_dir("odd")
+    model = fit_boosted(split_rows(spark, base), settings=BoostedSettings(trees=2))
+    built, build = [], req.HistoryIndex.build
+    monkeypatch.setattr(
+        req.HistoryIndex, "build", lambda series: (built.append(series), build(series))[1])
+    landing = os.path.join(scratch_dir, "landing")
+    job = StreamingRequestScoring(
+        spark, os.path.join(scratch_dir, "state"), serving.sales_series(spark, base), model)
+    requests = serving._requests(spark, base)
+    for part in (0, 1):
+        requests.where(F.col("request_id") % 2 == part).write.mode("append").parquet(landing)
+        job.run(landing)
+    assert len(built) == 1
+    assert job.read().count() == requests.select("request_id").distinct().count()
